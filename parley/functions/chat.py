@@ -38,4 +38,4 @@ def choice_count(choices: Column | str) -> Column:
 
 def first_tool_calls(choices: Column | str) -> Column:
     """Tool calls of the choice with the smallest ``idx``, in list order."""
-    return F.element_at(sorted_choices(_col(choices)), 1).tool_calls
+    return F.try_element_at(sorted_choices(_col(choices)), F.lit(1)).tool_calls

@@ -1,114 +1,127 @@
-"""Strict JSON parsing on Spark's Variant type.
+"""Strict JSON parsing and field extraction on Spark's Variant type.
 
-Topic messages are JSON text of unknown shape. They are parsed once into a
-``VARIANT`` column; fields are then read by path and typed on demand, so a
-wrong type yields null instead of failing the job.
+Topic messages and model answers are JSON text of unknown shape. Each text is
+parsed once into a ``VARIANT`` column; fields are then read by path and typed
+on demand, so a wrong type yields null instead of failing the job.
 
 ``try_parse_json`` already rejects single quotes, bare words, ``NaN`` and
 leading zeros, but it stops after the first complete value and ignores what
-follows. ``strict_json`` adds that check: the bracket skeleton of the text
-(string literals removed) must equal the skeleton of the parsed value.
+follows. ``parse_strict`` adds that check: outside string literals the text
+must hold as many brackets of each kind as the parsed value, and end where
+the value ends.
+
+The helpers are DataFrame transforms that add one column per stage (parsed
+value, field variant, field schema, typed value). Each costly expression is
+then computed once per row and referenced by name, instead of being copied
+into every expression that uses it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_BRACKET = r"[^\[\]{}]"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _bracket_bag(text: Column) -> Column:
+    """The bracket characters outside string literals, sorted: equal bags mean equal counts.
 
-
-def _brackets(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), _NOT_BRACKET, "")
-
-
-def strict_json(text: Column | str) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value, else null."""
-    t = _col(text)
-    v = F.try_parse_json(t)
-    tail_ok = _brackets(t) == _brackets(F.to_json(v))
-    last = F.substring(F.rtrim(t), -1, 1)
-    scalar_end = ~last.isin("}", "]")
-    closes = F.when(F.substring(F.ltrim(t), 1, 1) == "{", last == "}").when(
-        F.substring(F.ltrim(t), 1, 1) == "[", last == "]"
-    ).otherwise(scalar_end)
-    return F.when(v.isNotNull() & tail_ok & closes, v)
+    Counts, not order: the parsed value re-serialises object keys in sorted
+    order, which reorders nested brackets but keeps their numbers.
+    """
+    skel = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), _NOT_BRACKET, "")
+    return F.array_sort(F.split(skel, ""))
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a variant: object, array, string, number, boolean, null.
+def parse_strict(df: DataFrame, text: str, out: str, objects_only: bool = False) -> DataFrame:
+    """Add ``out``: the variant of column ``text`` when it is exactly one JSON value, else null.
 
-    SQL NULL (a missing path) gives SQL NULL.
+    With ``objects_only`` anything but a JSON object gives null.
     """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .otherwise("number")
+    v, t = f"_{out}_parsed", F.col(text)
+    df = df.withColumn(v, F.try_parse_json(t))
+    first = F.substring(F.ltrim(t), 1, 1)
+    last = F.substring(F.rtrim(t), -1, 1)
+    closes = (
+        F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(~last.isin("}", "]"))
     )
+    ok = F.col(v).isNotNull() & closes & (_bracket_bag(t) == _bracket_bag(F.to_json(F.col(v))))
+    if objects_only:
+        ok = ok & F.schema_of_variant(F.col(v)).startswith("OBJECT")
+    return df.withColumn(out, F.when(ok, F.col(v))).drop(v)
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object; false otherwise, never null."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
-def strict_object(text: Column | str) -> Column:
-    """Variant of ``text`` when it is a strict JSON object, else null."""
-    v = strict_json(text)
-    return F.when(is_object(v), v)
-
-
-def get(v: Column, path: str) -> Column:
-    """Variant at ``path``; SQL NULL when the path is missing."""
-    return F.variant_get(v, path, "variant")
-
-
-def has_key(v: Column, key: str) -> Column:
-    """Whether an object has ``key``; an explicit JSON null counts as present."""
-    return F.variant_get(v, f"$.{key}", "variant").isNotNull()
-
-
-def get_string(v: Column, path: str) -> Column:
-    """Value at ``path`` only if it is a JSON string, else null."""
-    x = F.variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
-
-
-def get_text(v: Column, path: str) -> Column:
-    """Value at ``path`` as text: strings as they are, numbers in short form.
-
-    JSON null and missing paths give null; objects and arrays give their JSON.
-    """
-    x = F.variant_get(v, path, "variant")
-    k = kind(x)
+def kind_of_schema(x: Column, schema: Column) -> Column:
+    """JSON kind from a variant and its ``schema_of_variant``; SQL NULL for a missing path."""
     return (
-        F.when(k.isin("object", "array"), F.to_json(x))
-        .when(k == "null", F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(x, "$", "string"))
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "STRING", "string")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
+        .otherwise("number")
     )
 
 
-def get_string_list(v: Column, path: str) -> Column:
-    """A list of strings at ``path``; a single string becomes a one-item list.
-
-    Anything else (missing, null, number, object) gives null.
+def _value(mode: str, x: Column, s: Column) -> Column:
+    k = kind_of_schema(x, s)
+    as_string = F.try_variant_get(x, "$", "string")
+    if mode == "variant":
+        return x
+    if mode == "kind":
+        return k
+    if mode == "present":
+        return x.isNotNull()
+    if mode == "object":
+        return F.coalesce(k == "object", F.lit(False))
+    if mode == "string":
+        return F.when(k == "string", as_string)
+    if mode == "text":
+        return (
+            F.when(k.isin("object", "array"), F.to_json(x))
+            .when(k == "null", F.lit(None).cast("string"))
+            .otherwise(as_string)
+        )
+    if mode == "string_list":
+        return F.when(k == "array", F.try_variant_get(x, "$", "array<string>")).when(k == "string", F.array(as_string))
+    if mode == "string_array":
+        return F.when(k == "array", F.try_variant_get(x, "$", "array<string>"))
+    if mode == "variant_array":
+        return F.when(k == "array", F.try_variant_get(x, "$", "array<variant>"))
+    if mode == "list_size":
+        return F.coalesce(F.when(k == "array", F.size(F.try_variant_get(x, "$", "array<variant>"))), F.lit(0))
+    if mode == "json_int":
+        integral = s.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+        return F.when(integral, F.try_variant_get(x, "$", "int")).when(
+            (k == "string") & as_string.rlike("^[0-9]+$"), as_string.try_cast("int")
+        )
+    if mode == "json_bool":
+        low = F.lower(as_string)
+        return F.when(k == "boolean", F.try_variant_get(x, "$", "boolean")).when(
+            (k == "string") & low.isin("true", "false"), low == "true"
+        )
+    raise ValueError(f"unknown extraction mode {mode!r}")
+
+
+def extract(df: DataFrame, src: str, spec: list[tuple[str, str, str]]) -> DataFrame:
+    """Add one column per ``(name, path, mode)`` read from the variant column ``src``.
+
+    Modes: variant, kind, present, object, string (JSON strings only), text
+    (strings as they are, numbers in short form, objects and arrays as JSON),
+    string_list (a string becomes a one-item list), string_array,
+    variant_array, list_size (0 when absent), json_int (a JSON integer or a
+    digits-only string), json_bool (JSON booleans or 'true'/'false' in any
+    case). A missing path gives null.
     """
-    x = F.variant_get(v, path, "variant")
-    k = kind(x)
-    return (
-        F.when(k == "array", F.try_variant_get(x, "$", "array<string>"))
-        .when(k == "string", F.array(F.try_variant_get(x, "$", "string")))
-    )
+    xs = [f"_x_{n}" for n, _, _ in spec]
+    ss = [f"_s_{n}" for n, _, _ in spec]
+    df = df.select("*", *[F.variant_get(F.col(src), p, "variant").alias(x) for x, (_, p, _) in zip(xs, spec)])
+    df = df.select("*", *[F.schema_of_variant(F.col(x)).alias(s) for x, s in zip(xs, ss)])
+    df = df.select("*", *[_value(m, F.col(x), F.col(s)).alias(n) for x, s, (n, _, m) in zip(xs, ss, spec)])
+    return df.drop(*xs, *ss)
 
 
 def integer_text(text: Column) -> Column:

@@ -41,31 +41,30 @@ def distinct_messages(topic: DataFrame) -> DataFrame:
 
 def sanitize_messages(topic: DataFrame) -> DataFrame:
     """``clean_text`` and the number of code points ``removed``, per distinct message."""
-    clean = sanitize("raw_data")
-    return distinct_messages(topic).select(
+    m = distinct_messages(topic).withColumn("clean_text", sanitize("raw_data"))
+    return m.select(
         "message_id",
-        clean.alias("clean_text"),
-        (F.length("raw_data") - F.length(clean)).cast("bigint").alias("removed"),
+        "clean_text",
+        (F.length("raw_data") - F.length("clean_text")).cast("bigint").alias("removed"),
     )
 
 
+def parsed_messages(topic: DataFrame, sanitized: bool = True) -> DataFrame:
+    """Distinct messages with ``doc``: the (sanitised) text as a strict JSON object, else null."""
+    m = distinct_messages(topic)
+    m = m.withColumn("_text", sanitize("raw_data") if sanitized else F.col("raw_data"))
+    return J.parse_strict(m, "_text", "doc", objects_only=True).drop("_text")
+
+
 def require_lead_field(topic: DataFrame) -> DataFrame:
     """Whether each message has a ``lead_data`` key; messages without it are skipped.
 
     An explicit null counts as present. ``has_lead_data`` is null when the text
     is not a JSON object, and ``skip`` is true exactly when the key is missing.
     """
-    doc = J.strict_object(sanitize("raw_data"))
-    has = F.when(doc.isNotNull(), J.has_key(doc, "lead_data"))
-    return distinct_messages(topic).select(
-        "message_id",
-        has.alias("has_lead_data"),
-        F.coalesce(~has, F.lit(False)).alias("skip"),
-    )
-
-
-def _lead_columns(lead: Column, ok: Column) -> list[Column]:
-    return [F.when(ok, J.get_text(lead, f"$.{f}")).alias(f) for f in LEAD_FIELDS]
+    m = J.extract(parsed_messages(topic), "doc", [("_has", "$.lead_data", "present")])
+    has = F.when(F.col("doc").isNotNull(), F.col("_has"))
+    return m.select("message_id", has.alias("has_lead_data"), F.coalesce(~has, F.lit(False)).alias("skip"))
 
 
 def parse_leads(topic: DataFrame) -> DataFrame:
@@ -78,42 +77,46 @@ def parse_leads(topic: DataFrame) -> DataFrame:
     the status (the contract check reports them). Keeps ``produced_ts``,
     ``raw_data`` and the parsed ``doc`` for later stages.
     """
-    msgs = distinct_messages(topic).withColumn("_doc", J.strict_object(sanitize("raw_data")))
-    doc = F.col("_doc")
-    lead = J.get(doc, "$.lead_data")
+    spec = [("_lead_kind", "$.lead_data", "kind")] + [(f"_{f}", f"$.lead_data.{f}", "text") for f in LEAD_FIELDS]
+    m = J.extract(parsed_messages(topic), "doc", spec)
+    kind = F.col("_lead_kind")
     status = (
-        F.when(doc.isNull(), ERROR)
-        .when(lead.isNull(), SKIPPED)
-        .when(~J.is_object(lead), ERROR)
+        F.when(F.col("doc").isNull(), ERROR)
+        .when(kind.isNull(), SKIPPED)
+        .when(kind != "object", ERROR)
         .otherwise(OK)
     )
-    typed = msgs.withColumn("status", status)
-    return typed.select(
-        "message_id",
-        "produced_ts",
-        "raw_data",
-        "status",
-        *_lead_columns(J.get(doc, "$.lead_data"), F.col("status") == OK),
-        doc.alias("doc"),
+    m = m.withColumn("status", status)
+    ok = F.col("status") == OK
+    return m.select(
+        "message_id", "produced_ts", "raw_data", "status",
+        *[F.when(ok, F.col(f"_{f}")).alias(f) for f in LEAD_FIELDS],
+        "doc",
     )
 
 
-def evaluation_columns(ev: Column) -> dict[str, Column]:
-    """Normalised lead evaluation read from a variant object.
+EVALUATION_SPEC = [
+    ("_score_text", "score", "text"),
+    ("next_step", "next_step", "string"),
+    ("talking_points", "talking_points", "string_list"),
+]
+
+
+def add_evaluation(df: DataFrame, src: str, prefix: str = "$.") -> DataFrame:
+    """Normalised lead evaluation read from the variant ``src`` at ``prefix``.
 
     ``score`` is the value as text (numbers in short form), trimmed;
     ``score_value`` is that text as an int only when it is an optional minus
-    and digits (no range check); ``next_step`` is kept only if it is a string;
-    ``talking_points`` keeps a list of strings and turns one string into a
-    one-item list.
+    and digits (no range check); ``next_step`` is kept only if it is a
+    string; ``talking_points`` keeps a list of strings and turns one string
+    into a one-item list.
     """
-    score = strip_ws(J.get_text(ev, "$.score"))
-    return {
-        "score": score,
-        "score_value": J.integer_text(score),
-        "next_step": J.get_string(ev, "$.next_step"),
-        "talking_points": J.get_string_list(ev, "$.talking_points"),
-    }
+    df = J.extract(df, src, [(n, prefix + p, m) for n, p, m in EVALUATION_SPEC])
+    df = df.withColumn("score", strip_ws("_score_text")).drop("_score_text")
+    return df.withColumn("score_value", J.integer_text(F.col("score")))
+
+
+EVALUATION_COLUMNS = ["score", "score_value", "next_step", "talking_points"]
 
 
 def parse_scored_leads(topic: DataFrame) -> DataFrame:
@@ -122,30 +125,26 @@ def parse_scored_leads(topic: DataFrame) -> DataFrame:
     Not a strict JSON object after sanitising: ``error``. No
     ``lead_evaluation`` key: ``skipped`` (a forwarded research document).
     An evaluation that is not an object: ``error``. Keeps the lead's
-    ``lead_source``, ``company_website`` and ``doc`` for later stages.
+    ``lead_source``, ``company_website``, ``name`` and ``doc`` for later
+    stages.
     """
-    msgs = distinct_messages(topic).withColumn("_doc", J.strict_object(sanitize("raw_data")))
-    doc = F.col("_doc")
-    ev = J.get(doc, "$.lead_evaluation")
-    status = (
-        F.when(doc.isNull(), ERROR)
-        .when(ev.isNull(), SKIPPED)
-        .when(~J.is_object(ev), ERROR)
-        .otherwise(OK)
+    lead_spec = [("_ev_kind", "$.lead_evaluation", "kind")] + [
+        (f"_{f}", f"$.lead_data.{f}", "text") for f in ("email", "lead_source", "company_website", "name")
+    ]
+    m = J.extract(parsed_messages(topic), "doc", lead_spec)
+    m = add_evaluation(m, "doc", "$.lead_evaluation.")
+    kind = F.col("_ev_kind")
+    m = m.withColumn(
+        "status",
+        F.when(F.col("doc").isNull(), ERROR).when(kind.isNull(), SKIPPED).when(kind != "object", ERROR).otherwise(OK),
     )
     ok = F.col("status") == OK
-    cols = evaluation_columns(J.get(doc, "$.lead_evaluation"))
-    return msgs.withColumn("status", status).select(
-        "message_id",
-        "produced_ts",
-        "raw_data",
-        "status",
-        F.when(ok, J.get_text(doc, "$.lead_data.email")).alias("email"),
-        *[F.when(ok, c).alias(name) for name, c in cols.items()],
-        F.when(ok, J.get_text(doc, "$.lead_data.lead_source")).alias("lead_source"),
-        F.when(ok, J.get_text(doc, "$.lead_data.company_website")).alias("company_website"),
-        F.when(ok, J.get_text(doc, "$.lead_data.name")).alias("name"),
-        doc.alias("doc"),
+    return m.select(
+        "message_id", "produced_ts", "raw_data", "status",
+        F.when(ok, F.col("_email")).alias("email"),
+        *[F.when(ok, F.col(c)).alias(c) for c in EVALUATION_COLUMNS],
+        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("lead_source", "company_website", "name")],
+        "doc",
     )
 
 
@@ -158,16 +157,21 @@ def parse_envelope(topic: DataFrame) -> DataFrame:
     string; ``has_context`` counts an explicit null as present;
     ``has_evaluation`` requires an object.
     """
-    msgs = distinct_messages(topic).withColumn("_doc", J.strict_object(sanitize("raw_data")))
-    doc = F.col("_doc")
-    obj = doc.isNotNull()
-    return msgs.select(
+    spec = [
+        ("_lead_kind", "$.lead_data", "kind"),
+        ("_has_context", "$.context", "present"),
+        ("_context", "$.context", "string"),
+        ("_has_eval", "$.lead_evaluation", "object"),
+    ]
+    m = J.extract(parsed_messages(topic), "doc", spec)
+    obj = F.col("doc").isNotNull()
+    return m.select(
         "message_id",
         obj.alias("is_object"),
-        F.when(obj, F.coalesce(J.kind(J.get(doc, "$.lead_data")), F.lit("absent"))).alias("lead_data_kind"),
-        F.when(obj, J.has_key(doc, "context")).alias("has_context"),
-        F.when(obj, J.get_string(doc, "$.context")).alias("context"),
-        F.when(obj, J.is_object(J.get(doc, "$.lead_evaluation"))).alias("has_evaluation"),
+        F.when(obj, F.coalesce(F.col("_lead_kind"), F.lit("absent"))).alias("lead_data_kind"),
+        F.when(obj, F.col("_has_context")).alias("has_context"),
+        F.when(obj, F.col("_context")).alias("context"),
+        F.when(obj, F.col("_has_eval")).alias("has_evaluation"),
     )
 
 
@@ -184,48 +188,53 @@ REVIEWS_LABEL = "Reviews:"
 REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def parse_hotel_context(context: Column) -> dict[str, Column]:
-    """Typed fields of one pipe-labelled hotel request text.
+def add_hotel_fields(df: DataFrame, context: str) -> DataFrame:
+    """Typed fields of the pipe-labelled hotel request text in column ``context``.
 
-    The reviews are taken off first, as their separator ``|||`` is made of
-    pipes too: the text after the first 'Reviews:' label and its pipe splits
-    on '|||' into trimmed reviews, empty ones dropped, order and repeats kept.
-    The text before it splits on '|' into trimmed tokens read as label/value
-    pairs; the first pair with a label gives its value, a missing label null.
+    Non-ASCII characters are deleted first. The reviews are taken off next,
+    as their separator ``|||`` is made of pipes too: the text after the first
+    'Reviews:' label and its pipe splits on '|||' into trimmed reviews, empty
+    ones dropped, order and repeats kept. The text before it splits on '|'
+    into trimmed tokens read as label/value pairs; the first pair with a
+    label gives its value, a missing label gives null.
     """
-    c = sanitize(context)
-    pos = F.instr(c, REVIEWS_LABEL)
-    head = F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)
-    tail = F.when(pos > 0, F.substring(c, pos + F.lit(len(REVIEWS_LABEL)), F.length(c)))
-    after_pipe = F.when(
-        F.instr(tail, "|") > 0, F.substring(tail, F.instr(tail, "|") + 1, F.length(c))
-    ).otherwise(F.lit(""))
-    reviews = F.when(
-        pos > 0,
-        F.filter(F.transform(F.split(after_pipe, r"\|\|\|"), lambda r: F.trim(r)), lambda r: r != ""),
+    df = df.withColumn("_c", sanitize(context)).withColumn("_pos", F.instr(F.col("_c"), REVIEWS_LABEL))
+    c, pos = F.col("_c"), F.col("_pos")
+    df = df.withColumn("_head", F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)).withColumn(
+        "_tail", F.when(pos > 0, F.substring(c, pos + F.lit(len(REVIEWS_LABEL)), F.length(c)))
+    )
+    tail = F.col("_tail")
+    after_pipe = F.when(F.instr(tail, "|") > 0, F.substring(tail, F.instr(tail, "|") + 1, F.length(tail))).otherwise(
+        F.lit("")
     )
-    tokens = F.transform(F.split(head, r"\|"), lambda t: F.trim(t))
+    df = df.withColumn(
+        "reviews",
+        F.when(pos > 0, F.filter(F.transform(F.split(after_pipe, r"\|\|\|"), lambda r: F.trim(r)), lambda r: r != "")),
+    ).withColumn("_tokens", F.transform(F.split(F.col("_head"), r"\|"), lambda t: F.trim(t)))
+    tokens = F.col("_tokens")
+    n_pairs = F.floor(F.size(tokens) / 2).cast("int")
     pairs = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.floor(F.size(tokens) / 2).cast("int") - 1, F.lit(-1))),
+        F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(0))),
         lambda i: F.struct(F.get(tokens, i * 2).alias("l"), F.get(tokens, i * 2 + 1).alias("v")),
     )
-    pairs = F.when(F.size(tokens) >= 2, pairs).otherwise(F.array().cast("array<struct<l:string,v:string>>"))
+    df = df.withColumn("_pairs", F.when(n_pairs > 0, pairs).otherwise(F.array().cast("array<struct<l:string,v:string>>")))
 
     def value(label: str) -> Column:
-        return F.element_at(F.filter(pairs, lambda p: p.l == label), 1).v
-
-    sim = value(HOTEL_LABELS["similar_hotels"])
-    return {
-        "guest_email": value(HOTEL_LABELS["guest_email"]),
-        "hotel_id": value(HOTEL_LABELS["hotel_id"]),
-        "activity_time": F.try_to_timestamp(value(HOTEL_LABELS["activity_time"]), F.lit(REQUEST_TIME_FORMAT)).cast(
-            "timestamp_ntz"
-        ),
-        "hotel_name": value(HOTEL_LABELS["hotel_name"]),
-        "city": value(HOTEL_LABELS["city"]),
-        "similar_hotels": F.filter(F.transform(F.split(sim, ","), lambda s: F.trim(s)), lambda s: s != ""),
-        "reviews": reviews,
-    }
+        return F.try_element_at(F.filter("_pairs", lambda p: p.l == label), F.lit(1)).v
+
+    df = df.select(
+        "*",
+        *[value(HOTEL_LABELS[k]).alias(k) for k in ("guest_email", "hotel_id", "hotel_name", "city")],
+        value(HOTEL_LABELS["activity_time"]).alias("_time"),
+        value(HOTEL_LABELS["similar_hotels"]).alias("_sim"),
+    )
+    df = df.withColumn(
+        "activity_time", F.try_to_timestamp(F.col("_time"), F.lit(REQUEST_TIME_FORMAT)).cast("timestamp_ntz")
+    ).withColumn("similar_hotels", F.filter(F.transform(F.split("_sim", ","), lambda s: F.trim(s)), lambda s: s != ""))
+    return df.drop("_c", "_pos", "_head", "_tail", "_tokens", "_pairs", "_time", "_sim")
+
+
+HOTEL_FIELDS = ("guest_email", "hotel_id", "activity_time", "hotel_name", "city", "similar_hotels", "reviews")
 
 
 def parse_hotel_requests(topic: DataFrame) -> DataFrame:
@@ -234,18 +243,10 @@ def parse_hotel_requests(topic: DataFrame) -> DataFrame:
     ``error`` when ``raw_data`` is not a JSON object, ``skipped`` when it has
     no string ``context``, else ``ok``. Other rows carry null fields.
     """
-    msgs = distinct_messages(topic).withColumn("_doc", J.strict_object("raw_data"))
-    doc = F.col("_doc")
-    ctx = J.get_string(doc, "$.context")
-    msgs = msgs.withColumn(
-        "status", F.when(doc.isNull(), ERROR).when(ctx.isNull(), SKIPPED).otherwise(OK)
-    ).withColumn("_ctx", ctx)
+    m = J.extract(parsed_messages(topic, sanitized=False), "doc", [("_ctx", "$.context", "string")])
+    m = m.withColumn("status", F.when(F.col("doc").isNull(), ERROR).when(F.col("_ctx").isNull(), SKIPPED).otherwise(OK))
+    m = add_hotel_fields(m, "_ctx")
     ok = F.col("status") == OK
-    fields = parse_hotel_context(F.col("_ctx"))
-    return msgs.select(
-        "message_id",
-        "produced_ts",
-        "raw_data",
-        "status",
-        *[F.when(ok, c).alias(name) for name, c in fields.items()],
+    return m.select(
+        "message_id", "produced_ts", "raw_data", "status", *[F.when(ok, F.col(f)).alias(f) for f in HOTEL_FIELDS]
     )

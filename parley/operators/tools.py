@@ -36,8 +36,12 @@ class ToolSpec:
     key_param: str
     key_kind: str = "as_is"
 
+    def args_schema(self) -> str:
+        """``schema_of_variant`` of valid arguments: exactly the parameters, all strings."""
+        return "OBJECT<" + ", ".join(f"{p}: STRING" for p in sorted(self.parameters)) + ">"
+
     def key(self, args: Column) -> Column:
-        raw = J.get_string(args, f"$.{self.key_param}")
+        raw = F.try_variant_get(args, f"$.{self.key_param}", "string")
         if self.key_kind == "email":
             return norm_email(raw)
         if self.key_kind == "host":
@@ -103,34 +107,29 @@ def explode_tool_calls(replies: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
-def _check(agent: Column, tool: Column, args: Column, tools: dict[str, tuple[ToolSpec, ...]]) -> tuple[Column, Column]:
-    status = F.lit("unknown_tool")
-    key = F.lit(None).cast("string")
-    keys = F.when(args.isNotNull(), F.json_object_keys(F.to_json(args)))
-    for agent_name, specs in tools.items():
-        for spec in specs:
-            match = (agent == agent_name) & (tool == spec.name)
-            good = args.isNotNull() & (F.size(keys) == len(spec.parameters))
-            for p in spec.parameters:
-                good = good & (J.kind(J.get(args, f"$.{p}")) == "string")
-            status = F.when(match, F.when(good, "ok").otherwise("bad_arguments")).otherwise(status)
-            key = F.when(match & good, spec.key(args)).otherwise(key)
-    return status, key
-
-
 def resolve_tool_calls(replies: DataFrame, tools: dict[str, tuple[ToolSpec, ...]] | None = None,
                        keep: list[str] | None = None) -> DataFrame:
     """Check every requested tool call and derive its lookup key.
 
     ``status`` is 'unknown_tool' when the agent does not declare the tool,
     'bad_arguments' unless the arguments are a JSON object with exactly the
-    declared keys, all strings, else 'ok'. ``row_failed`` marks every call of
-    a reply that has any bad call. Repeated calls stay separate.
+    declared keys, all strings (one comparison of the arguments' variant
+    schema), else 'ok'. ``row_failed`` marks every call of a reply that has
+    any bad call. Repeated calls stay separate.
     """
     tools = AGENT_TOOLS if tools is None else tools
-    calls = explode_tool_calls(replies, keep).withColumn("_args", J.strict_object("arguments"))
-    status, key = _check(F.col("agent"), F.col("tool"), F.col("_args"), tools)
-    calls = calls.withColumn("status", status).withColumn("lookup_key", key).drop("_args")
+    calls = J.parse_strict(explode_tool_calls(replies, keep), "arguments", "_args", objects_only=True)
+    calls = calls.withColumn("_schema", F.schema_of_variant("_args"))
+    agent, tool, args = F.col("agent"), F.col("tool"), F.col("_args")
+    status = F.lit("unknown_tool")
+    key = F.lit(None).cast("string")
+    for agent_name, specs in tools.items():
+        for spec in specs:
+            match = (agent == agent_name) & (tool == spec.name)
+            good = F.coalesce(F.col("_schema") == spec.args_schema(), F.lit(False))
+            status = F.when(match, F.when(good, "ok").otherwise("bad_arguments")).otherwise(status)
+            key = F.when(match & good, spec.key(args)).otherwise(key)
+    calls = calls.withColumn("status", status).withColumn("lookup_key", key).drop("_args", "_schema")
     per_reply = Window.partitionBy("reply_id")
     return calls.withColumn("row_failed", F.max((F.col("status") != "ok").cast("int")).over(per_reply) == 1)
 

@@ -91,3 +91,32 @@ def publish(df: DataFrame, job: str, table: str, key: str) -> DataFrame:
     spark = df.sparkSession
     path = write_once(df, f"{job_dir(spark, job)}/{table}/run={key}")
     return spark.read.parquet(path)
+
+
+def _latest_committed(spark: SparkSession, table_dir: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, table_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/run=*/attempt=*/_SUCCESS"))
+    if not found:
+        return None
+    best = max(found, key=lambda s: (s.getModificationTime(), s.getPath().toString()))
+    return best.getPath().getParent().toString()
+
+
+def merge_into(table_dir: str, updates: DataFrame, input_key: str, merge) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``table_dir``; return the merged state.
+
+    ``merge(state_or_None, updates)`` builds the new state. The result is
+    written once as a new snapshot; the newest committed snapshot is the
+    table. Applying the same ``input_key`` again finds its snapshot and
+    changes nothing, so a retried merge is harmless.
+    """
+    spark = updates.sparkSession
+    target = f"{table_dir}/run={input_key}"
+    done = committed_attempt(spark, target)
+    if done:
+        return spark.read.parquet(done)
+    prior = _latest_committed(spark, table_dir)
+    state = spark.read.parquet(prior) if prior else None
+    path = write_once(merge(state, updates), target)
+    return spark.read.parquet(path)
