@@ -51,15 +51,18 @@ class ModelSpec:
 class Agent:
     """A declared agent.
 
-    ``prompt`` renders the user message from the input rows' columns;
-    ``tools`` are offered in a tool round; ``repeat_prompt`` repeats the user
-    message after the tool results; ``handoff_topics`` receive its answers.
+    ``prompt`` renders the user message from the input rows' columns
+    (``input_column`` holds the agent's input text when it is applied to a
+    column); ``tools`` are offered in a tool round; ``repeat_prompt`` repeats
+    the user message after the tool results; ``handoff_topics`` receive its
+    answers.
     """
 
     name: str
     system_message: str
     model: ModelSpec
     prompt: Callable[[], Column]
+    input_column: str = "input_text"
     input_topic: str = ""
     handoff_topics: tuple[str, ...] = ()
     tools: tuple[ToolSpec, ...] = ()
@@ -110,6 +113,9 @@ def enrich_async(df: DataFrame, call: Callable[[dict], object], result_type: str
     (of ``result_type``) and ``call_error`` (null on success). ``call`` must
     be picklable; build clients lazily inside it (one per task).
     """
+    from parley.sessions import ship_modules
+
+    ship_modules(df.sparkSession)
     out_schema = StructType(df.schema.fields + StructType.fromDDL(f"result {result_type}, call_error string").fields)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -298,42 +304,41 @@ def predict_with_tools(df: DataFrame, agent: Agent, backend, tool_results: DataF
     """Offer the agent's tools, answer the requested calls by lookups, ask again.
 
     Always two model calls per ok record, even when no tool was requested;
-    tool requests in the second answer are ignored. A record with a bad tool
-    call (undeclared tool, wrong arguments) becomes an error before the
-    second call. Adds ``answer``, ``call_error`` and ``first_reply_id`` /
-    ``reply_id`` when the backend reports them.
+    tool requests in the second answer are ignored. A record whose first call
+    failed, or that requested a bad tool call (undeclared tool, wrong
+    arguments), becomes an error and gets no second call. Adds ``answer``,
+    ``call_error`` and, when the backend reports them, ``first_reply_id`` and
+    ``reply_id``.
     """
     from parley.functions.chat import first_tool_calls
 
     ok = df.where(F.col("status") == "ok").withColumn("record_key", F.col(key))
     system, user = F.lit(agent.system_message), F.col(prompt)
     first_msgs = F.array(message("developer", system), message("user", user))
-    first = backend.complete(_requests(ok, agent, first_msgs, agent.tool_declarations()), 1)
-    first = _settle(first, backend)
+    first = _settle(backend.complete(_requests(ok, agent, first_msgs, agent.tool_declarations()), 1), backend)
     rounds = tool_round(first.where(F.col("choices").isNotNull()), agent, tool_results)
     r = first.join(rounds, "record_key", "left")
-    empty_calls = F.array().cast("array<struct<id:string,name:string,arguments:string>>")
-    calls = F.coalesce(first_tool_calls("choices"), empty_calls)
-    conv = build_conversation(system, user, calls, F.col("results"), F.lit(agent.repeat_prompt))
-    failed = F.col("choices").isNull() | F.coalesce(F.col("row_failed"), F.lit(False))
-    r = r.withColumn("first_error", F.when(F.col("choices").isNull(), F.col("call_error")).when(
-        failed, F.lit("bad tool call")))
-    keep = [c for c in ok.columns]
-    base = r.select(*keep, "first_error", F.col("messages").alias("_m1"), conv.alias("conversation"),
-                    *(["reply_id"] if "reply_id" in first.columns else []))
-    if "reply_id" in base.columns:
-        base = base.withColumnRenamed("reply_id", "first_reply_id")
-    second_in = base.where(F.col("first_error").isNull()).drop("_m1")
-    second = backend.complete(
-        _requests(second_in, agent, F.col("conversation"), None).drop("conversation"), 2
+    calls = F.coalesce(first_tool_calls("choices"),
+                       F.array().cast("array<struct<id:string,name:string,arguments:string>>"))
+    r = r.withColumn("conversation", build_conversation(system, user, calls, F.col("results"), F.lit(agent.repeat_prompt)))
+    r = r.withColumn(
+        "first_error",
+        F.when(F.col("choices").isNull(), F.coalesce(F.col("call_error"), F.lit("no answer"))).when(
+            F.coalesce(F.col("row_failed"), F.lit(False)), F.lit("bad tool call")
+        ),
     )
+    if "reply_id" in r.columns:
+        r = r.withColumnRenamed("reply_id", "first_reply_id")
+    r = r.drop("choices", "call_error", "latency_ms", "results", "row_failed", "agent", "model", "max_tokens",
+               "messages", "tools")
+    go = r.where(F.col("first_error").isNull())
+    second = backend.complete(_requests(go, agent, F.col("conversation"), None), 2)
     second = _settle(second, backend)
     second = second.withColumn("answer", answer_text("choices")).withColumn(
         "status", F.when(F.col("choices").isNull(), F.lit("error")).otherwise(F.col("status"))
-    ).drop("agent", "model", "max_tokens", "messages", "tools", "choices", "first_error")
-    failed_rows = base.where(F.col("first_error").isNotNull()).select(
-        *keep, F.lit("error").alias("_status"), F.col("first_error").alias("call_error")
-    ).drop("status").withColumnRenamed("_status", "status")
-    rest = df.where(F.col("status") != "ok")
-    out = second.unionByName(failed_rows, allowMissingColumns=True).drop("record_key")
-    return out.unionByName(rest, allowMissingColumns=True)
+    ).drop("agent", "model", "max_tokens", "messages", "tools", "choices", "conversation", "first_error", "latency_ms")
+    failed = r.where(F.col("first_error").isNotNull()).withColumn("status", F.lit("error")).withColumn(
+        "call_error", F.col("first_error")
+    ).drop("conversation", "first_error")
+    out = second.unionByName(failed, allowMissingColumns=True).drop("record_key")
+    return out.unionByName(df.where(F.col("status") != "ok"), allowMissingColumns=True)

@@ -191,15 +191,16 @@ REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 def add_hotel_fields(df: DataFrame, context: str) -> DataFrame:
     """Typed fields of the pipe-labelled hotel request text in column ``context``.
 
-    Non-ASCII characters are deleted first. The reviews are taken off next,
+    Non-ASCII characters are deleted first; the cleaned text is kept as
+    ``request_text``. The reviews are taken off next,
     as their separator ``|||`` is made of pipes too: the text after the first
     'Reviews:' label and its pipe splits on '|||' into trimmed reviews, empty
     ones dropped, order and repeats kept. The text before it splits on '|'
     into trimmed tokens read as label/value pairs; the first pair with a
     label gives its value, a missing label gives null.
     """
-    df = df.withColumn("_c", sanitize(context)).withColumn("_pos", F.instr(F.col("_c"), REVIEWS_LABEL))
-    c, pos = F.col("_c"), F.col("_pos")
+    df = df.withColumn("request_text", sanitize(context)).withColumn("_pos", F.instr(F.col("request_text"), REVIEWS_LABEL))
+    c, pos = F.col("request_text"), F.col("_pos")
     df = df.withColumn("_head", F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)).withColumn(
         "_tail", F.when(pos > 0, F.substring(c, pos + F.lit(len(REVIEWS_LABEL)), F.length(c)))
     )
@@ -231,10 +232,11 @@ def add_hotel_fields(df: DataFrame, context: str) -> DataFrame:
     df = df.withColumn(
         "activity_time", F.try_to_timestamp(F.col("_time"), F.lit(REQUEST_TIME_FORMAT)).cast("timestamp_ntz")
     ).withColumn("similar_hotels", F.filter(F.transform(F.split("_sim", ","), lambda s: F.trim(s)), lambda s: s != ""))
-    return df.drop("_c", "_pos", "_head", "_tail", "_tokens", "_pairs", "_time", "_sim")
+    return df.drop("_pos", "_head", "_tail", "_tokens", "_pairs", "_time", "_sim")
 
 
-HOTEL_FIELDS = ("guest_email", "hotel_id", "activity_time", "hotel_name", "city", "similar_hotels", "reviews")
+HOTEL_FIELDS = ("guest_email", "hotel_id", "activity_time", "hotel_name", "city", "similar_hotels", "reviews",
+                "request_text")
 
 
 def parse_hotel_requests(topic: DataFrame) -> DataFrame:

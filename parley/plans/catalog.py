@@ -66,6 +66,7 @@ HOTEL = Agent(
     system_message="You match hotel guests to hotels from reviews and amenities and answer in JSON only.",
     model=HOTEL_MODEL,
     prompt=lambda: P.render(P.HOTEL_TEMPLATE, request=F.col("request_text")),
+    input_column="request_text",
     input_topic="hotel_insights_input",
     handoff_topics=("hotel_insights_output",),
     tools=T.AGENT_TOOLS["hotel_insights"],

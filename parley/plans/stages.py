@@ -25,8 +25,9 @@ def stage_table(spark: SparkSession, tables_dir: str, name: str, build: Callable
                 partition_by: list[str]) -> DataFrame:
     """The stage table ``name`` for ``tables_dir``, built and written on first use."""
     target = f"{stage.job_dir(spark, 'stages')}/{name}/run={stage.run_key(name, tables_dir)}"
-    path = stage.committed_attempt(spark, target) or stage.write_once(build(), target, partition_by=partition_by)
-    return spark.read.parquet(path)
+    df = build()
+    path = stage.committed_attempt(spark, target) or stage.write_once(df, target, partition_by=partition_by)
+    return stage.read_written(df, path)
 
 
 def leads(spark: SparkSession, tables_dir: str) -> DataFrame:

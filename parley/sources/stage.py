@@ -16,6 +16,7 @@ cluster names in ``spark.checkpoint.dir``; it must be on shared storage.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,22 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/parley/{job}"
 
 
+def _code_version() -> str:
+    """Fingerprint of this package's source: output written by other code is never reused."""
+    root = pathlib.Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def run_key(*parts: object) -> str:
-    """Deterministic key for a run from its inputs and parameters."""
-    return hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
+    """Deterministic key for a run from its inputs, parameters and the code version."""
+    return hashlib.sha1("\x1f".join(map(str, (CODE_VERSION, *parts))).encode()).hexdigest()[:16]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,11 +100,16 @@ def read_once(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
-def publish(df: DataFrame, job: str, table: str, key: str) -> DataFrame:
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """Read back what ``df`` wrote to ``path``, with its schema (an empty write has no files)."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, job: str, table: str, key: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as ``table`` of ``job`` for run ``key``; return the stored rows."""
     spark = df.sparkSession
-    path = write_once(df, f"{job_dir(spark, job)}/{table}/run={key}")
-    return spark.read.parquet(path)
+    path = write_once(df, f"{job_dir(spark, job)}/{table}/run={key}", partition_by=partition_by)
+    return read_written(df, path)
 
 
 def _latest_committed(spark: SparkSession, table_dir: str) -> str | None:
@@ -118,5 +137,5 @@ def merge_into(table_dir: str, updates: DataFrame, input_key: str, merge) -> Dat
         return spark.read.parquet(done)
     prior = _latest_committed(spark, table_dir)
     state = spark.read.parquet(prior) if prior else None
-    path = write_once(merge(state, updates), target)
-    return spark.read.parquet(path)
+    merged = merge(state, updates)
+    return read_written(merged, write_once(merged, target))
