@@ -138,7 +138,7 @@ MESSAGE_STRUCT = (
     "struct<role:string,content:string,tool_call_id:string,"
     "tool_calls:array<struct<id:string,name:string,arguments:string>>>"
 )
-_NO_CALLS = F.lit(None).cast("array<struct<id:string,name:string,arguments:string>>")
+CALLS_TYPE = "array<struct<id:string,name:string,arguments:string>>"
 
 
 def message(role: str, content: Column, tool_call_id: Column | None = None, tool_calls: Column | None = None) -> Column:
@@ -146,7 +146,7 @@ def message(role: str, content: Column, tool_call_id: Column | None = None, tool
         F.lit(role).alias("role"),
         content.cast("string").alias("content"),
         (tool_call_id if tool_call_id is not None else F.lit(None)).cast("string").alias("tool_call_id"),
-        (tool_calls if tool_calls is not None else _NO_CALLS).alias("tool_calls"),
+        (tool_calls if tool_calls is not None else F.lit(None).cast(CALLS_TYPE)).alias("tool_calls"),
     )
 
 
