@@ -42,8 +42,8 @@ def parse_strict(df: DataFrame, text: str, out: str, objects_only: bool = False)
     """
     v, t = f"_{out}_parsed", F.col(text)
     df = df.withColumn(v, F.try_parse_json(t))
-    first = F.substring(F.ltrim(t), 1, 1)
-    last = F.substring(F.rtrim(t), -1, 1)
+    first = F.regexp_extract(t, r"^\s*(\S)", 1)
+    last = F.regexp_extract(t, r"(\S)\s*$", 1)
     closes = (
         F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(~last.isin("}", "]"))
     )

@@ -179,7 +179,7 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         return fresh if state is None else state.unionByName(fresh)
 
     log = stage.merge_into(
-        f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/applied",
+        f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{stage.run_key('target', tables_dir)}/applied",
         updates.dropDuplicates(["message_id"]),
         stage.run_key("scored_lead_status", tables_dir),
         merge,
@@ -188,3 +188,154 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         F.max_by(F.struct("message_id", "score_value", "next_step"), "message_id").alias("_c"),
         F.count_distinct("message_id").alias("updates"),
     ).select("email_norm", "_c.message_id", "_c.score_value", "_c.next_step", "updates")
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the intake queries return, over views named
+# like the tables. Tests run them with DuckDB and compare.
+
+SANITIZED_LEADS_CTE = """
+leads_raw AS (
+  SELECT DISTINCT ON (message_id) message_id, produced_ts, raw_data,
+         regexp_replace(raw_data, '[^\\x20-\\x7E]', '', 'g') AS t
+  FROM lead_inbox),
+leads_doc AS (
+  SELECT *, CASE WHEN json_valid(t) AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT' THEN t END AS doc
+  FROM leads_raw),
+leads AS (
+  SELECT message_id, produced_ts, raw_data, doc,
+         CASE WHEN doc IS NULL THEN 'error'
+              WHEN json_type(doc, '$.lead_data') IS NULL THEN 'skipped'
+              WHEN json_type(doc, '$.lead_data') <> 'OBJECT' THEN 'error'
+              ELSE 'ok' END AS status
+  FROM leads_doc),
+lead_rows AS (
+  SELECT message_id, produced_ts, raw_data, doc, status,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.name') END AS name,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.email') END AS email,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.company_name') END AS company_name,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.lead_source') END AS lead_source,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.job_title') END AS job_title,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.company_website') END AS company_website,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.project_description') END
+           AS project_description
+  FROM leads)"""
+
+LEAD_INBOX_INGEST_SQL = f"""WITH {SANITIZED_LEADS_CTE}
+SELECT message_id, status, name, email, company_name, lead_source, job_title, company_website, project_description
+FROM lead_rows"""
+
+SANITIZE_TEXT_SQL = """
+SELECT message_id, clean_text, CAST(length(raw_data) - length(clean_text) AS BIGINT) AS removed
+FROM (SELECT DISTINCT ON (message_id) message_id, raw_data,
+             regexp_replace(raw_data, '[^\\x20-\\x7E]', '', 'g') AS clean_text FROM lead_inbox)"""
+
+REQUIRE_LEAD_FIELD_SQL = f"""WITH {SANITIZED_LEADS_CTE}
+SELECT message_id,
+       CASE WHEN doc IS NULL THEN NULL ELSE json_type(doc, '$.lead_data') IS NOT NULL END AS has_lead_data,
+       coalesce(doc IS NOT NULL AND json_type(doc, '$.lead_data') IS NULL, false) AS skip
+FROM leads"""
+
+SCORED_CTE = """
+scored_raw AS (
+  SELECT DISTINCT ON (message_id) message_id, produced_ts, raw_data,
+         regexp_replace(raw_data, '[^\\x20-\\x7E]', '', 'g') AS t
+  FROM lead_scores),
+scored_doc AS (
+  SELECT *, CASE WHEN json_valid(t) AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT' THEN t END AS doc
+  FROM scored_raw),
+scored_st AS (
+  SELECT *, CASE WHEN doc IS NULL THEN 'error'
+                 WHEN json_type(doc, '$.lead_evaluation') IS NULL THEN 'skipped'
+                 WHEN json_type(doc, '$.lead_evaluation') <> 'OBJECT' THEN 'error'
+                 ELSE 'ok' END AS status
+  FROM scored_doc),
+scored AS (
+  SELECT message_id, produced_ts, status,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.email') END AS email,
+         CASE WHEN status = 'ok' THEN trim(json_extract_string(doc, '$.lead_evaluation.score')) END AS score,
+         CASE WHEN status = 'ok' AND json_type(doc, '$.lead_evaluation.next_step') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.lead_evaluation.next_step') END AS next_step,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN json_type(doc, '$.lead_evaluation.talking_points') = 'ARRAY'
+                THEN json_extract_string(doc, '$.lead_evaluation.talking_points[*]')
+              WHEN json_type(doc, '$.lead_evaluation.talking_points') = 'VARCHAR'
+                THEN [json_extract_string(doc, '$.lead_evaluation.talking_points')] END AS talking_points,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.lead_source') END AS lead_source,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.lead_data.company_website') END AS company_website
+  FROM scored_st),
+scored_rows AS (
+  SELECT *, CASE WHEN regexp_full_match(score, '-?[0-9]+') THEN TRY_CAST(score AS INTEGER) END AS score_value
+  FROM scored)"""
+
+SCORED_LEAD_INGEST_SQL = f"""WITH {SCORED_CTE}
+SELECT message_id, status, email, score, score_value, next_step, talking_points FROM scored_rows"""
+
+PARSE_ENVELOPE_SQL = f"""WITH {SCORED_CTE}
+SELECT message_id, doc IS NOT NULL AS is_object,
+       CASE WHEN doc IS NULL THEN NULL
+            WHEN json_type(doc, '$.lead_data') IS NULL THEN 'absent'
+            ELSE CASE json_type(doc, '$.lead_data') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                 WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 ELSE 'number' END END AS lead_data_kind,
+       CASE WHEN doc IS NULL THEN NULL ELSE json_type(doc, '$.context') IS NOT NULL END AS has_context,
+       CASE WHEN json_type(doc, '$.context') = 'VARCHAR' THEN json_extract_string(doc, '$.context') END AS context,
+       CASE WHEN doc IS NULL THEN NULL ELSE coalesce(json_type(doc, '$.lead_evaluation') = 'OBJECT', false) END
+         AS has_evaluation
+FROM scored_doc"""
+
+ROUTE_BY_NEXT_STEP_SQL = f"""WITH {SCORED_CTE}
+SELECT message_id, email, score_value, next_step FROM scored_rows
+WHERE status = 'ok' AND next_step = 'Actively Engage'"""
+
+VALIDATE_LEAD_CONTRACT_SQL = f"""WITH {SANITIZED_LEADS_CTE}
+SELECT message_id, v AS violations, len(v) = 0 AS valid FROM (
+  SELECT message_id, list_filter([
+    CASE WHEN coalesce(trim(name), '') = '' THEN 'missing_name' END,
+    CASE WHEN coalesce(trim(email), '') = '' THEN 'missing_email' END,
+    CASE WHEN coalesce(trim(company_name), '') = '' THEN 'missing_company_name' END,
+    CASE WHEN coalesce(trim(lead_source), '') = '' THEN 'missing_lead_source' END,
+    CASE WHEN coalesce(trim(job_title), '') = '' THEN 'missing_job_title' END,
+    CASE WHEN coalesce(trim(email), '') <> '' AND NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')
+         THEN 'bad_email' END,
+    CASE WHEN coalesce(trim(company_website), '') <> ''
+          AND NOT regexp_full_match(company_website, '[A-Za-z][A-Za-z0-9+.-]*://\\S+') THEN 'bad_website' END
+  ], lambda x: x IS NOT NULL) AS v
+  FROM lead_rows WHERE status = 'ok')"""
+
+VALIDATE_SCORING_CONTRACT_SQL = f"""WITH {SCORED_CTE}
+SELECT message_id, v AS violations, len(v) = 0 AS valid FROM (
+  SELECT message_id, list_filter([
+    CASE WHEN score IS NULL OR score = '' THEN 'missing_score' END,
+    CASE WHEN score IS NOT NULL AND score <> '' AND score_value IS NULL THEN 'score_not_integer' END,
+    CASE WHEN score_value < 0 OR score_value > 100 THEN 'score_out_of_range' END,
+    CASE WHEN next_step IS NULL OR next_step NOT IN ('Actively Engage', 'Nurture', 'Disqualify')
+         THEN 'bad_next_step' END,
+    CASE WHEN talking_points IS NULL THEN 'missing_talking_points' END,
+    CASE WHEN talking_points IS NOT NULL AND len(talking_points) < 3 THEN 'few_talking_points' END
+  ], lambda x: x IS NOT NULL) AS v
+  FROM scored_rows WHERE status = 'ok')"""
+
+TOPIC_REDELIVERY_DEDUP_SQL = """
+SELECT topic, message_id, count(*) AS copies, any_value(raw_data) AS raw_data FROM (
+  SELECT 'lead_inbox' AS topic, message_id, raw_data FROM lead_inbox
+  UNION ALL SELECT 'lead_scores', message_id, raw_data FROM lead_scores
+  UNION ALL SELECT 'hotel_requests', message_id, raw_data FROM hotel_requests)
+GROUP BY topic, message_id"""
+
+DEAD_LETTER_POLICY_SQL = f"""WITH {SANITIZED_LEADS_CTE}
+SELECT message_id, status, CASE WHEN status = 'error' THEN 'dead_letter' ELSE 'main' END AS sink, raw_data AS value
+FROM leads WHERE status IN ('skipped', 'error')"""
+
+LIMIT_RECORDS_SQL = """
+SELECT message_id, raw_data FROM (SELECT DISTINCT ON (message_id) message_id, raw_data FROM lead_inbox)
+ORDER BY message_id LIMIT 1000"""
+
+TAP_RAW_MESSAGES_SQL = """
+SELECT message_id, topic_partition, partition_offset, produced_ts, raw_data FROM lead_inbox"""
+
+SCORED_LEAD_STATUS_UPSERT_SQL = f"""WITH {SCORED_CTE}
+SELECT email_norm, message_id, cur.s AS score_value, cur.n AS next_step, updates FROM (
+  SELECT lower(trim(email)) AS email_norm, max(message_id) AS message_id,
+         arg_max({{'s': score_value, 'n': next_step}}, message_id) AS cur, count(DISTINCT message_id) AS updates
+  FROM scored_rows WHERE status = 'ok' AND email IS NOT NULL GROUP BY 1)"""

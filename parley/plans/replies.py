@@ -247,3 +247,217 @@ def fan_out_handoffs(spark: SparkSession, tables_dir: str, handoffs: dict[str, l
     key = stage.run_key("fan_out", tables_dir, sorted(pairs))
     path = stage.write_once(out, f"{stage.job_dir(spark, 'fan_out_handoffs')}/topics/run={key}", partition_by=["topic"])
     return spark.read.parquet(path).select("reply_id", "topic", "value")
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the reply queries return, over a view named
+# model_replies. Tests run them with DuckDB and compare.
+
+ANSWERS_CTE = """
+answers AS (
+  SELECT *, CASE WHEN choices IS NULL THEN NULL
+                 ELSE array_to_string(list_transform(list_sort(choices), lambda c: coalesce(c.content, '')), chr(10))
+            END AS text,
+         CAST(coalesce(len(choices), 0) AS INTEGER) AS n_choices
+  FROM model_replies),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(text) AND json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT'
+                 THEN text END AS obj
+  FROM answers)"""
+
+
+def _json_str(src: str, path: str) -> str:
+    return f"CASE WHEN json_type({src}, '{path}') = 'VARCHAR' THEN json_extract_string({src}, '{path}') END"
+
+
+JOIN_CHOICES_SQL = f"WITH {ANSWERS_CTE} SELECT reply_id, text, n_choices FROM answers"
+
+DROP_EMPTY_RESULTS_SQL = f"""WITH {ANSWERS_CTE}
+SELECT reply_id, agent, call_no, text FROM answers WHERE text IS NOT NULL AND text <> ''"""
+
+PARSE_EVALUATION_SQL = f"""WITH {ANSWERS_CTE}, ev AS (
+  SELECT reply_id, lead_message_id, CASE WHEN obj IS NULL THEN 'error' ELSE 'ok' END AS status, obj,
+         trim(json_extract_string(obj, '$.score')) AS score
+  FROM parsed WHERE agent = 'lead_scoring' AND call_no = 1)
+SELECT reply_id, lead_message_id, status, score,
+       CASE WHEN regexp_full_match(score, '-?[0-9]+') THEN TRY_CAST(score AS INTEGER) END AS score_value,
+       {_json_str('obj', '$.next_step')} AS next_step,
+       CASE WHEN json_type(obj, '$.talking_points') = 'ARRAY' THEN json_extract_string(obj, '$.talking_points[*]')
+            WHEN json_type(obj, '$.talking_points') = 'VARCHAR' THEN [json_extract_string(obj, '$.talking_points')]
+       END AS talking_points
+FROM ev"""
+
+WRAP_OUTREACH_EMAIL_SQL = f"""WITH {ANSWERS_CTE}
+SELECT reply_id, lead_message_id, CASE WHEN obj IS NULL THEN 'error' ELSE 'ok' END AS status,
+       {_json_str('obj', '$.to')} AS recipient, {_json_str('obj', '$.subject')} AS subject,
+       {_json_str('obj', '$.body')} AS body, CASE WHEN obj IS NULL THEN 0 ELSE 1 END AS n_emails
+FROM parsed WHERE agent = 'active_outreach' AND call_no = 2"""
+
+LIFT_NURTURE_EMAILS_SQL = f"""WITH {ANSWERS_CTE}, n AS (
+  SELECT reply_id, lead_message_id, obj,
+         CASE WHEN json_type(obj, '$.emails') = 'ARRAY' THEN json_extract(obj, '$.emails[*]') END AS items
+  FROM parsed WHERE agent = 'nurture_campaign' AND call_no = 2)
+SELECT reply_id, lead_message_id, CASE WHEN obj IS NULL THEN 'error' ELSE 'ok' END AS status,
+       CAST(len(items) AS INTEGER) AS n_emails,
+       list_transform(items, lambda e: {_json_str('e', '$.subject')}) AS subjects
+FROM n"""
+
+CAMPAIGNS_CTE = f"""{ANSWERS_CTE},
+campaigns AS (
+  SELECT reply_id, lead_message_id, requested_ts,
+         CASE WHEN agent = 'active_outreach' THEN 'Actively Engage' ELSE 'Nurture' END AS campaign_type,
+         CASE WHEN agent = 'active_outreach'
+              THEN [{{'to': {_json_str('obj', '$.to')}, 'subject': {_json_str('obj', '$.subject')},
+                     'body': {_json_str('obj', '$.body')}}}]
+              WHEN json_type(obj, '$.emails') = 'ARRAY'
+              THEN list_transform(json_extract(obj, '$.emails[*]'), lambda e: CASE WHEN json_type(e) = 'OBJECT'
+                   THEN {{'to': {_json_str('e', '$.to')}, 'subject': {_json_str('e', '$.subject')},
+                         'body': {_json_str('e', '$.body')}}} END)
+         END AS emails
+  FROM parsed
+  WHERE call_no = 2 AND agent IN ('active_outreach', 'nurture_campaign') AND choices IS NOT NULL
+    AND obj IS NOT NULL)"""
+
+MERGE_CAMPAIGNS_SQL = f"""WITH {CAMPAIGNS_CTE}
+SELECT reply_id, lead_message_id, campaign_type, emails FROM campaigns"""
+
+CAMPAIGN_EMAIL_EXPORT_SQL = f"""WITH {CAMPAIGNS_CTE}, e AS (
+  SELECT reply_id, lead_message_id, campaign_type, unnest(generate_series(1, len(emails))) AS position, emails
+  FROM campaigns WHERE len(emails) > 0)
+SELECT reply_id, CAST(position AS INTEGER) AS position, lead_message_id, campaign_type,
+       emails[position].to AS recipient, emails[position].subject AS subject, emails[position].body AS body
+FROM e WHERE emails[position] IS NOT NULL"""
+
+VALIDATE_CAMPAIGN_CONTRACT_SQL = f"""WITH {CAMPAIGNS_CTE}, v AS (
+  SELECT reply_id, campaign_type, list_filter([
+    CASE WHEN emails IS NULL THEN 'missing_emails' END,
+    CASE WHEN emails IS NOT NULL AND len(emails) <> CASE campaign_type WHEN 'Actively Engage' THEN 1 ELSE 3 END
+         THEN 'wrong_email_count' END,
+    CASE WHEN list_bool_or(list_transform(emails, lambda e: coalesce(trim(e.to), '') = '')) THEN 'missing_to' END,
+    CASE WHEN list_bool_or(list_transform(emails, lambda e: coalesce(trim(e.subject), '') = '')) THEN 'missing_subject' END,
+    CASE WHEN list_bool_or(list_transform(emails, lambda e: coalesce(trim(e.body), '') = '')) THEN 'missing_body' END,
+    CASE WHEN list_bool_or(list_transform(emails, lambda e: coalesce(trim(e.to), '') <> ''
+                   AND NOT regexp_full_match(e.to, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'))) THEN 'bad_to' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM campaigns)
+SELECT reply_id, campaign_type, violations, len(violations) = 0 AS valid FROM v"""
+
+MODEL_USAGE_DAILY_SQL = """
+SELECT agent, CAST(requested_ts AS DATE) AS day, count(*) AS calls,
+       CAST(coalesce(sum(prompt_tokens), 0) AS BIGINT) AS prompt_tokens,
+       CAST(coalesce(sum(completion_tokens), 0) AS BIGINT) AS completion_tokens,
+       count(*) FILTER (WHERE choices IS NULL) AS timeouts, avg(latency_ms) AS mean_latency_ms
+FROM model_replies GROUP BY 1, 2"""
+
+REPLY_PARSE_FAILURES_SQL = f"""WITH {ANSWERS_CTE}
+SELECT agent, count(*) AS answers, count(*) FILTER (WHERE obj IS NULL) AS unparsed,
+       count(*) FILTER (WHERE starts_with(text, '```')) AS fenced,
+       count(*) FILTER (WHERE obj IS NULL) / count(*) AS share
+FROM parsed
+WHERE choices IS NOT NULL AND ((agent = 'lead_scoring' AND call_no = 1)
+   OR (agent IN ('active_outreach', 'nurture_campaign', 'hotel_insights') AND call_no = 2))
+GROUP BY agent"""
+
+REPORT_SQL_CTE = f"""{ANSWERS_CTE},
+hr AS (
+  SELECT reply_id, request_message_id, obj, CASE WHEN obj IS NULL THEN 'error' ELSE 'ok' END AS status,
+         json_extract(obj, '$.hotel_and_guest_research_report') AS rep
+  FROM parsed WHERE agent = 'hotel_insights' AND call_no = 2),
+report AS (
+  SELECT reply_id, request_message_id, status,
+         CASE WHEN json_type(obj, '$.hotel_id') = 'NULL' THEN NULL ELSE json_extract_string(obj, '$.hotel_id') END
+           AS hotel_id,
+         {{SCORES}}
+         CASE WHEN json_type(rep, '$.guest_experience_insights.guest_sentiment_analysis.recent_reviews_match_guest_preferences') = 'BOOLEAN'
+                THEN json_extract(rep, '$.guest_experience_insights.guest_sentiment_analysis.recent_reviews_match_guest_preferences')::BOOLEAN
+              WHEN lower(json_extract_string(rep, '$.guest_experience_insights.guest_sentiment_analysis.recent_reviews_match_guest_preferences')) IN ('true', 'false')
+               AND json_type(rep, '$.guest_experience_insights.guest_sentiment_analysis.recent_reviews_match_guest_preferences') = 'VARCHAR'
+                THEN lower(json_extract_string(rep, '$.guest_experience_insights.guest_sentiment_analysis.recent_reviews_match_guest_preferences')) = 'true'
+         END AS reviews_match,
+         CASE WHEN json_type(rep, '$.room_and_view_recommendation.recommended_room_type') = 'NULL' THEN NULL
+              ELSE json_extract_string(rep, '$.room_and_view_recommendation.recommended_room_type') END
+           AS recommended_room_type,
+         CASE WHEN json_type(rep, '$.amenities_and_services_match.matching_amenities') = 'ARRAY'
+              THEN json_extract_string(rep, '$.amenities_and_services_match.matching_amenities[*]') END
+           AS matching_amenities,
+         CASE WHEN json_type(rep, '$.amenities_and_services_match.unavailable_amenities') = 'ARRAY'
+              THEN json_extract_string(rep, '$.amenities_and_services_match.unavailable_amenities[*]') END
+           AS unavailable_amenities,
+         CASE WHEN json_type(rep, '$.guest_experience_insights.potential_gaps') = 'ARRAY'
+              THEN json_extract(rep, '$.guest_experience_insights.potential_gaps[*]') END AS gaps,
+         CASE WHEN json_type(rep, '$.personalized_stay_enhancements') = 'ARRAY'
+              THEN json_extract(rep, '$.personalized_stay_enhancements[*]') END AS enhancements
+  FROM hr)"""
+
+
+def _score_sql(field: str) -> str:
+    p = f"$.guest_preference_alignment.{field}"
+    return (f"CASE WHEN json_type(rep, '{p}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rep, '{p}') AS INTEGER) "
+            f"WHEN json_type(rep, '{p}') = 'VARCHAR' AND regexp_full_match(json_extract_string(rep, '{p}'), '[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string(rep, '{p}') AS INTEGER) END AS {field},")
+
+
+REPORT_SQL_CTE = REPORT_SQL_CTE.replace(
+    "{SCORES}", "\n         ".join(_score_sql(f) for f in ("room_match_score", "amenities_match_score", "overall_alignment"))
+)
+
+PARSE_HOTEL_REPORT_SQL = f"""WITH {REPORT_SQL_CTE}
+SELECT reply_id, request_message_id, status,
+       CASE WHEN status = 'ok' THEN hotel_id END AS hotel_id, room_match_score, amenities_match_score,
+       overall_alignment, reviews_match, recommended_room_type, matching_amenities, unavailable_amenities,
+       CASE WHEN status = 'ok' THEN CAST(coalesce(len(gaps), 0) AS INTEGER) END AS n_gaps,
+       CASE WHEN status = 'ok' THEN CAST(coalesce(len(enhancements), 0) AS INTEGER) END AS n_enhancements
+FROM report"""
+
+HOTEL_ALIGNMENT_BY_HOTEL_SQL = f"""WITH {REPORT_SQL_CTE}
+SELECT hotel_id, count(*) AS reports, avg(room_match_score) AS avg_room, avg(amenities_match_score) AS avg_amenities,
+       avg(overall_alignment) AS avg_overall, avg(CAST(reviews_match AS DOUBLE)) AS reviews_match_share
+FROM report WHERE status = 'ok' AND hotel_id IS NOT NULL GROUP BY hotel_id"""
+
+AMENITY_GAP_COUNTS_SQL = f"""WITH {REPORT_SQL_CTE}, a AS (
+  SELECT reply_id, hotel_id, lower(trim(unnest(unavailable_amenities))) AS amenity
+  FROM report WHERE status = 'ok' AND hotel_id IS NOT NULL)
+SELECT hotel_id, amenity, count(DISTINCT reply_id) AS reports FROM a
+WHERE amenity IS NOT NULL AND amenity <> '' GROUP BY hotel_id, amenity"""
+
+
+def _item_sql(item: str, key: str) -> str:
+    return (f"CASE WHEN json_type({item}, '$.{key}') IS NULL OR json_type({item}, '$.{key}') = 'NULL' THEN NULL "
+            f"ELSE json_extract_string({item}, '$.{key}') END")
+
+
+HOTEL_REPORT_FLATTEN_SQL = f"""WITH {REPORT_SQL_CTE}, items AS (
+  SELECT reply_id, hotel_id, 'gap' AS kind, unnest(generate_series(1, len(gaps))) AS position, gaps AS l
+  FROM report WHERE status = 'ok' AND len(gaps) > 0
+  UNION ALL
+  SELECT reply_id, hotel_id, 'enhancement', unnest(generate_series(1, len(enhancements))), enhancements
+  FROM report WHERE status = 'ok' AND len(enhancements) > 0)
+SELECT reply_id, kind, CAST(position AS INTEGER) AS position, hotel_id,
+       CASE WHEN kind = 'gap' THEN {_item_sql('l[position]', 'issue')} ELSE {_item_sql('l[position]', 'enhancement')} END
+         AS title,
+       CASE WHEN kind = 'gap' THEN {_item_sql('l[position]', 'suggestion')} ELSE {_item_sql('l[position]', 'details')} END
+         AS detail
+FROM items WHERE json_type(l[position]) <> 'NULL'"""
+
+FAN_OUT_HANDOFFS_SQL = f"""WITH {ANSWERS_CTE}
+SELECT reply_id, 'hotel_insights_output' AS topic, text AS value FROM answers
+WHERE call_no = 2 AND agent = 'hotel_insights' AND choices IS NOT NULL"""
+
+CAMPAIGN_RECIPIENT_CHECK_SQL = f"""WITH {CAMPAIGNS_CTE}, lead_emails AS (
+  SELECT message_id, email FROM ({{LEADS}})),
+c AS (
+  SELECT c.reply_id, c.lead_message_id, lower(trim(l.email)) AS lead_email, coalesce(c.emails, []) AS emails
+  FROM campaigns c LEFT JOIN lead_emails l ON l.message_id = c.lead_message_id)
+SELECT reply_id, lead_message_id, lead_email, CAST(len(emails) AS INTEGER) AS n_emails,
+       CAST(len(list_filter(emails, lambda e: lead_email IS NULL OR e.to IS NULL
+                                     OR lower(trim(e.to)) <> lead_email)) AS INTEGER) AS mismatched
+FROM c"""
+
+
+def _leads_sql() -> str:
+    from parley.plans.intake import SANITIZED_LEADS_CTE
+
+    return f"WITH {SANITIZED_LEADS_CTE} SELECT message_id, email FROM lead_rows WHERE status = 'ok'"
+
+
+CAMPAIGN_RECIPIENT_CHECK_SQL = CAMPAIGN_RECIPIENT_CHECK_SQL.replace("{LEADS}", _leads_sql())
