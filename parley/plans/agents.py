@@ -331,3 +331,21 @@ def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> Data
         F.col("message_id").alias("lead_message_id"), "campaign_type", (F.col("pos") + 1).cast("int").alias("position"),
         F.col("email.to").alias("recipient"), F.col("email.subject").alias("subject"), F.col("email.body").alias("body"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _attach_context_sql() -> str:
+    from parley.plans.intake import SANITIZED_LEADS_CTE
+    from parley.plans.replies import ANSWERS_CTE
+
+    return f"""WITH {SANITIZED_LEADS_CTE}, {ANSWERS_CTE},
+reports AS (
+  SELECT lead_message_id, arg_max(reply_id, reply_id) AS reply_id, arg_max(text, reply_id) AS context
+  FROM answers WHERE agent = 'lead_research' AND call_no = 2 AND choices IS NOT NULL GROUP BY 1)
+SELECT l.message_id, r.reply_id, r.context, list_sort(list_distinct(json_keys(l.doc) || ['context'])) AS top_keys
+FROM leads l JOIN reports r ON r.lead_message_id = l.message_id WHERE l.status = 'ok'"""
+
+
+ATTACH_CONTEXT_SQL = _attach_context_sql()

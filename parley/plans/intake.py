@@ -339,3 +339,66 @@ SELECT email_norm, message_id, cur.s AS score_value, cur.n AS next_step, updates
   SELECT lower(trim(email)) AS email_norm, max(message_id) AS message_id,
          arg_max({{'s': score_value, 'n': next_step}}, message_id) AS cur, count(DISTINCT message_id) AS updates
   FROM scored_rows WHERE status = 'ok' AND email IS NOT NULL GROUP BY 1)"""
+
+HOTEL_REQUESTS_CTE = """
+hr_raw AS (
+  SELECT DISTINCT ON (message_id) message_id, produced_ts, raw_data,
+         CASE WHEN json_valid(raw_data) AND json_type(CASE WHEN json_valid(raw_data) THEN raw_data END) = 'OBJECT'
+              THEN raw_data END AS doc
+  FROM hotel_requests),
+hr_st AS (
+  SELECT *, CASE WHEN json_type(doc, '$.context') = 'VARCHAR' THEN json_extract_string(doc, '$.context') END AS ctx
+  FROM hr_raw),
+hr_c AS (
+  SELECT message_id, produced_ts,
+         CASE WHEN doc IS NULL THEN 'error' WHEN ctx IS NULL THEN 'skipped' ELSE 'ok' END AS status,
+         regexp_replace(ctx, '[^\\x20-\\x7E]', '', 'g') AS c
+  FROM hr_st),
+hr_p AS (
+  SELECT *, instr(c, 'Reviews:') AS pos FROM hr_c),
+hr_parts AS (
+  SELECT *, CASE WHEN pos > 0 THEN c[1:pos - 1] ELSE c END AS head,
+         CASE WHEN pos > 0 THEN c[pos + 8:] END AS tail
+  FROM hr_p),
+hr_tok AS (
+  SELECT *, list_transform(string_split(head, '|'), lambda x: trim(x)) AS tokens,
+         CASE WHEN pos > 0 THEN list_filter(list_transform(string_split(
+              CASE WHEN instr(tail, '|') > 0 THEN tail[instr(tail, '|') + 1:] ELSE '' END, '|||'),
+              lambda x: trim(x)), lambda x: x <> '') END AS reviews
+  FROM hr_parts),
+hr_fields AS (
+  SELECT *,
+    {VALUE:Customer Email:} AS guest_email, {VALUE:Hotel ID:} AS hotel_id, {VALUE:Activity Time:} AS time_text,
+    {VALUE:Hotel Name:} AS hotel_name, {VALUE:City:} AS city, {VALUE:Similar Hotels:} AS sim
+  FROM hr_tok),
+hotel_rows AS (
+  SELECT message_id, produced_ts, status,
+         CASE WHEN status = 'ok' THEN guest_email END AS guest_email,
+         CASE WHEN status = 'ok' THEN hotel_id END AS hotel_id,
+         CASE WHEN status = 'ok' THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S.%g') END AS activity_time,
+         CASE WHEN status = 'ok' THEN hotel_name END AS hotel_name,
+         CASE WHEN status = 'ok' THEN city END AS city,
+         CASE WHEN status = 'ok' THEN list_filter(list_transform(string_split(sim, ','), lambda x: trim(x)),
+                                                  lambda x: x <> '') END AS similar_hotels,
+         CASE WHEN status = 'ok' THEN reviews END AS reviews
+  FROM hr_fields)"""
+
+
+def _label_value_sql(label: str) -> str:
+    first = f"list_filter(range(1, len(tokens), 2), lambda i: tokens[i] = '{label}')[1]"
+    return f"tokens[{first} + 1]"
+
+
+for _label in ("Customer Email:", "Hotel ID:", "Activity Time:", "Hotel Name:", "City:", "Similar Hotels:"):
+    HOTEL_REQUESTS_CTE = HOTEL_REQUESTS_CTE.replace("{VALUE:" + _label + "}", _label_value_sql(_label))
+
+HOTEL_REQUEST_INGEST_SQL = f"""WITH {HOTEL_REQUESTS_CTE}
+SELECT message_id, status, guest_email, hotel_id, activity_time, hotel_name, city, similar_hotels, reviews
+FROM hotel_rows"""
+
+DEAD_LETTER_SUMMARY_SQL = f"""WITH {SANITIZED_LEADS_CTE}, {SCORED_CTE}, {HOTEL_REQUESTS_CTE}
+SELECT topic, CAST(produced_ts AS DATE) AS day, status, count(DISTINCT message_id) AS messages FROM (
+  SELECT 'lead_inbox' AS topic, message_id, produced_ts, status FROM leads
+  UNION ALL SELECT 'lead_scores', message_id, produced_ts, status FROM scored_rows
+  UNION ALL SELECT 'hotel_requests', message_id, produced_ts, status FROM hotel_rows)
+GROUP BY 1, 2, 3"""

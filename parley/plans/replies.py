@@ -461,3 +461,66 @@ def _leads_sql() -> str:
 
 
 CAMPAIGN_RECIPIENT_CHECK_SQL = CAMPAIGN_RECIPIENT_CHECK_SQL.replace("{LEADS}", _leads_sql())
+
+
+def _tool_rules_sql() -> str:
+    rows = []
+    for agent, specs in T.AGENT_TOOLS.items():
+        for spec in specs:
+            keys = "[" + ", ".join(f"'{p}'" for p in sorted(spec.parameters)) + "]"
+            rows.append(f"('{agent}', '{spec.name}', {keys}, '{spec.key_param}', '{spec.key_kind}')")
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS t(agent, tool, params, key_param, key_kind)"
+
+
+def _host_sql(col: str) -> str:
+    from parley.plans.lookups import host_sql
+
+    return host_sql(col)
+
+
+TOOL_CALLS_CTE = f"""{ANSWERS_CTE},
+first AS (
+  SELECT reply_id, agent, list_sort(choices)[1].tool_calls AS calls FROM model_replies
+  WHERE call_no = 1 AND choices IS NOT NULL AND len(choices) > 0),
+calls AS (
+  SELECT reply_id, agent, unnest(generate_series(1, len(calls))) AS position, calls FROM first WHERE len(calls) > 0),
+c AS (
+  SELECT reply_id, agent, CAST(position AS INTEGER) AS position, calls[position].id AS call_id,
+         calls[position].name AS tool, calls[position].arguments AS arguments FROM calls),
+rules AS ({_tool_rules_sql()}),
+checked AS (
+  SELECT c.*, r.params, r.key_param, r.key_kind,
+         CASE WHEN json_valid(arguments) AND json_type(CASE WHEN json_valid(arguments) THEN arguments END) = 'OBJECT'
+              THEN arguments END AS args
+  FROM c LEFT JOIN rules r ON r.agent = c.agent AND r.tool = c.tool),
+st AS (
+  SELECT *, CASE WHEN params IS NULL THEN 'unknown_tool'
+                 WHEN args IS NOT NULL AND list_sort(json_keys(args)) = params
+                  AND list_bool_and(list_transform(params, lambda p: json_type(args, '$.' || p) = 'VARCHAR'))
+                 THEN 'ok' ELSE 'bad_arguments' END AS status
+  FROM checked),
+resolved AS (
+  SELECT reply_id, agent, position, call_id, tool, status,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN key_kind = 'email' THEN lower(trim(json_extract_string(args, '$.' || key_param)))
+              WHEN key_kind = 'host' THEN {_host_sql("json_extract_string(args, '$.' || key_param)")}
+              ELSE json_extract_string(args, '$.' || key_param) END AS lookup_key,
+         bool_or(status <> 'ok') OVER (PARTITION BY reply_id) AS row_failed
+  FROM st)"""
+
+RESOLVE_TOOL_CALLS_SQL = f"""WITH {TOOL_CALLS_CTE}
+SELECT reply_id, position, call_id, tool, status, lookup_key, row_failed FROM resolved"""
+
+TOOL_CALL_USAGE_SQL = f"""WITH {TOOL_CALLS_CTE}
+SELECT agent, tool, count(*) AS calls, count(DISTINCT reply_id) AS replies, count(*) FILTER (WHERE status <> 'ok') AS failed
+FROM resolved GROUP BY agent, tool"""
+
+BUILD_CONVERSATION_SQL = """
+WITH f AS (
+  SELECT reply_id, agent, coalesce(list_sort(choices)[1].tool_calls, []) AS calls FROM model_replies
+  WHERE call_no = 1 AND choices IS NOT NULL AND agent <> 'lead_scoring')
+SELECT reply_id, agent,
+       ['developer', 'user', 'assistant'] || list_transform(calls, lambda c: 'tool')
+         || CASE WHEN agent IN ('lead_research', 'active_outreach', 'nurture_campaign') THEN ['user'] ELSE [] END AS roles,
+       list_transform(calls, lambda c: c.id) AS tool_call_ids
+FROM f"""
