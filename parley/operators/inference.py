@@ -178,13 +178,17 @@ class ChatCompletionsBackend:
     """Live model over HTTP in the chat-completions format.
 
     The API key is read on the executors from the environment variable named
-    by ``api_key_env``; it never enters a plan, a column or a log.
+    by ``api_key_env``; it never enters a plan, a column or a log. Requests
+    are spread over ``partitions`` tasks (default: the cluster's parallelism)
+    by a hash of the record key, so the total load on the model is at most
+    ``partitions * max_in_flight`` calls at a time.
     """
 
     url: str
     api_key_env: str | None = None
     max_in_flight: int = 10
     timeout_s: float = 90.0
+    partitions: int | None = None
     transport: Callable[[str, bytes, dict, float], bytes] = field(default=urllib_transport)
     deterministic = False
 
@@ -195,26 +199,76 @@ class ChatCompletionsBackend:
         raw = self.transport(self.url, json.dumps(request_body(row)).encode(), headers, self.timeout_s)
         return parse_choices(json.loads(raw))
 
+    def post(self, body: str) -> str:
+        """Send one request body (JSON text) and return the response body."""
+        headers = {"Content-Type": "application/json"}
+        if self.api_key_env:
+            headers["Authorization"] = f"Bearer {os.environ[self.api_key_env]}"
+        return self.transport(self.url, body.encode(), headers, self.timeout_s).decode()
+
     def complete(self, requests: DataFrame, call_no: int) -> DataFrame:
-        cols = ["record_key", "agent", "model", "max_tokens", "messages", "tools"]
+        """Requests are written as JSON and responses parsed in the JVM; Python only moves text."""
+        send = self.post
 
         def timed(row: dict):
             t0 = time.monotonic()
-            choices = self._call(row)
-            return {"choices": choices, "latency_ms": int((time.monotonic() - t0) * 1000)}
+            text = send(row["_body"])
+            return {"text": text, "latency_ms": int((time.monotonic() - t0) * 1000)}
 
+        n = self.partitions or requests.sparkSession.sparkContext.defaultParallelism
+        req = requests.repartition(n, "record_key").withColumn("_body", request_json())
         out = enrich_async(
-            requests, timed, f"struct<choices:{CHOICES_TYPE},latency_ms:int>", input_cols=cols,
+            req, timed, "struct<text:string,latency_ms:int>", input_cols=["_body"],
             max_in_flight=self.max_in_flight, timeout_s=self.timeout_s,
         )
         return out.select(
             *requests.columns,
-            F.col("result.choices").alias("choices"),
+            response_choices(F.col("result.text")).alias("choices"),
             F.col("call_error"),
             F.col("result.latency_ms").alias("latency_ms"),
         )
 
 
+def request_json() -> Column:
+    """The chat-completions request of a request row, as JSON text built in the JVM."""
+    def tool_call(c):
+        return F.struct(c.getField("id").alias("id"), F.lit("function").alias("type"),
+                        F.struct(c.getField("name").alias("name"), c.getField("arguments").alias("arguments"))
+                        .alias("function"))
+
+    msgs = F.transform("messages", lambda m: F.struct(
+        m.getField("role").alias("role"), m.getField("content").alias("content"),
+        m.getField("tool_call_id").alias("tool_call_id"),
+        F.when(F.size(m.getField("tool_calls")) > 0, F.transform(m.getField("tool_calls"), tool_call)).alias("tool_calls"),
+    ))
+    return F.to_json(F.struct(F.col("model"), msgs.alias("messages"), F.col("max_tokens"),
+                              F.try_parse_json("tools").alias("tools")))
+
+
+RESPONSE_TYPE = (
+    "struct<choices:array<struct<index:int,message:struct<content:string,"
+    "tool_calls:array<struct<id:string,function:struct<name:string,arguments:string>>>>>>>"
+)
+
+
+def response_choices(text: Column) -> Column:
+    """Choices of a chat-completions response text, in the replies' shape; null when unreadable."""
+    resp = F.from_json(text, RESPONSE_TYPE)
+    def field(c: Column, *names: str) -> Column:
+        for n in names:
+            c = c.getField(n)
+        return c
+
+    return F.transform(resp.getField("choices"), lambda c, i: F.struct(
+        F.coalesce(field(c, "index"), i).alias("idx"),
+        field(c, "message", "content").alias("content"),
+        F.transform(field(c, "message", "tool_calls"), lambda t: F.struct(
+            field(t, "id").alias("id"), field(t, "function", "name").alias("name"),
+            field(t, "function", "arguments").alias("arguments"),
+        )).alias("tool_calls"),
+    )).cast(CHOICES_TYPE)
+
+
 @dataclass
 class RecordedReplies:
     """Replays recorded model calls: ``replies`` has agent, call_no, ``key`` and choices.

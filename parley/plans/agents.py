@@ -34,6 +34,18 @@ NO_REVIEWS = "No reviews found for this hotel."
 
 
 def lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) -> DataFrame:
+    """Answers of the four lead tools, one JSON text per (tool, key), written once per tables folder."""
+    return stages.stage_table(spark, tables_dir, f"lead_tools_k{k_posts}",
+                              lambda: build_lead_tool_results(spark, tables_dir, k_posts), ["tool"])
+
+
+def hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: int = 5) -> DataFrame:
+    """Answers of the two hotel tools, one text per (tool, hotel id), written once per tables folder."""
+    return stages.stage_table(spark, tables_dir, f"hotel_tools_k{k_reviews}",
+                              lambda: build_hotel_tool_results(spark, tables_dir, k_reviews), ["tool"])
+
+
+def build_lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) -> DataFrame:
     """Answers of the four lead tools, one JSON text per (tool, key)."""
     crm = L.crm_history_by_email(L.crm_current(read_table(spark, tables_dir, "crm_interactions")))
     crm = crm.select(
@@ -67,7 +79,7 @@ def lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) ->
     return crm.unionByName(profile).unionByName(site).unionByName(posts)
 
 
-def hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: int = 5) -> DataFrame:
+def build_hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: int = 5) -> DataFrame:
     """Answers of the two hotel tools, one text per (tool, hotel id)."""
     reviews = L.reviews_by_hotel(read_table(spark, tables_dir, "hotel_reviews"), k_reviews).select(
         F.lit("getHotelReviews").alias("tool"),
