@@ -345,7 +345,27 @@ def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> Data
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+def tool_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent and tool: accepted calls of recorded first replies and the share whose key finds a row.
+
+    A low rate means the model asks for keys the lookup tables do not hold, so
+    prompts receive empty tool answers; it shows which tables lack coverage.
+    """
+    from parley.operators.tools import resolve_tool_calls
+
+    calls = resolve_tool_calls(read_table(spark, tables_dir, "model_replies").where(F.col("call_no") == 1))
+    ok = calls.where(F.col("status") == "ok").select("agent", "tool", F.col("lookup_key").alias("key"))
+    keys = lead_tool_results(spark, tables_dir).unionByName(hotel_tool_results(spark, tables_dir)).select(
+        "tool", "key", F.lit(True).alias("hit"))
+    j = ok.join(keys, ["tool", "key"], "left")
+    return j.groupBy("agent", "tool").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.col("hit")).alias("hits"),
+        (F.count(F.col("hit")) / F.count(F.lit(1))).alias("hit_rate"),
+    )
+
+
+# ----------------------------------------------------------------------------- result statements (DuckDB SQL)
 
 
 def _attach_context_sql() -> str:

@@ -190,7 +190,7 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     ).select("email_norm", "_c.message_id", "_c.score_value", "_c.next_step", "updates")
 
 
-# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------------------- result statements (DuckDB SQL)
 # Independent statements of what the intake queries return, over views named
 # like the tables. Tests run them with DuckDB and compare.
 

@@ -249,7 +249,7 @@ def fan_out_handoffs(spark: SparkSession, tables_dir: str, handoffs: dict[str, l
     return spark.read.parquet(path).select("reply_id", "topic", "value")
 
 
-# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------------------- result statements (DuckDB SQL)
 # Independent statements of what the reply queries return, over a view named
 # model_replies. Tests run them with DuckDB and compare.
 
