@@ -1,4 +1,4 @@
-"""Queries without an exact reference statement, checked against brute force in plain Python."""
+"""Queries without an exact SQL statement of their result, checked against brute force in plain Python."""
 
 from __future__ import annotations
 
@@ -139,3 +139,18 @@ def test_stratified_sample_sizes_and_repeatability(spark, odd):
     assert len({r.message_id for r in a}) == len(a)
     for src, n in pop.items():
         assert abs(got[src] - 0.1 * n) <= 3 * math.sqrt(n * 0.09) + 1
+
+
+def test_tool_lookup_hit_rate_counts_hits(spark, odd):
+    from parley.plans import agents, replies
+
+    keys = {(r.tool, r.key) for r in agents.lead_tool_results(spark, odd).unionByName(
+        agents.hotel_tool_results(spark, odd)).select("tool", "key").collect()}
+    want = defaultdict(lambda: [0, 0])
+    agent_of = {r.reply_id: r.agent for r in spark.read.parquet(f"{odd}/model_replies.parquet").collect()}
+    for r in replies.resolve_tool_calls(spark, odd).where("status = 'ok'").collect():
+        counts = want[(agent_of[r.reply_id], r.tool)]
+        counts[0] += 1
+        counts[1] += (r.tool, r.lookup_key) in keys
+    got = {(r.agent, r.tool): [r.calls, r.hits] for r in agents.tool_lookup_hit_rate(spark, odd).collect()}
+    assert got == dict(want)
