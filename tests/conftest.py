@@ -14,10 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["lead_inbox", "lead_scores", "hotel_requests", "model_replies", "companies", "contacts",
-          "crm_interactions", "crawled_pages", "social_posts", "hotels", "hotel_reviews", "hotel_activity"]
-
-
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -48,13 +44,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""DuckDB views over the test tables, and order-insensitive comparison of Spark and DuckDB results."""
 
 from __future__ import annotations
 
@@ -50,3 +50,17 @@ def assert_same(got, want, label=""):
     only_g = [x for x in g if repr(x) not in ws][:5]
     only_w = [x for x in w if repr(x) not in gs][:5]
     raise AssertionError(f"{label}: {len(g)} rows vs {len(w)} expected\nonly spark: {only_g}\nonly duckdb: {only_w}")
+
+
+TABLES = ["lead_inbox", "lead_scores", "hotel_requests", "model_replies", "companies", "contacts",
+          "crm_interactions", "crawled_pages", "social_posts", "hotels", "hotel_reviews", "hotel_activity"]
+
+
+def duck(tables_dir: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con

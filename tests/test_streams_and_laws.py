@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from compare import assert_same, spark_rows
+from sqlcheck import assert_same, spark_rows
 from parley.operators import intake as I
 from parley.plans import agents, hotel, intake, lookups, streams
 from parley.sources import stage
