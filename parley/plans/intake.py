@@ -166,10 +166,10 @@ def tap_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge scored messages into a lead status table keyed by normalised email.
 
-    The table keeps every applied ok message once (by message id); the
-    current row of an email is its greatest message id and ``updates``
-    counts its distinct messages. Merging the same messages twice changes
-    nothing.
+    An applied-messages table keeps every applied ok message once (by
+    message id); the status table written next to it holds one row per email:
+    its greatest message id and ``updates``, the number of its distinct
+    messages. Merging the same messages twice changes nothing.
     """
     s = scored(spark, tables_dir).where((F.col("status") == OK) & F.col("email").isNotNull())
     updates = s.select(norm_email("email").alias("email_norm"), "message_id", "score_value", "next_step")
@@ -178,16 +178,14 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         fresh = new if state is None else new.join(state.select("message_id"), "message_id", "left_anti")
         return fresh if state is None else state.unionByName(fresh)
 
-    log = stage.merge_into(
-        f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{stage.run_key('target', tables_dir)}/applied",
-        updates.dropDuplicates(["message_id"]),
-        stage.run_key("scored_lead_status", tables_dir),
-        merge,
-    )
-    return log.groupBy("email_norm").agg(
+    table = f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{stage.run_key('target', tables_dir)}"
+    key = stage.run_key("scored_lead_status", tables_dir)
+    log = stage.merge_into(f"{table}/applied", updates.dropDuplicates(["message_id"]), key, merge)
+    current = log.groupBy("email_norm").agg(
         F.max_by(F.struct("message_id", "score_value", "next_step"), "message_id").alias("_c"),
         F.count_distinct("message_id").alias("updates"),
     ).select("email_norm", "_c.message_id", "_c.score_value", "_c.next_step", "updates")
+    return stage.read_written(current, stage.write_once(current, f"{table}/status/run={key}"))
 
 
 # ----------------------------------------------------------------------------- result statements (DuckDB SQL)
