@@ -154,3 +154,19 @@ def test_tool_lookup_hit_rate_counts_hits(spark, odd):
         counts[1] += (r.tool, r.lookup_key) in keys
     got = {(r.agent, r.tool): [r.calls, r.hits] for r in agents.tool_lookup_hit_rate(spark, odd).collect()}
     assert got == dict(want)
+
+
+def test_latency_percentiles_rank_bounds(spark, odd):
+    from parley.plans import replies
+
+    lat = defaultdict(list)
+    for r in spark.read.parquet(f"{odd}/model_replies.parquet").where("latency_ms IS NOT NULL").collect():
+        lat[(r.agent, r.call_no)].append(r.latency_ms)
+    for r in replies.reply_latency_quantiles(spark, odd).collect():
+        vals = sorted(lat[(r.agent, r.call_no)])
+        n = len(vals)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert v in vals
+            lo, hi = vals.index(v), n - 1 - vals[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
