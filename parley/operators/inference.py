@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parley.functions.chat import answer_text
-from parley.operators.tools import MESSAGE_STRUCT, ToolSpec, build_conversation, message, resolve_tool_calls
+from parley.operators.tools import ToolSpec, build_conversation, message, resolve_tool_calls
 
 CHOICES_TYPE = "array<struct<idx:int,content:string,tool_calls:array<struct<id:string,name:string,arguments:string>>>>"
 MAX_COMPLETION_TOKENS = 2048

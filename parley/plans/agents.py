@@ -21,7 +21,7 @@ from parley.functions.text import norm_email, sanitize
 from parley.operators import inference as M
 from parley.operators import lookups as L
 from parley.operators import prompts as P
-from parley.operators.intake import ERROR, OK, SKIPPED, add_evaluation
+from parley.operators.intake import ERROR, OK, add_evaluation
 from parley.operators.replies import EMAIL_STRUCT, elem_string
 from parley.plans import catalog, stages
 from parley.sources import stage

@@ -9,7 +9,6 @@ from parley.functions.text import norm_email, strip_ws
 from parley.operators import contracts, replies as R, tools as T
 from parley.operators.intake import OK
 from parley.sources import stage
-from parley.sources.tables import read_table
 
 
 def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
