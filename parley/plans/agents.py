@@ -365,6 +365,34 @@ def tool_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recorded_chain_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable lead: which stages have a recorded final model answer, and whether all of them do.
+
+    Research and campaigns count their final call (2), scoring its only call;
+    timed-out calls do not count. ``complete`` leads can be replayed from
+    intake to campaign without a live model.
+    """
+    replies = read_table(spark, tables_dir, "model_replies").where(F.col("choices").isNotNull())
+    final = (
+        ((F.col("agent") == "lead_research") & (F.col("call_no") == 2))
+        | ((F.col("agent") == "lead_scoring") & (F.col("call_no") == 1))
+        | (F.col("agent").isin("active_outreach", "nurture_campaign") & (F.col("call_no") == 2))
+    )
+    per_lead = replies.where(final & F.col("lead_message_id").isNotNull()).groupBy(
+        F.col("lead_message_id").alias("message_id")
+    ).agg(
+        F.max((F.col("agent") == "lead_research").cast("int")).alias("_r"),
+        F.max((F.col("agent") == "lead_scoring").cast("int")).alias("_s"),
+        F.max(F.col("agent").isin("active_outreach", "nurture_campaign").cast("int")).alias("_c"),
+    )
+    leads = stages.leads(spark, tables_dir).where(F.col("status") == OK).select("message_id")
+    j = leads.join(per_lead, "message_id", "left")
+    has = {n: F.coalesce(F.col(c) == 1, F.lit(False)) for n, c in
+           (("has_research", "_r"), ("has_scoring", "_s"), ("has_campaign", "_c"))}
+    return j.select("message_id", *[c.alias(n) for n, c in has.items()],
+                    (has["has_research"] & has["has_scoring"] & has["has_campaign"]).alias("complete"))
+
+
 # ----------------------------------------------------------------------------- result statements (DuckDB SQL)
 
 

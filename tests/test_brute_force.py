@@ -170,3 +170,23 @@ def test_latency_percentiles_rank_bounds(spark, odd):
             assert v in vals
             lo, hi = vals.index(v), n - 1 - vals[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_recorded_chain_coverage(spark, odd):
+    from parley.plans import agents
+
+    replies = [r for r in spark.read.parquet(f"{odd}/model_replies.parquet").collect() if r.choices is not None]
+    stages_of = defaultdict(set)
+    for r in replies:
+        if (r.agent, r.call_no) in {("lead_research", 2), ("lead_scoring", 1), ("active_outreach", 2),
+                                    ("nurture_campaign", 2)} and r.lead_message_id is not None:
+            stages_of[r.lead_message_id].add("campaign" if r.agent in ("active_outreach", "nurture_campaign")
+                                             else r.agent)
+    got = {r.message_id: (r.has_research, r.has_scoring, r.has_campaign, r.complete)
+           for r in agents.recorded_chain_coverage(spark, odd).collect()}
+    ok = {r.message_id for r in intake.ok_leads(spark, odd).collect()}
+    assert set(got) == ok
+    for m, (r_, s_, c_, all_) in got.items():
+        have = stages_of.get(m, set())
+        assert (r_, s_, c_) == ("lead_research" in have, "lead_scoring" in have, "campaign" in have)
+        assert all_ == (r_ and s_ and c_)
