@@ -167,16 +167,17 @@ def research(leads: DataFrame, backend, tool_results: DataFrame, key: str = "mes
     return out.unionByName(rest, allowMissingColumns=True)
 
 
-def lead_research_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lead_research_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole research stage over the lead topic; writes the researched-lead topic.
 
     Skipped messages continue unchanged; failed ones keep their text and
-    their error and land in the ``status=error`` partition.
+    their error and land in the ``status=error`` partition. Without a
+    ``backend`` the recorded calls are replayed.
     """
-    leads = stages.leads(spark, tables_dir)
-    out = research(leads, recorded(spark, tables_dir), lead_tool_results(spark, tables_dir))
-    cols = ["message_id", "value", "call_error", "first_reply_id", "reply_id", "status"]
-    return _publish_topic(out.select(*cols), "lead_research_job", tables_dir).select(*cols)
+    backend = backend or recorded(spark, tables_dir)
+    out = research(stages.leads(spark, tables_dir), backend, lead_tool_results(spark, tables_dir))
+    cols = ["message_id", "value", "call_error", "status"]
+    return _publish_topic(out.select(*cols), "lead_research_job", tables_dir, type(backend).__name__).select(*cols)
 
 
 def _evaluation_json() -> Column:
@@ -217,11 +218,13 @@ def researched_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCORED_OUT = ["message_id", "score", "score_value", "next_step", "talking_points", "value", "call_error", "status"]
 
 
-def lead_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole scoring stage over researched leads; writes the scored-lead topic."""
-    out = score(researched_leads(spark, tables_dir), M.RecordedReplies(read_table(spark, tables_dir, "model_replies")))
+def lead_scoring_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
+    """Whole scoring stage over researched leads (recorded research reports); writes the scored-lead topic."""
+    backend = backend or recorded(spark, tables_dir)
+    out = score(researched_leads(spark, tables_dir), backend)
     out = out.withColumn("score_value", J.integer_text(F.col("score")))
-    return _publish_topic(out.select(*SCORED_OUT), "lead_scoring_job", tables_dir).select(*SCORED_OUT)
+    return _publish_topic(out.select(*SCORED_OUT), "lead_scoring_job", tables_dir,
+                          type(backend).__name__).select(*SCORED_OUT)
 
 
 CAMPAIGN_OUT = ["message_id", "campaign_type", "emails", "value", "call_error", "status"]
@@ -269,21 +272,22 @@ def recorded_by_email(spark: SparkSession, tables_dir: str) -> M.RecordedReplies
     return M.RecordedReplies(replies.join(emails, "lead_message_id"), "email_key")
 
 
-def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job: str) -> DataFrame:
+def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job: str, backend=None) -> DataFrame:
+    backend = backend or recorded_by_email(spark, tables_dir)
     scored = stages.scored(spark, tables_dir)
     routed = _campaign_inputs(scored, label).withColumn("email_key", norm_email("email"))
-    out = campaign(routed, agent, recorded_by_email(spark, tables_dir), lead_tool_results(spark, tables_dir), "email_key")
-    return _publish_topic(out.select(*CAMPAIGN_OUT), job, tables_dir).select(*CAMPAIGN_OUT)
+    out = campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "email_key")
+    return _publish_topic(out.select(*CAMPAIGN_OUT), job, tables_dir, type(backend).__name__).select(*CAMPAIGN_OUT)
 
 
-def active_outreach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_outreach_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole outreach stage: 'Actively Engage' leads get one email, written to the campaign topic."""
-    return _campaign_job(spark, tables_dir, catalog.OUTREACH, "Actively Engage", "active_outreach_job")
+    return _campaign_job(spark, tables_dir, catalog.OUTREACH, "Actively Engage", "active_outreach_job", backend)
 
 
-def nurture_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nurture_campaign_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole nurture stage: 'Nurture' leads get an ordered email sequence, written to the campaign topic."""
-    return _campaign_job(spark, tables_dir, catalog.NURTURE, "Nurture", "nurture_campaign_job")
+    return _campaign_job(spark, tables_dir, catalog.NURTURE, "Nurture", "nurture_campaign_job", backend)
 
 
 def hotel_insights(requests: DataFrame, backend, tool_results: DataFrame, key: str = "message_id") -> DataFrame:
@@ -298,14 +302,12 @@ def hotel_insights(requests: DataFrame, backend, tool_results: DataFrame, key: s
 HOTEL_OUT = ["message_id", "hotel_id", "value", "call_error", "status"]
 
 
-def hotel_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotel_insights_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole hotel stage over the request topic; writes the report topic."""
-    out = hotel_insights(
-        stages.hotel_requests(spark, tables_dir),
-        recorded(spark, tables_dir, "request_message_id"),
-        hotel_tool_results(spark, tables_dir),
-    )
-    return _publish_topic(out.select(*HOTEL_OUT), "hotel_insights_job", tables_dir).select(*HOTEL_OUT)
+    backend = backend or recorded(spark, tables_dir, "request_message_id")
+    out = hotel_insights(stages.hotel_requests(spark, tables_dir), backend, hotel_tool_results(spark, tables_dir))
+    return _publish_topic(out.select(*HOTEL_OUT), "hotel_insights_job", tables_dir,
+                          type(backend).__name__).select(*HOTEL_OUT)
 
 
 def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
