@@ -141,3 +141,34 @@ def test_failure_policies(spark, policy, sink, value):
     assert (out[1].sink, out[1].value) == (sink, value)
     assert (out[2].sink, out[2].value) == ("main", "answer")
     assert (out[3].sink, out[3].value) == ("main", "raw3")
+
+
+def test_run_agents_calls_once_per_record_and_fans_out(spark):
+    from parley.operators.runner import run_agents
+
+    counter = spark.sparkContext.accumulator(0)
+    backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
+    first = M.Agent(name="a", system_message="A.", model=M.ModelSpec("fake"), prompt=lambda: F.col("input_text"),
+                    input_topic="in_a", handoff_topics=("out_1", "out_2", "out_1"))
+    second = M.Agent(name="b", system_message="B.", model=M.ModelSpec("fake"), prompt=lambda: F.col("input_text"),
+                     input_topic="in_b", handoff_topics=("out_3",))
+    a = spark.createDataFrame([(1, "ok", "x"), (2, "ok", "y"), (3, "error", "z")],
+                              "message_id bigint, status string, raw_data string")
+    b = spark.createDataFrame([(9, "ok", "w")], "message_id bigint, status string, raw_data string")
+    out = run_agents([first, second], {"in_a": a, "in_b": b}, backend).collect()
+    assert counter.value == 3
+    got = sorted((r.agent, r.topic, r.message_id) for r in out)
+    assert got == [("a", "out_1", 1), ("a", "out_1", 2), ("a", "out_2", 1), ("a", "out_2", 2), ("b", "out_3", 9)]
+
+
+def test_agent_as_sql_function(spark):
+    from parley.operators.runner import register_agent_function
+
+    counter = spark.sparkContext.accumulator(0)
+    backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
+    register_agent_function(spark, "echo_agent", PLAIN, backend, render=lambda text: "Q: " + text)
+    spark.createDataFrame([("héllo",), ("two",)], "raw_data string").createOrReplaceTempView("echo_input")
+    rows = spark.sql("SELECT raw_data, echo_agent(raw_data) AS answer FROM echo_input").collect()
+    answers = {r.raw_data: json.loads(r.answer)["prompt"] for r in rows}
+    assert answers == {"héllo": "Q: hllo", "two": "Q: two"}
+    assert counter.value == 2
