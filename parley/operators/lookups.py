@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.text import html_to_text, norm_email, norm_email_strict, strip_ws, url_host
+from parley.functions.text import domain_key, html_to_text, norm_email, norm_email_strict, strip_ws, url_host
 
 # Sub-groups a key is split into before the final top-k ranking.
 TOP_K_SALT = 32
@@ -121,8 +121,6 @@ def contact_latest(contacts: DataFrame) -> DataFrame:
 
 def lookup_company_profile(leads: DataFrame, contacts: DataFrame, companies: DataFrame) -> DataFrame:
     """Each lead with its person profile (by email) and company profile (by domain key)."""
-    from parley.functions.text import domain_key
-
     person = contact_latest(contacts).select(
         F.col("email_norm").alias("_email"), "contact_id", "full_name", F.col("job_title").alias("person_title")
     )
