@@ -50,8 +50,12 @@ def run_batch(batch: DataFrame, batch_id: int, out_dir: str, backend, tools: Dat
 
 def start_lead_chain(spark: SparkSession, source: DataFrame, out_dir: str, backend, tools: DataFrame,
                      available_now: bool = True):
-    """Start the chained lead stream over a streaming topic DataFrame; returns the query."""
-    w = source.writeStream.foreachBatch(lambda df, bid: run_batch(df, bid, out_dir, backend, tools)).option(
+    """Start the chained lead stream over a streaming topic DataFrame; returns the query.
+
+    Redelivered copies are dropped across batches by the stream's own state,
+    so a lead reaches the model once however often it arrives.
+    """
+    w = source.dropDuplicates(["message_id"]).writeStream.foreachBatch(lambda df, bid: run_batch(df, bid, out_dir, backend, tools)).option(
         "checkpointLocation", f"{out_dir}/_checkpoint"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
