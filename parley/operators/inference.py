@@ -312,6 +312,30 @@ def _requests(df: DataFrame, agent: Agent, messages: Column, tools: str | None)
     ).withColumn("messages", messages).withColumn("tools", F.lit(tools).cast("string"))
 
 
+def _per_agent(agents: dict[str, Agent], agent_col: str, attr) -> Column:
+    """One attribute of the row's agent: a literal for one agent, a CASE over the agent column for several."""
+    if len(agents) == 1:
+        return F.lit(attr(next(iter(agents.values()))))
+    expr = None
+    for name, a in agents.items():
+        cond, value = F.col(agent_col) == name, F.lit(attr(a))
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
+def _agent_requests(df: DataFrame, agents: dict[str, Agent], agent_col: str, messages: Column,
+                    with_tools: bool) -> DataFrame:
+    name = F.lit(next(iter(agents))) if len(agents) == 1 else F.col(agent_col)
+    tools = _per_agent(agents, agent_col, lambda a: a.tool_declarations()) if with_tools else F.lit(None)
+    return (
+        df.withColumn("agent", name)
+        .withColumn("model", _per_agent(agents, agent_col, lambda a: a.model.model))
+        .withColumn("max_tokens", _per_agent(agents, agent_col, lambda a: a.model.max_tokens))
+        .withColumn("messages", messages)
+        .withColumn("tools", tools.cast("string"))
+    )
+
+
 def predict(df: DataFrame, agent: Agent, backend, *, key: str = "message_id", prompt: str = "prompt") -> DataFrame:
     """One completion per ok row from the agent's system message and the row's ``prompt``.
 
@@ -330,15 +354,16 @@ def predict(df: DataFrame, agent: Agent, backend, *, key: str = "message_id", pr
     return done.unionByName(rest, allowMissingColumns=True)
 
 
-def tool_round(first: DataFrame, agent: Agent, tool_results: DataFrame) -> DataFrame:
+def tool_round(first: DataFrame, agent: Agent | dict[str, Agent], tool_results: DataFrame) -> DataFrame:
     """Answer the tool calls of each first reply by joining ``(tool, lookup_key, result)``.
 
     Returns one row per record (``record_key``) with ``results`` (call id and
     content, in call order) and ``row_failed``. A lookup miss answers with an
     empty JSON object; a bad call fails the record.
     """
+    agents = agent if isinstance(agent, dict) else {agent.name: agent}
     calls = resolve_tool_calls(
-        first.withColumn("reply_id", F.col("record_key")), {agent.name: agent.tools}
+        first.withColumn("reply_id", F.col("record_key")), {n: a.tools for n, a in agents.items()}
     )
     answered = calls.join(
         tool_results.withColumnRenamed("key", "lookup_key"), ["tool", "lookup_key"], "left"
@@ -353,8 +378,8 @@ def tool_round(first: DataFrame, agent: Agent, tool_results: DataFrame) -> DataF
     )
 
 
-def predict_with_tools(df: DataFrame, agent: Agent, backend, tool_results: DataFrame, *,
-                       key: str = "message_id", prompt: str = "prompt") -> DataFrame:
+def predict_with_tools(df: DataFrame, agent: Agent | list[Agent], backend, tool_results: DataFrame, *,
+                       key: str = "message_id", prompt: str = "prompt", agent_col: str = "agent_name") -> DataFrame:
     """Offer the agent's tools, answer the requested calls by lookups, ask again.
 
     Always two model calls per ok record, even when no tool was requested;
@@ -362,17 +387,20 @@ def predict_with_tools(df: DataFrame, agent: Agent, backend, tool_results: DataF
     failed, or that requested a bad tool call (undeclared tool, wrong
     arguments), becomes an error and gets no second call. Adds ``answer``,
     ``call_error`` and, when the backend reports them, ``first_reply_id`` and
-    ``reply_id``.
+    ``reply_id``. With a list of agents, ``agent_col`` names each row's agent,
+    so several agents share one pass, one tool join and one second pass.
     """
+    agents = {a.name: a for a in (agent if isinstance(agent, (list, tuple)) else [agent])}
     ok = df.where(F.col("status") == "ok").withColumn("record_key", F.col(key))
-    system, user = F.lit(agent.system_message), F.col(prompt)
+    system, user = _per_agent(agents, agent_col, lambda a: a.system_message), F.col(prompt)
     first_msgs = F.array(message("developer", system), message("user", user))
-    first = _settle(backend.complete(_requests(ok, agent, first_msgs, agent.tool_declarations()), 1), backend)
-    rounds = tool_round(first.where(F.col("choices").isNotNull()), agent, tool_results)
+    first = _settle(backend.complete(_agent_requests(ok, agents, agent_col, first_msgs, True), 1), backend)
+    rounds = tool_round(first.where(F.col("choices").isNotNull()), agents, tool_results)
     r = first.join(rounds, "record_key", "left")
     calls = F.coalesce(first_tool_calls("choices"),
                        F.array().cast("array<struct<id:string,name:string,arguments:string>>"))
-    r = r.withColumn("conversation", build_conversation(system, user, calls, F.col("results"), F.lit(agent.repeat_prompt)))
+    repeat = _per_agent(agents, agent_col, lambda a: a.repeat_prompt)
+    r = r.withColumn("conversation", build_conversation(system, user, calls, F.col("results"), repeat))
     r = r.withColumn(
         "first_error",
         F.when(F.col("choices").isNull(), F.coalesce(F.col("call_error"), F.lit("no answer"))).when(
@@ -384,7 +412,7 @@ def predict_with_tools(df: DataFrame, agent: Agent, backend, tool_results: DataF
     r = r.drop("choices", "call_error", "latency_ms", "results", "row_failed", "agent", "model", "max_tokens",
                "messages", "tools")
     go = r.where(F.col("first_error").isNull())
-    second = backend.complete(_requests(go, agent, F.col("conversation"), None), 2)
+    second = backend.complete(_agent_requests(go, agents, agent_col, F.col("conversation"), False), 2)
     second = _settle(second, backend)
     second = second.withColumn("answer", answer_text("choices")).withColumn(
         "status", F.when(F.col("choices").isNull(), F.lit("error")).otherwise(F.col("status"))

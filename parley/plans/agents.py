@@ -144,11 +144,15 @@ def attach_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("message_id", "reply_id", "context", keys.alias("top_keys"))
 
 
-def _publish_topic(df: DataFrame, job: str, tables_dir: str, params: str = "") -> DataFrame:
-    """Write a stage's output once, partitioned by status (ok, skipped, error)."""
-    spark = df.sparkSession
+def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, params: str = "") -> DataFrame:
+    """A stage's output, written once and partitioned by status (ok, skipped, error).
+
+    The target is checked *before* ``build()`` runs: building a stage runs
+    its model passes (their results are checkpointed eagerly), so a re-run
+    whose output is committed must not build at all.
+    """
     target = f"{stage.job_dir(spark, job)}/output/run={stage.run_key(job, tables_dir, params)}"
-    return stage.read_written(df, stage.write_once(df, target, partition_by=["status"]))
+    return stage.once(spark, target, build, partition_by=["status"])
 
 
 def _finish(df: DataFrame, value_ok: Column) -> DataFrame:
@@ -176,9 +180,9 @@ def lead_research_job(spark: SparkSession, tables_dir: str, backend=None) -> Dat
     ``backend`` the recorded calls are replayed.
     """
     backend = backend or recorded(spark, tables_dir)
-    out = research(stages.leads(spark, tables_dir), backend, lead_tool_results(spark, tables_dir))
     cols = ["message_id", "value", "call_error", "status"]
-    return _publish_topic(out.select(*cols), "lead_research_job", tables_dir, type(backend).__name__).select(*cols)
+    build = lambda: research(stages.leads(spark, tables_dir), backend, lead_tool_results(spark, tables_dir)).select(*cols)
+    return _publish_topic(spark, build, "lead_research_job", tables_dir, type(backend).__name__).select(*cols)
 
 
 def _evaluation_json() -> Column:
@@ -222,43 +226,64 @@ SCORED_OUT = ["message_id", "score", "score_value", "next_step", "talking_points
 def lead_scoring_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole scoring stage over researched leads (recorded research reports); writes the scored-lead topic."""
     backend = backend or recorded(spark, tables_dir)
-    out = score(researched_leads(spark, tables_dir), backend)
-    out = out.withColumn("score_value", J.integer_text(F.col("score")))
-    return _publish_topic(out.select(*SCORED_OUT), "lead_scoring_job", tables_dir,
-                          type(backend).__name__).select(*SCORED_OUT)
+
+    def build() -> DataFrame:
+        out = score(researched_leads(spark, tables_dir), backend)
+        return out.withColumn("score_value", J.integer_text(F.col("score"))).select(*SCORED_OUT)
+
+    return _publish_topic(spark, build, "lead_scoring_job", tables_dir, type(backend).__name__).select(*SCORED_OUT)
 
 
 CAMPAIGN_OUT = ["message_id", "campaign_type", "emails", "value", "call_error", "status"]
 
 
-def _campaign_inputs(scored: DataFrame, label: str) -> DataFrame:
-    """Scored leads routed to ``label``, with lead and evaluation JSON for the prompt."""
-    routed = scored.where((F.col("status") == OK) & (F.col("next_step") == F.lit(label)))
+# Next step that routes a scored lead to each campaign agent.
+CAMPAIGN_LABELS = {catalog.OUTREACH.name: "Actively Engage", catalog.NURTURE.name: "Nurture"}
+
+
+def _campaign_inputs(scored: DataFrame, labels: str | tuple[str, ...]) -> DataFrame:
+    """Scored leads routed to ``labels``, with lead and evaluation JSON for the prompt."""
+    labels = (labels,) if isinstance(labels, str) else labels
+    routed = scored.where((F.col("status") == OK) & F.col("next_step").isin(*labels))
     routed = J.extract(routed, "doc", [("_lead", "$.lead_data", "variant"), ("_ev", "$.lead_evaluation", "variant")])
     return routed.withColumn("lead_json", P.lead_json(F.col("_lead"))).withColumn(
         "evaluation_json", sanitize(F.to_json(F.col("_ev")))
     )
 
 
-def campaign(routed: DataFrame, agent, backend, tool_results: DataFrame, key: str) -> DataFrame:
-    """Outreach or nurture stage over routed leads: tool round, then the campaign record."""
-    r = routed.withColumn("prompt", agent.prompt())
-    out = M.predict_with_tools(r, agent, backend, tool_results, key=key)
+def _email(v: Column) -> Column:
+    return F.struct(elem_string(v, "to").alias("to"), elem_string(v, "subject").alias("subject"),
+                    elem_string(v, "body").alias("body"))
+
+
+def campaign(routed: DataFrame, agents, backend, tool_results: DataFrame, key: str) -> DataFrame:
+    """Outreach and/or nurture stage over routed leads: one tool round, then campaign records.
+
+    Each lead goes to the agent of its next step; with both agents, one first
+    call, one tool join and one second call serve all leads. Outreach answers
+    become one email, nurture answers keep their ordered list.
+    """
+    agents = list(agents) if isinstance(agents, (list, tuple)) else [agents]
+    agent_of = None
+    prompt = None
+    for a in agents:
+        is_a = F.col("next_step") == F.lit(CAMPAIGN_LABELS[a.name])
+        agent_of = F.when(is_a, F.lit(a.name)) if agent_of is None else agent_of.when(is_a, F.lit(a.name))
+    r = routed.withColumn("agent_name", agent_of)
+    for a in agents:
+        is_a = F.col("agent_name") == a.name
+        prompt = F.when(is_a, a.prompt()) if prompt is None else prompt.when(is_a, a.prompt())
+    r = r.withColumn("prompt", prompt)
+    out = M.predict_with_tools(r, agents, backend, tool_results, key=key, agent_col="agent_name")
     out = J.parse_strict(out, "answer", "_obj", objects_only=True)
     out = J.extract(out, "_obj", [("_items", "$.emails", "variant_array")])
-    email = F.struct(elem_string(F.col("_obj"), "to").alias("to"), elem_string(F.col("_obj"), "subject").alias("subject"),
-                     elem_string(F.col("_obj"), "body").alias("body"))
-    if agent.name == catalog.OUTREACH.name:
-        ctype, emails = "Actively Engage", F.array(email)
-    else:
-        ctype = "Nurture"
-        emails = F.transform("_items", lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(
-            elem_string(e, "to").alias("to"), elem_string(e, "subject").alias("subject"),
-            elem_string(e, "body").alias("body"))))
+    outreach = F.col("agent_name") == catalog.OUTREACH.name
+    listed = F.transform("_items", lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), _email(e)))
+    emails = F.when(outreach, F.array(_email(F.col("_obj")))).otherwise(listed)
     out = out.withColumn("status", F.when((F.col("status") == OK) & F.col("_obj").isNull(), F.lit(ERROR)).otherwise(
         F.col("status")))
     ok = F.col("status") == OK
-    out = out.withColumn("campaign_type", F.lit(ctype)).withColumn(
+    out = out.withColumn("campaign_type", F.when(outreach, "Actively Engage").otherwise("Nurture")).withColumn(
         "emails", F.when(ok, emails).cast(f"array<{EMAIL_STRUCT}>")
     )
     return out.withColumn("value", F.when(ok, F.to_json(F.struct("campaign_type", "emails"))).otherwise(F.col("raw_data")))
@@ -275,10 +300,12 @@ def recorded_by_email(spark: SparkSession, tables_dir: str) -> M.RecordedReplies
 
 def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job: str, backend=None) -> DataFrame:
     backend = backend or recorded_by_email(spark, tables_dir)
-    scored = stages.scored(spark, tables_dir)
-    routed = _campaign_inputs(scored, label).withColumn("email_key", norm_email("email"))
-    out = campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "email_key")
-    return _publish_topic(out.select(*CAMPAIGN_OUT), job, tables_dir, type(backend).__name__).select(*CAMPAIGN_OUT)
+
+    def build() -> DataFrame:
+        routed = _campaign_inputs(stages.scored(spark, tables_dir), label).withColumn("email_key", norm_email("email"))
+        return campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "email_key").select(*CAMPAIGN_OUT)
+
+    return _publish_topic(spark, build, job, tables_dir, type(backend).__name__).select(*CAMPAIGN_OUT)
 
 
 def active_outreach_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -306,9 +333,12 @@ HOTEL_OUT = ["message_id", "hotel_id", "value", "call_error", "status"]
 def hotel_insights_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole hotel stage over the request topic; writes the report topic."""
     backend = backend or recorded(spark, tables_dir, "request_message_id")
-    out = hotel_insights(stages.hotel_requests(spark, tables_dir), backend, hotel_tool_results(spark, tables_dir))
-    return _publish_topic(out.select(*HOTEL_OUT), "hotel_insights_job", tables_dir,
-                          type(backend).__name__).select(*HOTEL_OUT)
+
+    def build() -> DataFrame:
+        requests = stages.hotel_requests(spark, tables_dir)
+        return hotel_insights(requests, backend, hotel_tool_results(spark, tables_dir)).select(*HOTEL_OUT)
+
+    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, type(backend).__name__).select(*HOTEL_OUT)
 
 
 def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -323,22 +353,25 @@ def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> Data
     backend = backend or recorded(spark, tables_dir)
     tools = lead_tool_results(spark, tables_dir)
     run = type(backend).__name__
-    researched = research(stages.leads(spark, tables_dir), backend, tools)
     researched = _publish_topic(
-        researched.select("message_id", "raw_data", "doc", F.col("answer").alias("context"), "status"),
+        spark,
+        lambda: research(stages.leads(spark, tables_dir), backend, tools).select(
+            "message_id", "raw_data", "doc", F.col("answer").alias("context"), "status"),
         "lead_to_campaign/researched", tables_dir, run,
     )
-    scored = score(researched.where(F.col("status") == OK), backend)
     scored = _publish_topic(
-        scored.select("message_id", "raw_data", F.when(F.col("status") == OK, F.try_parse_json("value")).alias("doc"),
-                      "score", "next_step", "talking_points", "status"),
+        spark,
+        lambda: score(researched.where(F.col("status") == OK), backend).select(
+            "message_id", "raw_data", F.when(F.col("status") == OK, F.try_parse_json("value")).alias("doc"),
+            "score", "next_step", "talking_points", "status"),
         "lead_to_campaign/scored", tables_dir, run,
     )
-    parts = []
-    for agent, label in ((catalog.OUTREACH, "Actively Engage"), (catalog.NURTURE, "Nurture")):
-        routed = _campaign_inputs(scored, label)
-        parts.append(campaign(routed, agent, backend, tools, "message_id").select(*CAMPAIGN_OUT))
-    campaigns = _publish_topic(parts[0].unionByName(parts[1]), "lead_to_campaign/campaigns", tables_dir, run)
+    campaigns = _publish_topic(
+        spark,
+        lambda: campaign(_campaign_inputs(scored, tuple(CAMPAIGN_LABELS.values())), [catalog.OUTREACH, catalog.NURTURE],
+                         backend, tools, "message_id").select(*CAMPAIGN_OUT),
+        "lead_to_campaign/campaigns", tables_dir, run,
+    )
     emails = campaigns.where(F.col("status") == OK).select(
         "message_id", "campaign_type", F.posexplode("emails").alias("pos", "email")
     ).where(F.col("email").isNotNull())

@@ -105,6 +105,26 @@ def read_written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(spark: SparkSession, target: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    """The committed output at ``target``, or ``build()`` written there once.
+
+    ``build`` is called only when nothing is committed, so costly work (model
+    calls) behind it never runs again for finished output. An empty output
+    leaves no data files; it is rebuilt for its schema, which costs nothing
+    as its input was empty too.
+    """
+    from pyspark.errors import AnalysisException
+
+    done = committed_attempt(spark, target)
+    if done:
+        try:
+            return spark.read.parquet(done)
+        except AnalysisException:
+            pass
+    df = build()
+    return read_written(df, write_once(df, target, partition_by=partition_by))
+
+
 def publish(df: DataFrame, job: str, table: str, key: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as ``table`` of ``job`` for run ``key``; return the stored rows."""
     spark = df.sparkSession

@@ -19,33 +19,23 @@ from parley.plans import agents, catalog
 from parley.sources import stage
 from parley.streaming.intake import read_batches
 
-STAGES = ("researched", "scored", "campaigns")
-
-
-def _once(df: DataFrame, target: str) -> DataFrame:
-    return stage.read_written(df, stage.write_once(df, target, partition_by=["status"]))
-
-
 def run_batch(batch: DataFrame, batch_id: int, out_dir: str, backend, tools: DataFrame) -> None:
-    """Run every lead stage on one micro-batch, writing each stage's output once."""
-    leads = parse_leads(batch)
-    researched = _once(
-        agents.research(leads, backend, tools).select(
-            "message_id", "raw_data", "doc", F.col("answer").alias("context"), "status"),
-        f"{out_dir}/researched/batch={batch_id}",
-    )
-    scored = _once(
-        agents.score(researched.where(F.col("status") == OK), backend).select(
+    """Run every lead stage on one micro-batch, writing each stage's output once.
+
+    A stage whose output for this batch is committed is read back, not rerun.
+    """
+    spark = batch.sparkSession
+    part = f"batch={batch_id}"
+    researched = stage.once(spark, f"{out_dir}/researched/{part}", lambda: agents.research(
+        parse_leads(batch), backend, tools).select(
+            "message_id", "raw_data", "doc", F.col("answer").alias("context"), "status"), ["status"])
+    scored = stage.once(spark, f"{out_dir}/scored/{part}", lambda: agents.score(
+        researched.where(F.col("status") == OK), backend).select(
             "message_id", "raw_data", F.when(F.col("status") == OK, F.try_parse_json("value")).alias("doc"),
-            "score", "next_step", "talking_points", "status"),
-        f"{out_dir}/scored/batch={batch_id}",
-    )
-    parts = [
-        agents.campaign(agents._campaign_inputs(scored, label), agent, backend, tools, "message_id")
-        .select(*agents.CAMPAIGN_OUT)
-        for agent, label in ((catalog.OUTREACH, "Actively Engage"), (catalog.NURTURE, "Nurture"))
-    ]
-    _once(parts[0].unionByName(parts[1]), f"{out_dir}/campaigns/batch={batch_id}")
+            "score", "next_step", "talking_points", "status"), ["status"])
+    stage.once(spark, f"{out_dir}/campaigns/{part}", lambda: agents.campaign(
+        agents._campaign_inputs(scored, tuple(agents.CAMPAIGN_LABELS.values())), [catalog.OUTREACH, catalog.NURTURE],
+        backend, tools, "message_id").select(*agents.CAMPAIGN_OUT), ["status"])
 
 
 def start_lead_chain(spark: SparkSession, source: DataFrame, out_dir: str, backend, tools: DataFrame,
@@ -55,7 +45,8 @@ def start_lead_chain(spark: SparkSession, source: DataFrame, out_dir: str, backe
     Redelivered copies are dropped across batches by the stream's own state,
     so a lead reaches the model once however often it arrives.
     """
-    w = source.dropDuplicates(["message_id"]).writeStream.foreachBatch(lambda df, bid: run_batch(df, bid, out_dir, backend, tools)).option(
+    unique = source.dropDuplicates(["message_id"])
+    w = unique.writeStream.foreachBatch(lambda df, bid: run_batch(df, bid, out_dir, backend, tools)).option(
         "checkpointLocation", f"{out_dir}/_checkpoint"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -172,3 +172,15 @@ def test_agent_as_sql_function(spark):
     answers = {r.raw_data: json.loads(r.answer)["prompt"] for r in rows}
     assert answers == {"héllo": "Q: hllo", "two": "Q: two"}
     assert counter.value == 2
+
+
+def test_rerunning_a_stage_job_calls_no_model(spark, odd):
+    from parley.plans import agents
+
+    counter = spark.sparkContext.accumulator(0)
+    backend = M.ChatCompletionsBackend("inprocess://fake-rerun", transport=fake_transport(counter))
+    first = agents.hotel_insights_job(spark, odd, backend).count()
+    calls = counter.value
+    assert calls > 0
+    second = agents.hotel_insights_job(spark, odd, backend).count()
+    assert second == first and counter.value == calls
