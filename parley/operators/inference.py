@@ -273,12 +273,15 @@ def response_choices(text: Column) -> Column:
 class RecordedReplies:
     """Replays recorded model calls: ``replies`` has agent, call_no, ``key`` and choices.
 
-    When a record was called more than once, the greatest ``reply_id`` wins.
-    A record without a recorded call gets null choices and an error.
+    A request matches the recordings whose ``key`` equals its
+    ``request_key`` column (by default the record key itself). When a key was
+    called more than once, the greatest ``reply_id`` wins. A request without
+    a recorded call gets null choices and an error.
     """
 
     replies: DataFrame
     key: str = "lead_message_id"
+    request_key: str | None = None
     deterministic = True
 
     def complete(self, requests: DataFrame, call_no: int) -> DataFrame:
@@ -286,9 +289,8 @@ class RecordedReplies:
         best = r.groupBy(F.col("agent").alias("_agent"), F.col(self.key).alias("_key")).agg(
             F.max_by(F.struct("choices", "error", "latency_ms", "reply_id"), "reply_id").alias("_r")
         )
-        j = requests.join(
-            best, (requests["agent"] == best["_agent"]) & (requests["record_key"] == best["_key"]), "left"
-        )
+        match = requests[self.request_key or "record_key"]
+        j = requests.join(best, (requests["agent"] == best["_agent"]) & (match == best["_key"]), "left")
         return j.select(
             *[requests[c] for c in requests.columns],
             F.col("_r.choices").cast(CHOICES_TYPE).alias("choices"),
@@ -339,6 +341,9 @@ def _agent_requests(df: DataFrame, agents: dict[str, Agent], agent_col: str, mes
 def predict(df: DataFrame, agent: Agent, backend, *, key: str = "message_id", prompt: str = "prompt") -> DataFrame:
     """One completion per ok row from the agent's system message and the row's ``prompt``.
 
+    ``key`` identifies the row (it spreads the calls over tasks and matches
+    recorded replies).
+
     Adds ``choices``, ``call_error``, ``answer`` (choices joined by newlines)
     and sets ``status`` to 'error' when the call failed. Rows that are not ok
     pass through with null answers and cost no call.
@@ -389,6 +394,7 @@ def predict_with_tools(df: DataFrame, agent: Agent | list[Agent], backend, tool_
     ``call_error`` and, when the backend reports them, ``first_reply_id`` and
     ``reply_id``. With a list of agents, ``agent_col`` names each row's agent,
     so several agents share one pass, one tool join and one second pass.
+    ``key`` must identify one row: tool calls are regrouped by it.
     """
     agents = {a.name: a for a in (agent if isinstance(agent, (list, tuple)) else [agent])}
     ok = df.where(F.col("status") == "ok").withColumn("record_key", F.col(key))

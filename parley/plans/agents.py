@@ -295,7 +295,7 @@ def recorded_by_email(spark: SparkSession, tables_dir: str) -> M.RecordedReplies
     emails = stages.leads(spark, tables_dir).where(F.col("status") == OK).select(
         F.col("message_id").alias("lead_message_id"), norm_email("email").alias("email_key")
     )
-    return M.RecordedReplies(replies.join(emails, "lead_message_id"), "email_key")
+    return M.RecordedReplies(replies.join(emails, "lead_message_id"), "email_key", request_key="email_key")
 
 
 def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job: str, backend=None) -> DataFrame:
@@ -303,7 +303,7 @@ def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job:
 
     def build() -> DataFrame:
         routed = _campaign_inputs(stages.scored(spark, tables_dir), label).withColumn("email_key", norm_email("email"))
-        return campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "email_key").select(*CAMPAIGN_OUT)
+        return campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "message_id").select(*CAMPAIGN_OUT)
 
     return _publish_topic(spark, build, job, tables_dir, type(backend).__name__).select(*CAMPAIGN_OUT)
 
