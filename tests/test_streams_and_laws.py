@@ -104,3 +104,22 @@ def test_attached_context_keeps_other_fields(spark):
     df = spark.createDataFrame([(doc, "new report")], "t string, a string").select(F.parse_json("t").alias("doc"), "a")
     out = json.loads(df.select(agents.set_context(F.col("doc"), F.col("a")).alias("j")).first().j)
     assert out == {"lead_data": {"name": "Ann"}, "context": "new report", "extra": [1, 2]}
+
+
+def test_replayed_research_attaches_the_recorded_report(spark, odd):
+    from parley.operators import replies as R
+
+    out = agents.lead_research_job(spark, odd).where("status = 'ok'").select(
+        "message_id", F.get_json_object("value", "$.context").alias("context")).collect()
+    answers = R.join_choices(spark.read.parquet(f"{odd}/model_replies.parquet").where(
+        "agent = 'lead_research' AND call_no = 2 AND choices IS NOT NULL"))
+    latest = {r.lead_message_id: r.text for r in answers.groupBy("lead_message_id").agg(
+        F.max_by("text", "reply_id").alias("text")).collect()}
+    assert out and all(r.context == latest[r.message_id] for r in out)
+
+
+def test_replayed_outreach_matches_recordings_by_email(spark, odd):
+    out = agents.active_outreach_job(spark, odd)
+    ok = out.where("status = 'ok'").collect()
+    assert ok and all(r.campaign_type == "Actively Engage" and len(r.emails) == 1 for r in ok)
+    assert out.select("message_id").distinct().count() == out.count()
