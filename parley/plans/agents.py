@@ -443,3 +443,21 @@ FROM leads l JOIN reports r ON r.lead_message_id = l.message_id WHERE l.status =
 
 
 ATTACH_CONTEXT_SQL = _attach_context_sql()
+
+
+def _coverage_sql() -> str:
+    from parley.plans.intake import SANITIZED_LEADS_CTE
+
+    return f"""WITH {SANITIZED_LEADS_CTE},
+rec AS (
+  SELECT lead_message_id,
+         bool_or(agent = 'lead_research' AND call_no = 2) AS r,
+         bool_or(agent = 'lead_scoring' AND call_no = 1) AS s,
+         bool_or(agent IN ('active_outreach', 'nurture_campaign') AND call_no = 2) AS c
+  FROM model_replies WHERE choices IS NOT NULL AND lead_message_id IS NOT NULL GROUP BY 1)
+SELECT l.message_id, coalesce(r, false) AS has_research, coalesce(s, false) AS has_scoring,
+       coalesce(c, false) AS has_campaign, coalesce(r AND s AND c, false) AS complete
+FROM leads l LEFT JOIN rec ON rec.lead_message_id = l.message_id WHERE l.status = 'ok'"""
+
+
+RECORDED_CHAIN_COVERAGE_SQL = _coverage_sql()
