@@ -461,3 +461,24 @@ FROM leads l LEFT JOIN rec ON rec.lead_message_id = l.message_id WHERE l.status
 
 
 RECORDED_CHAIN_COVERAGE_SQL = _coverage_sql()
+
+
+def _hit_rate_sql() -> str:
+    from parley.plans.lookups import CRM_CURRENT_CTE, PAGE_TEXT_CTE
+    from parley.plans.replies import TOOL_CALLS_CTE
+
+    return f"""WITH {TOOL_CALLS_CTE}, {CRM_CURRENT_CTE}, {PAGE_TEXT_CTE},
+tool_keys AS (
+  SELECT DISTINCT 'lookup_crm_history' AS tool, lower(trim(contact_email)) AS k FROM crm_current
+  WHERE contact_email IS NOT NULL AND NOT contains(lower(trim(contact_email)), ' at ')
+  UNION SELECT DISTINCT 'lookup_company_profile', lower(trim(work_email)) FROM contacts WHERE work_email IS NOT NULL
+  UNION SELECT DISTINCT 'lookup_website', host FROM page_text WHERE host IS NOT NULL
+  UNION SELECT DISTINCT 'lookup_recent_posts', lower(trim(author_email)) FROM social_posts WHERE author_email IS NOT NULL
+  UNION SELECT DISTINCT 'getHotelReviews', hotel_id FROM hotel_reviews
+  UNION SELECT DISTINCT 'getHotelAmenities', hotel_id FROM hotels)
+SELECT r.agent, r.tool, count(*) AS calls, count(k.k) AS hits, count(k.k) / count(*) AS hit_rate
+FROM resolved r LEFT JOIN tool_keys k ON k.tool = r.tool AND k.k = r.lookup_key
+WHERE r.status = 'ok' GROUP BY r.agent, r.tool"""
+
+
+TOOL_LOOKUP_HIT_RATE_SQL = _hit_rate_sql()
