@@ -33,10 +33,10 @@ from pyspark.sql import functions as F
 
 from parley.llm.components import components
 from parley.llm.scratch import save
-from parley.llm.words import mix, shingle_sets
+from parley.llm.words import mix, portions, shingle_sets
 from parley.sessions import ship_modules
 
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
 """Shingles counted together when looking for frequent ones."""
 FREQUENT_SHARE = 1000
 """A shingle is frequent from one in this many sets."""
@@ -110,9 +110,9 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, boundary:
     aren't shared when this key is the first that two sets share.
     """
     done: set[int] = set()
-    for batch in batches:
+    for part in (p for batch in batches for p in portions(batch["text"], batch["text"])):
         out: list[tuple] = []
-        for s in shingle_sets(batch["text"], words):
+        for s in shingle_sets(part, words):
             if not len(s) or (node := _node(s)) in done:
                 continue
             done.add(node)
@@ -144,9 +144,9 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, boundary:
 def _sets_of(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the nodes that ``wanted``, a bit for each hash, has (and of a few others)."""
     done: set[int] = set()
-    for batch in batches:
+    for part in (p for batch in batches for p in portions(batch["text"], batch["text"])):
         nodes, sets = [], []
-        for s in shingle_sets(batch["text"], words):
+        for s in shingle_sets(part, words):
             if len(s) and (node := _node(s)) not in done:
                 bit = node & ((1 << FILTER_BITS) - 1)
                 if wanted[bit >> 3] >> (bit & 7) & 1:

@@ -9,7 +9,7 @@ place of a run, by document id and position, keeps its text; sentences covered b
 later place go.
 
 Runs repeated within one batch of rows are settled there, so a passage that a third of
-all documents share sends a few rows per batch to the task that compares it.
+all documents share sends one row per batch to the task that compares it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parley.llm.rows import numbered, unused_name
 from parley.llm.scratch import save
-from parley.llm.words import _power_table, mix, text_bytes, word_bounds, word_hashes
+from parley.llm.words import mix, portions, power_table, text_bytes, word_bounds, word_hashes
 from parley.sessions import ship_modules
 
 LONG_SENTENCE = 12
@@ -60,7 +60,7 @@ def sentence_runs(col: pa.Array, sentences: int, words: int) -> tuple[np.ndarray
     begin, end = begin[inside], after[to[inside]]
 
     place = np.arange(n) - first[text]
-    up, down = _power_table(int(place.max()) + 1)
+    up, down = power_table(int(place.max()) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[place], dtype=np.uint64)])
     run = mix((sums[end] - sums[begin]) * down[place[begin]] + (end - begin).astype(np.uint64))
     own = text[begin]
@@ -70,7 +70,7 @@ def sentence_runs(col: pa.Array, sentences: int, words: int) -> tuple[np.ndarray
 
 def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int) -> Iterator[pa.RecordBatch]:
     """The runs of each batch: a null ``run`` marks those known to come later than another in the batch."""
-    for batch in batches:
+    for batch in (p for b in batches for p in portions(b, b["text"])):
         own, run, begin, end = sentence_runs(batch["text"], sentences, words)
         row, ids = batch["row"].to_numpy(), batch["doc_id"]
         unknown = ids.is_null().to_numpy(zero_copy_only=False)

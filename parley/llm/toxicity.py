@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 
 from parley.llm.attention_net import forward, sigmoid, train
 from parley.llm.labelled import held_out_part, labelled_sample
-from parley.llm.words import BYTE_CODES, SPACE, text_bytes, word_bounds, word_hashes
+from parley.llm.words import BYTE_CODES, SPACE, portions, text_bytes, word_bounds, word_hashes
 from parley.sessions import ship_modules
 
-SAMPLE = 12_000
+SAMPLE = 8_000
 """Most labelled documents that the model learns from."""
 WINDOW, STRIDE = 64, 32
 TABLE = 1 << 20
 GRAM = 5
 WINDOWS_AT_ONCE = 4096
-BYTES_AT_ONCE = 1 << 22
 
 Tables = tuple[np.ndarray, np.ndarray]
 SMALL_CODES = (BYTE_CODES >> np.uint64(33)).astype(np.uint32)
@@ -78,7 +77,14 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray, tables: Tables) -> tuple[
     return out, first
 
 
-def windows(inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def all_word_inputs(texts: pa.Array, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
+    """``word_inputs`` of a whole sample, made portion by portion."""
+    parts = [word_inputs(*text_bytes(p), tables) for p in portions(texts, texts)]
+    words = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
+    return np.concatenate([np.zeros((3, 0), np.float32), *(inputs for inputs, _ in parts)], 1), np.cumsum(words).astype(np.int64)
+
+
+def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text and first word of every window, and the word after the text's last. An empty text has one empty window."""
     n = np.diff(first)
     count = np.maximum(1, -(-(n - (WINDOW - STRIDE)) // STRIDE))
@@ -104,18 +110,14 @@ class Model:
 
     def worst(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The highest logit among all windows of each text, and how many windows it has."""
-        data, offsets = text_bytes(texts)
         worst, number = [np.zeros(0)], [np.zeros(0)]
-        a = 0
-        while a < len(texts):
-            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + BYTES_AT_ONCE, "right")) - 1)
-            inputs, first = word_inputs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], self.tables)
-            text, begin, end = windows(inputs, first)
+        for part in portions(texts, texts):
+            inputs, first = word_inputs(*text_bytes(part), self.tables)
+            text, begin, end = windows(first)
             logit = np.concatenate([forward(self.weights, *window_values(inputs, begin[i : i + WINDOWS_AT_ONCE], end[i : i + WINDOWS_AT_ONCE])) for i in range(0, len(text), WINDOWS_AT_ONCE)])
-            edges = np.searchsorted(text, np.arange(b - a))
+            edges = np.searchsorted(text, np.arange(len(part)))
             worst.append(np.maximum.reduceat(logit, edges))
             number.append(np.diff(edges, append=len(text)))
-            a = b
         return np.concatenate(worst), np.concatenate(number)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -146,9 +148,9 @@ def learn(texts: pa.Array, labels: np.ndarray) -> Model:
     for side in (0, 1):
         tables = strengths(texts.filter(pa.array(half != side)), labels[half != side])
         own, y = texts.filter(pa.array(half == side)), labels[half == side]
-        inputs, first = word_inputs(*text_bytes(own), tables)
-        text, begin, end = windows(inputs, first)
-        sums = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(0) ** 1.0)])
+        inputs, first = all_word_inputs(own, tables)
+        text, begin, end = windows(first)
+        sums = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(0))])
         weight = sums[np.minimum(begin + WINDOW, end)] - sums[np.minimum(begin, end)]
         order = np.lexsort((-weight, text))
         top = np.ones(len(order), bool)

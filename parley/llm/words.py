@@ -12,12 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 HASHED_AT_ONCE = 1 << 21
 """Bytes hashed in one vectorised step; bounds memory for very long texts."""
 
+TEXT_AT_ONCE = 1 << 21
+"""Bytes of text that a task works on at a time; a longer text is worked on alone."""
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -38,7 +42,7 @@ BYTE_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and BASE ** -i modulo 2 ** 64 for i < n."""
     if len(_powers.get("up", ())) < n:
         for name, b in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
@@ -59,6 +63,16 @@ def text_bytes(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (raw[at[0] : at[-1]], at - at[0]) if len(col) else (raw[:0], np.zeros(1, np.int64))
 
 
+def portions(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``rows`` in slices whose ``texts`` hold about ``TEXT_AT_ONCE`` bytes, so that work on them fits in memory."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    a = 0
+    while a < len(texts):
+        b = max(a + 1, int(np.searchsorted(upto, (upto[a - 1] if a else 0) + TEXT_AT_ONCE, "right")))
+        yield rows.slice(a, b - a)
+        a = b
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end (exclusive) of every word, and for each text the number of its first word (one more at the end)."""
     n = len(data)
@@ -80,7 +94,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while a < len(starts):
         b = max(a + 1, int(np.searchsorted(ends, starts[a] + HASHED_AT_ONCE, "right")))
         lo, hi = starts[a], ends[b - 1]
-        up, down = _power_table(max(int(hi - lo) + 1, 1 << 16))
+        up, down = power_table(max(int(hi - lo) + 1, 1 << 16))
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(BYTE_CODES[data[lo:hi]] * up[: hi - lo], out=sums[1:])
         s, e = starts[a:b] - lo, ends[a:b] - lo
@@ -105,14 +119,15 @@ def shingle_sets(col: pa.Array, n: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has its whole sequence as one shingle; one without words has none.
     """
-    data, offsets = text_bytes(col)
-    starts, ends, first = word_bounds(data, offsets)
-    hashes = word_hashes(data, starts, ends)
-    runs = run_hashes(hashes, n)
-    for a, b in zip(first[:-1], first[1:], strict=True):
-        if b - a >= n:
-            yield np.unique(runs[a : b - n + 1])
-        elif b > a:
-            yield run_hashes(hashes[a:b], int(b - a)) ^ np.uint64(b - a)
-        else:
-            yield hashes[:0]
+    for part in portions(col, col):
+        data, offsets = text_bytes(part)
+        starts, ends, first = word_bounds(data, offsets)
+        hashes = word_hashes(data, starts, ends)
+        runs = run_hashes(hashes, n)
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            if b - a >= n:
+                yield np.unique(runs[a : b - n + 1])
+            elif b > a:
+                yield run_hashes(hashes[a:b], int(b - a)) ^ np.uint64(b - a)
+            else:
+                yield hashes[:0]
