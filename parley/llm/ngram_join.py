@@ -37,15 +37,14 @@ from parley.llm.words import mix, portions, shingle_sets
 from parley.sessions import ship_modules
 
 COUNTED_AT_ONCE = 1 << 21
-"""Shingles counted together when looking for frequent ones."""
-FREQUENT_SHARE = 1000
-"""A shingle is frequent from one in this many sets."""
+"""Shingles counted together when looking for frequent ones: those that repeat among so few texts are."""
 MOST_FREQUENT = 1 << 20
 """Frequent shingles ranked by frequency (16 MB sent to every task); the rest are ordered by hash."""
 SCAN_COST = 3.0
 """Cost of an entry of an inverted list against that of a subset key: it is read by all larger sets with the shingle."""
 LIGHT_AT_MOST = 64
-FILTER_BITS = 26
+FILTER_SIZE = 67_108_859
+"""Bits of the map that tells which texts to read again (8 MB); a prime, so that row numbers spread."""
 SALTS = 64
 
 
@@ -62,11 +61,11 @@ def _node(s: np.ndarray) -> int:
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that is frequent among the sets of this task."""
-    held, size, docs, seen = [], 0, 0, set()
+    held, size, seen = [], 0, set()
 
     def frequent() -> pa.RecordBatch:
         tokens, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= max(4, docs / FREQUENT_SHARE)
+        often = counts > 1
         k = int(often.sum())
         return pa.record_batch([pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), tokens[often].view(np.int64), counts[often]], ["row_id", "n_shingles", "node", "token", "seen"])
 
@@ -78,10 +77,10 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             if len(s) and node[-1] not in seen:
                 seen.add(node[-1])
                 held.append(s)
-                size, docs = size + len(s), docs + 1
+                size += len(s)
             if size >= COUNTED_AT_ONCE:
                 yield frequent()
-                held, size, docs = [], 0, 0
+                held, size = [], 0
         k = len(n)
         yield pa.record_batch([batch["row_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64())], ["row_id", "n_shingles", "node", "token", "seen"])
     yield frequent()
@@ -142,39 +141,33 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, boundary:
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the nodes that ``wanted``, a bit for each hash, has (and of a few others)."""
-    done: set[int] = set()
-    for part in (p for batch in batches for p in portions(batch["text"], batch["text"])):
-        nodes, sets = [], []
-        for s in shingle_sets(part, words):
-            if len(s) and (node := _node(s)) not in done:
-                bit = node & ((1 << FILTER_BITS) - 1)
-                if wanted[bit >> 3] >> (bit & 7) & 1:
-                    done.add(node)
-                    nodes.append(node)
-                    sets.append(s.view(np.int64))
-        if nodes:
-            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+    """The shingle sets of the rows that ``wanted``, a bit for each remainder, has (and of a few others)."""
+    for batch in batches:
+        bit = batch["row_id"].to_numpy() % FILTER_SIZE
+        texts = batch["text"].filter(pa.array((wanted[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+        for part in portions(texts, texts):
+            sets = [s for s in shingle_sets(part, words) if len(s)]
+            yield pa.record_batch([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _similar(texts: DataFrame, rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar, by their exact intersection.
 
-    Only sets that occur in a pair leave the scan: a bit map of fixed size, built by the cluster,
+    Only one text of each set in a pair is read again: a bit map of fixed size, built by the cluster,
     tells the tasks which.
     """
-    bit = F.col("node").bitwiseAND((1 << FILTER_BITS) - 1)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    maps = ends.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).collect()
-    wanted = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bit = F.min("row_id") % FILTER_SIZE
+    chosen = rows.join(ends, "node", "left_semi").groupBy("node").agg(bit.alias("bit"))
+    maps = chosen.groupBy(F.shiftright("bit", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).collect()
+    wanted = np.zeros((FILTER_SIZE // 32768 + 1) * 4096, np.uint8)
     for m in maps:
         wanted[m["part"] * 4096 : (m["part"] + 1) * 4096] = np.frombuffer(m["bits"], np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
-    sets = texts.select("text").mapInArrow(lambda b: _sets_of(b, words, shared.value), "node long, shingles array<long>")
-    sets = save(sets, "sets").dropDuplicates(["node"])
+    sets = save(texts.select("row_id", "text").mapInArrow(lambda b: _sets_of(b, words, shared.value), "node long, shingles array<long>"), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
 def _may_link(percent: int):
@@ -216,7 +209,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     heads = lists.groupBy("key").agg(F.min(F.struct("skipped", "n", "node")).alias("h")).select("key", "h.*")
     first = save(lists.alias("l").join(heads.alias("r"), "key").where(_may_link(percent)).select(*_pair()).distinct(), "pairs")
-    links = save(_similar(texts, first, words, percent), "links")
+    links = save(_similar(texts, rows, first, words, percent), "links")
     roots = save(components(links), "roots")
 
     placed = save(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "lists")
@@ -225,7 +218,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     rest = others.alias("l").join(placed.alias("r"), "key").where(_may_link(percent) & (F.col("l.root") != F.col("r.root")))
     rest = save(rest.select(*_pair()).distinct().join(first, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = save(links.unionByName(_similar(texts, rest, words, percent)), "links")
+        links = save(links.unionByName(_similar(texts, rows, rest, words, percent)), "links")
         roots = save(components(links), "roots")
 
     ids = texts.select("row_id", "doc_id").join(rows, "row_id")
