@@ -120,16 +120,15 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, boundary:
             at = np.searchsorted(tokens, s)
             often = tokens[np.minimum(at, len(tokens) - 1)] == s if len(tokens) else np.zeros(n, bool)
             rare = s[~often][: free + 2]
+            hot = np.arange(free + 2) >= len(rare)
             if len(rare) < free + 2:
                 known = at[often]
                 rare = np.concatenate([rare, tokens[known[np.lexsort((tokens[known], ranks[known]))]]])[: free + 2]
             if n >= _overlap(boundary + 1, percent):
                 one = rare[: free + 1]
-                hot = np.isin(one, tokens, assume_unique=True) if often.any() else np.zeros(len(one), bool)
-                out.append((one, np.arange(len(one)), hot, node, n))
+                out.append((one, np.arange(len(one)), hot[: len(one)], node, n))
             if 1 < n <= boundary:
                 i, j = np.triu_indices(len(rare), 1)
-                hot = np.isin(rare, tokens) if often.any() else np.zeros(len(rare), bool)
                 out.append((mix(rare[i] * np.uint64(31) + rare[j]), j - 1, hot[i] & hot[j], node, n))
         if out:
             k = [len(x[0]) for x in out]
