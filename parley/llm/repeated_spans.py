@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.llm.rows import numbered, unused_name
-from parley.llm.scratch import save
 from parley.llm.words import mix, portions, power_table, text_bytes, word_bounds, word_hashes
 from parley.sessions import ship_modules
 
@@ -109,10 +108,9 @@ def remove_repeated_spans(docs: DataFrame, removed: str | None = None, sentences
     ship_modules(docs.sparkSession)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = texts.mapInArrow(lambda b: _runs(b, sentences, words), "row long, doc_id long, run long, start int, stop int")
-    runs = save(runs, "runs")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "start")
-    later = runs.where("run is not null").withColumn("first", F.min(place).over(Window.partitionBy("run"))).where(place != F.col("first"))
-    spans = runs.where("run is null").unionByName(later.drop("first"))
+    same = Window.partitionBy("run", F.when(F.col("run").isNull(), F.col("row")))
+    spans = runs.withColumn("first", F.min(place).over(same)).where(F.col("run").isNull() | (place != F.col("first")))
     row, cuts = unused_name(docs, "row"), unused_name(docs, "cuts")
     spans = spans.groupBy(F.col("row").alias(row)).agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias(cuts))
     both = numbered(docs, row).join(spans, row, "left")
