@@ -43,8 +43,8 @@ MOST_FREQUENT = 1 << 18
 SCAN_COST = 3.0
 """Cost of an entry of an inverted list against that of a subset key: it is read by all larger sets with the shingle."""
 LIGHT_AT_MOST = 64
-FILTER_SIZE = 67_108_859
-"""Bits of the map that tells which texts to read again (8 MB); a prime, so that row numbers spread."""
+FILTER_SIZE = 60_000_011
+"""Bits of the map that tells which texts to read again (8 MB). Far from powers of two, as the row numbers of partitions lie 2 ** 33 apart."""
 SALTS = 64
 
 
