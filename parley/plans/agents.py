@@ -151,7 +151,7 @@ def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, params
     its model passes (their results are checkpointed eagerly), so a re-run
     whose output is committed must not build at all.
     """
-    target = f"{stage.job_dir(spark, job)}/output/run={stage.run_key(job, tables_dir, params)}"
+    target = f"{stage.job_dir(spark, job)}/output/run={stage.run_key(job, stage.inputs(spark, tables_dir), params)}"
     return stage.once(spark, target, build, partition_by=["status"])
 
 

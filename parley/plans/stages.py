@@ -24,7 +24,7 @@ from parley.sources.tables import read_table
 def stage_table(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame],
                 partition_by: list[str]) -> DataFrame:
     """The stage table ``name`` for ``tables_dir``, built and written on first use."""
-    target = f"{stage.job_dir(spark, 'stages')}/{name}/run={stage.run_key(name, tables_dir)}"
+    target = f"{stage.job_dir(spark, 'stages')}/{name}/run={stage.run_key(name, stage.inputs(spark, tables_dir))}"
     df = build()
     path = stage.committed_attempt(spark, target) or stage.write_once(df, target, partition_by=partition_by)
     return stage.read_written(df, path)

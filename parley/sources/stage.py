@@ -16,10 +16,10 @@ cluster names in ``spark.checkpoint.dir``; it must be on shared storage.
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,22 +35,23 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/parley/{job}"
 
 
-def _code_version() -> str:
-    """Fingerprint of this package's source: output written by other code is never reused."""
-    root = pathlib.Path(__file__).resolve().parents[1]
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(str(f.relative_to(root)).encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
+FORMAT = 1
+"""Version of what stage tables hold. Raise it when a change makes stored output wrong; other edits keep it."""
 
 
-CODE_VERSION = _code_version()
+def run_key(*parts: object) -> str:
+    """Deterministic key for a run from its inputs and parameters."""
+    return hashlib.sha1("\x1f".join(map(str, (FORMAT, *parts))).encode()).hexdigest()[:16]
 
 
-def run_key(*parts: object) -> str:
-    """Deterministic key for a run from its inputs, parameters and the code version."""
-    return hashlib.sha1("\x1f".join(map(str, (CODE_VERSION, *parts))).encode()).hexdigest()[:16]
+def inputs(spark: SparkSession, tables_dir: str) -> str:
+    """What the files under ``tables_dir`` are now: changes when one is added, replaced or removed.
+
+    Only their paths, sizes and times are read, by the cluster.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+    seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{tables_dir}:{seen[0]}:{seen[1]}"
 
 
 def _fs(spark: SparkSession, path: str):
