@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parley.llm.scratch import save
 from parley.llm.words import mix, portions
@@ -161,7 +162,7 @@ def edit_stability(docs: DataFrame) -> DataFrame:
     return told.where("edge is null").select(*COLUMNS).unionByName(lasts.mapInArrow(_at_edges, SCHEMA))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     parts = [_hex(fingerprints([t or "" for t in p.to_pylist()])) for p in portions(texts, texts)]
     return pa.array([h for p in parts for h in p], pa.string())

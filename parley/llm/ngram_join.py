@@ -24,6 +24,7 @@ copies costs about n comparisons, and no link that matters is lost.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -139,8 +140,9 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, boundary:
             )
 
 
-def _sets_of(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the rows that ``wanted``, a bit for each remainder, has (and of a few others)."""
+def _sets_of(batches: Iterator[pa.RecordBatch], words: int, packed: bytes) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of the rows that the bit map ``packed`` has (and of a few others)."""
+    wanted = np.frombuffer(zlib.decompress(packed), np.uint8)
     for batch in batches:
         bit = batch["row_id"].to_numpy() % FILTER_SIZE
         texts = batch["text"].filter(pa.array((wanted[bit >> 3] >> (bit & 7) & 1).astype(bool)))
@@ -162,7 +164,7 @@ def _similar(texts: DataFrame, rows: DataFrame, pairs: DataFrame, words: int, pe
     wanted = np.zeros((FILTER_SIZE // 32768 + 1) * 4096, np.uint8)
     for m in maps:
         wanted[m["part"] * 4096 : (m["part"] + 1) * 4096] = np.frombuffer(m["bits"], np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(wanted.tobytes(), 1))
     sets = save(texts.select("row_id", "text").mapInArrow(lambda b: _sets_of(b, words, shared.value), "node long, shingles array<long>"), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -197,7 +199,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     top = told.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "token").limit(MOST_FREQUENT).toPandas()
     tokens = top["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    frequent = spark.sparkContext.broadcast((tokens[order], top["seen"].to_numpy(np.int64)[order]))
+    frequent = spark.sparkContext.broadcast((tokens[order], top["seen"].clip(upper=65535).to_numpy(np.uint16)[order]))
     sizes = rows.where(F.col("n_shingles").between(1, 2 * LIGHT_AT_MOST)).groupBy("n_shingles").agg(F.count_distinct("node")).collect()
     boundary = light_boundary({r[0]: r[1] for r in sizes}, percent)
 

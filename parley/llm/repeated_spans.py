@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parley.llm.rows import numbered, unused_name
 from parley.llm.words import mix, portions, power_table, text_bytes, word_bounds, word_hashes
@@ -80,7 +81,7 @@ def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int) -> Iter
         yield pa.record_batch([row[own], pa.array(ids[own], mask=unknown[own]), pa.array(run, mask=later), begin.astype(np.int32), end.astype(np.int32)], ["row", "doc_id", "run", "start", "stop"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """The texts without the byte ranges given as alternating starts and ends."""
 

@@ -12,6 +12,7 @@ so it sees words as new texts show them.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -172,11 +173,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, held_out: Column, sample:
 def toxicity_function(spark: SparkSession, model: Model):
     """A column function from text to its toxicity (0 to 1); null and empty texts get the score of no words."""
     ship_modules(spark)
-    sent = spark.sparkContext.broadcast((model.tables, model.weights, model.final))
+    packed = [zlib.compress(t.tobytes(), 1) for t in model.tables]
+    sent = spark.sparkContext.broadcast((packed, model.weights, model.final))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(Model(*sent.value).score(texts), pa.float64())
+        packed, *rest = sent.value
+        tables = tuple(np.frombuffer(zlib.decompress(t), np.float32) for t in packed)
+        return pa.array(Model(tables, *rest).score(texts), pa.float64())
 
     return toxicity
 
