@@ -39,8 +39,8 @@ from parley.sessions import ship_modules
 
 COUNTED_AT_ONCE = 1 << 21
 """Shingles counted together when looking for frequent ones: those that repeat among so few texts are."""
-MOST_FREQUENT = 1 << 18
-"""Frequent shingles ranked by frequency (4 MB sent to every task); the rest are ordered by hash."""
+MOST_FREQUENT = 1 << 17
+"""Frequent shingles ranked by frequency (1.3 MB sent to every task); the rest are ordered by hash."""
 SCAN_COST = 3.0
 """Cost of an entry of an inverted list against that of a subset key: it is read by all larger sets with the shingle."""
 LIGHT_AT_MOST = 64

@@ -39,7 +39,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 BYTE_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
 
-_powers: dict[str, np.ndarray] = {}
+class _Local(dict):
+    """A cache that stays behind when code that uses it is sent to a task."""
+
+    def __reduce__(self):
+        return _Local, ()
+
+
+_powers: dict[str, np.ndarray] = _Local()
 
 
 def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
