@@ -76,7 +76,10 @@ class Vocabulary:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of ``text``. One that fits in a chunk needs no stitching: the vocabulary splits it itself."""
+        if len(text) <= CHUNK:
+            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
         known, out = self.known, []
         for p in pieces(text):
             ids = known.get(p)
@@ -85,7 +88,7 @@ class Vocabulary:
                     known.clear()
                 ids = known[p] = self.encoding.encode_ordinary(p)
             out += ids
-        return out
+        return np.array(out, np.int32)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens, one after the other."""
@@ -117,7 +120,7 @@ def token_functions(spark: SparkSession, rank_file: str):
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary, ids, ends = _vocabulary(lines.value), [], [0]
         for t in texts:
-            part = np.array(vocabulary.encode(t.as_py() or ""), np.int32)
+            part = vocabulary.encode(t.as_py() or "")
             ids.append(part)
             ends.append(ends[-1] + len(part))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
