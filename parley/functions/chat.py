@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BY_IDX = "(l, r) -> CASE WHEN l.idx < r.idx THEN -1 WHEN l.idx > r.idx THEN 1 ELSE 0 END"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,3 +37,8 @@ def choice_count(choices: Column | str) -> Column:
 def first_tool_calls(choices: Column | str) -> Column:
     """Tool calls of the choice with the smallest ``idx``, in list order."""
     return F.try_element_at(sorted_choices(_col(choices)), F.lit(1)).tool_calls
+
+
+def first_text(choices: Column | str) -> Column:
+    """Text of the choice with the smallest ``idx``, as it came."""
+    return F.try_element_at(sorted_choices(_col(choices)), F.lit(1)).content

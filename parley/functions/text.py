@@ -33,11 +33,6 @@ def sanitize(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), NON_PRINTABLE_ASCII, "")
 
 
-def removed_count(raw: Column | str, clean: Column | str) -> Column:
-    """Number of code points the sanitiser deleted."""
-    return (F.length(_col(raw)) - F.length(_col(clean))).cast("bigint")
-
-
 def strip_ws(c: Column | str) -> Column:
     """Trim white space of any kind (spaces, tabs, line breaks) at both ends."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import json
 import os
+import queue
+import threading
 import time
+import urllib.error
 import urllib.request
-from concurrent.futures import ThreadPoolExecutor, TimeoutError as FutureTimeout
 from dataclasses import dataclass, field
 from typing import Callable, Iterator
 
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parley.functions.chat import answer_text
-from parley.functions.chat import first_tool_calls
+from parley.functions.chat import first_text, first_tool_calls
 from parley.sessions import ship_modules
 from parley.operators.tools import ToolSpec, build_conversation, message, resolve_tool_calls
 
@@ -79,35 +81,40 @@ class Agent:
 
 
 def _run_bounded(fn: Callable, items: list, max_in_flight: int, timeout_s: float) -> list:
-    """Apply ``fn`` to every item with at most ``max_in_flight`` running; one result per item.
+    """Apply ``fn`` to every item with at most ``max_in_flight`` running; one result per item, in input order.
 
-    A call that raises or exceeds ``timeout_s`` gives ``(None, message)``;
-    other items continue. Results keep the input order.
+    A call's time starts when the call does. One that raises or exceeds
+    ``timeout_s`` gives ``(None, message)`` and frees its slot at once; its
+    thread is left behind, so a hanging service can't hold the task.
     """
     out: list = [None] * len(items)
-    with ThreadPoolExecutor(max_workers=max(1, max_in_flight)) as pool:
-        pending = []
-        for i, item in enumerate(items):
-            pending.append((i, pool.submit(fn, item), time.monotonic()))
-            if len(pending) >= max_in_flight:
-                i0, fut, t0 = pending.pop(0)
-                out[i0] = _result(fut, t0, timeout_s)
-        for i0, fut, t0 in pending:
-            out[i0] = _result(fut, t0, timeout_s)
-    return out
-
-
-def _result(fut, started: float, timeout_s: float):
-    try:
-        return fut.result(timeout=max(0.0, timeout_s - (time.monotonic() - started))), None
-    except FutureTimeout:
-        return None, f"timed out after {timeout_s:g} s"
-    except Exception as e:  # a failing call becomes a row error; other rows continue
-        return None, f"{type(e).__name__}: {e}"
+    finished: queue.SimpleQueue = queue.SimpleQueue()
+
+    def work(i: int, item) -> None:
+        try:
+            finished.put((i, (fn(item), None)))
+        except Exception as e:  # a failing call becomes a row error; other rows continue
+            finished.put((i, (None, f"{type(e).__name__}: {e}")))
+
+    todo, deadlines = enumerate(items), {}
+    while True:
+        while len(deadlines) < max(1, max_in_flight) and (job := next(todo, None)) is not None:
+            deadlines[job[0]] = time.monotonic() + timeout_s
+            threading.Thread(target=work, args=job, daemon=True).start()
+        if not deadlines:
+            return out
+        try:
+            i, result = finished.get(timeout=max(0.0, min(deadlines.values()) - time.monotonic()))
+            if deadlines.pop(i, None) is not None:
+                out[i] = result
+        except queue.Empty:
+            for i in [i for i, end in deadlines.items() if end <= time.monotonic()]:
+                del deadlines[i]
+                out[i] = (None, f"timed out after {timeout_s:g} s")
 
 
 def enrich_async(df: DataFrame, call: Callable[[dict], object], result_type: str, *, input_cols: list[str],
-                 max_in_flight: int = 10, timeout_s: float = 90.0, batch_rows: int = 256) -> DataFrame:
+                 max_in_flight: int = 10, timeout_s: float = 90.0) -> DataFrame:
     """Call an external service for every row, one output per input.
 
     ``call(row_dict)`` runs in executor threads, at most ``max_in_flight`` at
@@ -153,7 +160,7 @@ def request_body(row: dict) -> dict:
                 for c in m["tool_calls"]
             ]
         msgs.append(d)
-    body = {"model": row["model"], "messages": msgs, "max_tokens": int(row["max_tokens"])}
+    body = {"model": row["model"], "messages": msgs, "max_completion_tokens": int(row["max_tokens"])}
     if row.get("tools"):
         body["tools"] = json.loads(row["tools"])
     return body
@@ -181,7 +188,9 @@ class ChatCompletionsBackend:
     by ``api_key_env``; it never enters a plan, a column or a log. Requests
     are spread over ``partitions`` tasks (default: the cluster's parallelism)
     by a hash of the record key, so the total load on the model is at most
-    ``partitions * max_in_flight`` calls at a time.
+    ``partitions * max_in_flight`` calls at a time. Rate limits and server
+    errors are tried again up to ``retries`` times, after 1, 2, 4... seconds,
+    within the call's time limit.
     """
 
     url: str
@@ -189,21 +198,25 @@ class ChatCompletionsBackend:
     max_in_flight: int = 10
     timeout_s: float = 90.0
     partitions: int | None = None
+    retries: int = 3
     transport: Callable[[str, bytes, dict, float], bytes] = field(default=urllib_transport)
     deterministic = False
 
     def _call(self, row: dict) -> list[dict]:
-        headers = {"Content-Type": "application/json"}
-        if self.api_key_env:
-            headers["Authorization"] = f"Bearer {os.environ[self.api_key_env]}"
-        raw = self.transport(self.url, json.dumps(request_body(row)).encode(), headers, self.timeout_s)
-        return parse_choices(json.loads(raw))
+        return parse_choices(json.loads(self.post(json.dumps(request_body(row)))))
 
     def post(self, body: str) -> str:
         """Send one request body (JSON text) and return the response body."""
         headers = {"Content-Type": "application/json"}
         if self.api_key_env:
             headers["Authorization"] = f"Bearer {os.environ[self.api_key_env]}"
+        for attempt in range(self.retries):
+            try:
+                return self.transport(self.url, body.encode(), headers, self.timeout_s).decode()
+            except urllib.error.HTTPError as e:
+                if e.code != 429 and e.code < 500:
+                    raise
+                time.sleep(2**attempt)
         return self.transport(self.url, body.encode(), headers, self.timeout_s).decode()
 
     def complete(self, requests: DataFrame, call_no: int) -> DataFrame:
@@ -241,7 +254,7 @@ def request_json() -> Column:
         m.getField("tool_call_id").alias("tool_call_id"),
         F.when(F.size(m.getField("tool_calls")) > 0, F.transform(m.getField("tool_calls"), tool_call)).alias("tool_calls"),
     ))
-    return F.to_json(F.struct(F.col("model"), msgs.alias("messages"), F.col("max_tokens"),
+    return F.to_json(F.struct(F.col("model"), msgs.alias("messages"), F.col("max_tokens").alias("max_completion_tokens"),
                               F.try_parse_json("tools").alias("tools")))
 
 
@@ -406,7 +419,7 @@ def predict_with_tools(df: DataFrame, agent: Agent | list[Agent], backend, tool_
     calls = F.coalesce(first_tool_calls("choices"),
                        F.array().cast("array<struct<id:string,name:string,arguments:string>>"))
     repeat = _per_agent(agents, agent_col, lambda a: a.repeat_prompt)
-    r = r.withColumn("conversation", build_conversation(system, user, calls, F.col("results"), repeat))
+    r = r.withColumn("conversation", build_conversation(system, user, calls, F.col("results"), repeat, first_text("choices")))
     r = r.withColumn(
         "first_error",
         F.when(F.col("choices").isNull(), F.coalesce(F.col("call_error"), F.lit("no answer"))).when(

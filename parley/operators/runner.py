@@ -10,6 +10,8 @@ a string-to-string SQL function.
 
 from __future__ import annotations
 
+import json
+import re
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from parley.functions.text import NON_PRINTABLE_ASCII, sanitize
 from parley.operators import inference as M
 from parley.sessions import ship_modules
+from parley.sources.stage import once
 
 DEAD_LETTER, PASSTHROUGH, SENTINEL, MESSAGE = "dead_letter", "passthrough", "sentinel", "message"
 FAILED = "failed"
@@ -67,106 +70,106 @@ def apply_agent(df: DataFrame, agent: M.Agent, backend, text_col: str, *, key: s
 
 def run_agents(agents: list[M.Agent], inputs: dict[str, DataFrame], backend,
                tool_results: dict[str, DataFrame] | None = None, *, text_col: str = "raw_data",
-               key: str = "message_id") -> DataFrame:
-    """Run every agent over its input topic and fan its answers out to its hand-off topics.
-
-    ``inputs`` maps topic names to topic DataFrames (``message_id``,
-    ``raw_data``, ``status``). Returns ``(agent, topic, message_id, value,
-    status)``: one row per answer and hand-off topic, a topic listed twice
-    counted once. The model is called once per record, not once per topic.
+               key: str = "message_id", target: str | None = None) -> DataFrame:
+    """Run the agents in order, each over its input topic, and hand every answer to each hand-off topic.
+
+    ``inputs`` maps topic names to topic DataFrames (``key``, ``text_col``,
+    ``status``). An agent may also read a topic that earlier agents hand off
+    to. Returns ``(agent, topic, message_id, value, status)``: one row per
+    answer and hand-off topic, a topic listed twice counted once. Failed rows
+    keep their text and go to the topic ``<agent>.dead_letters``; skipped rows
+    without text go nowhere. The model is called once per record.
+
+    With ``target``, each agent's rows are written there once, in a folder
+    per topic, and a re-run reads them back instead of calling the model.
     """
-    outs = []
+    topics, outs = dict(inputs), []
     for agent in agents:
-        if agent.input_topic not in inputs:
+        if agent.input_topic not in topics:
             raise KeyError(f"no input for topic {agent.input_topic!r} of agent {agent.name}")
-        done = apply_agent(inputs[agent.input_topic], agent, backend, text_col, key=key,
-                           tool_results=(tool_results or {}).get(agent.name))
-        topics = F.array(*[F.lit(t) for t in dict.fromkeys(agent.handoff_topics)])
-        outs.append(done.where(F.col("sink") == "main").select(
-            F.lit(agent.name).alias("agent"), F.explode(topics).alias("topic"), F.col(key).alias("message_id"),
-            "value", "status",
-        ))
+
+        def answers(agent: M.Agent = agent, rows: DataFrame = topics[agent.input_topic]) -> DataFrame:
+            done = apply_agent(rows, agent, backend, text_col, key=key, tool_results=(tool_results or {}).get(agent.name))
+            handoffs = F.array(*[F.lit(t) for t in dict.fromkeys(agent.handoff_topics)]).cast("array<string>")
+            failed = F.array(F.lit(f"{agent.name}.dead_letters"))
+            topic = F.explode(F.when(F.col("sink") == "main", handoffs).otherwise(failed))
+            return done.where((F.col("status") != "skipped") | F.col("value").isNotNull()).select(
+                F.lit(agent.name).alias("agent"), topic.alias("topic"), F.col(key).alias("message_id"), "value", "status")
+
+        spark = topics[agent.input_topic].sparkSession
+        out = once(spark, f"{target}/{agent.name}", answers, ["topic"]) if target else answers()
+        outs.append(out.select("agent", "topic", "message_id", "value", "status"))
+        for topic in dict.fromkeys(agent.handoff_topics):
+            handed = out.where(F.col("topic") == topic).select(
+                F.col("message_id").alias(key), F.col("value").alias(text_col), "status")
+            topics[topic] = topics[topic].unionByName(handed, allowMissingColumns=True) if topic in topics else handed
     result = outs[0]
     for o in outs[1:]:
         result = result.unionByName(o)
     return result
 
 
-# Rows a tool map may hold before it is refused for broadcasting.
-MAX_BROADCAST_ROWS = 200_000
-
+def tool_answer(agent: M.Agent, call: dict, answers: list[dict]) -> str:
+    """The answer to one requested tool call from a row's ``answers``; '{}' when nothing is on file.
 
-def tool_maps(tool_results: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, dict[str, str]]:
-    """``(tool, key, result)`` rows as per-tool dicts, for tools run inside a SQL function.
-
-    A SQL function cannot join, so its tools read small maps shipped to every
-    executor. The size is checked first: beyond ``max_rows`` rows this
-    raises, and the join-based ``predict_with_tools`` must be used instead.
+    Raises for an undeclared tool or arguments that aren't exactly the declared strings.
     """
-    n = tool_results.count()
-    if n > max_rows:
-        raise ValueError(f"tool results hold {n} rows, more than {max_rows}; use predict_with_tools")
-    maps: dict[str, dict[str, str]] = {}
-    for r in tool_results.toLocalIterator():
-        maps.setdefault(r["tool"], {})[r["key"]] = r["result"]
-    return maps
+    spec = next((t for t in agent.tools if t.name == call["name"]), None)
+    if spec is None:
+        raise ValueError(f"unknown tool {call['name']!r}")
+    args = json.loads(call["arguments"])
+    if not isinstance(args, dict) or set(args) != set(spec.parameters) or not all(isinstance(v, str) for v in args.values()):
+        raise ValueError(f"bad arguments for tool {spec.name!r}")
+    wanted = args[spec.key_param]
+    if spec.key_kind != "as_is":
+        wanted = wanted.strip().lower()
+    return next((a["result"] for a in answers if a["tool"] == spec.name and a["key"] == wanted), "{}")
 
 
 def register_agent_function(spark: SparkSession, name: str, agent: M.Agent, backend: M.ChatCompletionsBackend,
-                            render: Callable[[str], str], tools: dict[str, dict[str, str]] | None = None,
-                            key_of: Callable[[str, dict], str | None] | None = None) -> None:
-    """Register ``agent`` as the SQL function ``name(text) -> answer``.
+                            render: Callable[[str], str]) -> None:
+    """Register ``agent`` as the SQL function ``name(text, answers) -> answer``.
 
     The function runs as an Arrow-batched iterator UDF, marked
     non-deterministic so the optimizer never calls it twice for one row. One
     backend client serves a task; at most ``backend.max_in_flight`` calls run
-    at once. ``render`` turns the sanitised input into the user prompt;
-    tools (if the agent has any) are answered from ``tools`` maps, keyed by
-    ``key_of(tool_name, arguments)``. A failing row returns its error text.
+    at once. ``render`` turns the sanitised input into the user prompt.
+    ``answers`` (``array<struct<tool, key, result>>``, may be null) is what
+    the agent's tools can tell about this row: join it in SQL. A failing row,
+    also one with a bad tool call, returns its error text.
     """
-    import json
-    import re
-
     ship_modules(spark)
     non_ascii = re.compile(NON_PRINTABLE_ASCII)
-    maps = spark.sparkContext.broadcast(tools or {})
-    decl = agent.tool_declarations()
-    system, model, max_tokens = agent.system_message, agent.model.model, agent.model.max_tokens
+    declared, system = agent.tool_declarations(), agent.system_message
+    model, max_tokens = agent.model.model, agent.model.max_tokens
+    shown = M.Agent(agent.name, system, agent.model, prompt=None, tools=agent.tools)
     clean_input, repeat = agent.sanitize, agent.repeat_prompt
     call, in_flight, timeout_s = backend._call, backend.max_in_flight, backend.timeout_s
-    run_bounded = M._run_bounded
 
-    def one(text: str | None) -> str | None:
+    def one(row: tuple) -> str | None:
+        text, answers = row
         if text is None:
             return None
-        prompt = render(non_ascii.sub("", text) if clean_input else text)
-        msgs = [{"role": "developer", "content": system, "tool_call_id": None, "tool_calls": None},
-                {"role": "user", "content": prompt, "tool_call_id": None, "tool_calls": None}]
-        row = {"model": model, "max_tokens": max_tokens, "messages": msgs, "tools": decl}
-        choices = call(row)
-        if decl:
-            calls = (sorted(choices, key=lambda c: c["idx"])[0].get("tool_calls") or []) if choices else []
-            msgs.append({"role": "assistant", "content": None, "tool_call_id": None, "tool_calls": calls})
-            for c in calls:
-                args = json.loads(c["arguments"])
-                k = key_of(c["name"], args) if key_of else None
-                msgs.append({"role": "tool", "content": maps.value.get(c["name"], {}).get(k, "{}"),
-                             "tool_call_id": c["id"], "tool_calls": None})
+        msgs = [{"role": "developer", "content": system},
+                {"role": "user", "content": render(non_ascii.sub("", text) if clean_input else text)}]
+        request = {"model": model, "max_tokens": max_tokens, "messages": msgs, "tools": declared}
+        choices = sorted(call(request), key=lambda c: c["idx"])
+        if declared:
+            first = choices[0] if choices else {}
+            calls = first.get("tool_calls") or []
+            msgs = [*msgs, {"role": "assistant", "content": first.get("content") or "", "tool_calls": calls}]
+            found = [] if answers is None else list(answers)
+            msgs += [{"role": "tool", "content": tool_answer(shown, c, found), "tool_call_id": c["id"]} for c in calls]
             if repeat:
                 msgs.append(msgs[1])
-            choices = call({**row, "messages": msgs, "tools": None})
-        return "\n".join((c.get("content") or "") for c in sorted(choices, key=lambda c: c["idx"]))
-
-    def safe(text):
-        try:
-            return one(text)
-        except Exception as e:  # a failing row returns its error; other rows continue
-            return f"{type(e).__name__}: {e}"
+            choices = sorted(call({**request, "messages": msgs, "tools": None}), key=lambda c: c["idx"])
+        return "\n".join((c.get("content") or "") for c in choices)
 
     @F.pandas_udf("string")
-    def agent_fn(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for s in batches:
-            res = run_bounded(safe, list(s), in_flight, timeout_s)
-            yield pd.Series([r if e is None else e for r, e in res])
+    def agent_fn(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, answers in batches:
+            # two calls for an agent with tools, each with its own time limit
+            done = M._run_bounded(one, list(zip(texts, answers, strict=True)), in_flight, timeout_s * (2 if declared else 1))
+            yield pd.Series([r if e is None else e for r, e in done], dtype=object)
 
     spark.udf.register(name, agent_fn.asNondeterministic())

@@ -150,18 +150,20 @@ def message(role: str, content: Column, tool_call_id: Column | None = None, tool
     )
 
 
-def build_conversation(system: Column, prompt: Column, calls: Column, results: Column, repeat_prompt: Column) -> Column:
+def build_conversation(system: Column, prompt: Column, calls: Column, results: Column, repeat_prompt: Column,
+                       reply: Column | None = None) -> Column:
     """Messages of a tool round, in order.
 
-    developer (the system message), user (the prompt), the assistant's tool
-    requests, one tool message per result in call order, then the user prompt
+    developer (the system message), user (the prompt), the assistant's ``reply``
+    text with its tool requests (empty text when it has neither), one tool message per result in call order, then the user prompt
     again when ``repeat_prompt`` is true. ``calls`` is the assistant's list of
     calls; ``results`` is ``array<struct<call_id, content>>`` in call order.
     """
+    text = (F.lit(None) if reply is None else reply).cast("string")
     head = F.array(
         message("developer", system),
         message("user", prompt),
-        message("assistant", F.lit(None), None, calls),
+        message("assistant", F.when(F.size(calls) > 0, text).otherwise(F.coalesce(text, F.lit(""))), None, calls),
     )
     tools = F.transform(F.coalesce(results, F.array().cast("array<struct<call_id:string,content:string>>")),
                         lambda r: message("tool", r.content, r.call_id))

@@ -10,13 +10,15 @@ import json
 import sys
 import threading
 import time
+import urllib.error
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from parley.operators import inference as M
-from parley.operators.tools import ToolSpec
+from parley.operators.runner import apply_failure_policy, register_agent_function, run_agents
+from parley.operators.tools import ToolSpec, build_conversation
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -123,7 +125,7 @@ def test_request_body_follows_the_chat_format():
         {"role": "tool", "content": "r", "tool_call_id": "c0", "tool_calls": None},
     ]}
     body = M.request_body(row)
-    assert body["max_tokens"] == 2048 and body["tools"][0]["function"]["parameters"]["required"] == ["key"]
+    assert body["max_completion_tokens"] == 2048 and body["tools"][0]["function"]["parameters"]["required"] == ["key"]
     assert body["messages"][1]["tool_calls"][0]["function"]["name"] == "lookup"
     assert body["messages"][2]["tool_call_id"] == "c0"
 
@@ -132,8 +134,6 @@ def test_request_body_follows_the_chat_format():
     ("dead_letter", "dead_letter", "raw"), ("passthrough", "main", "raw"), ("sentinel", "main", "failed"),
 ])
 def test_failure_policies(spark, policy, sink, value):
-    from parley.operators.runner import apply_failure_policy
-
     df = spark.createDataFrame([(1, "error", None, "raw", "boom"), (2, "ok", "answer", "raw2", None),
                                 (3, "skipped", None, "raw3", None)],
                                "message_id bigint, status string, answer string, raw_data string, call_error string")
@@ -144,8 +144,6 @@ def test_failure_policies(spark, policy, sink, value):
 
 
 def test_run_agents_calls_once_per_record_and_fans_out(spark):
-    from parley.operators.runner import run_agents
-
     counter = spark.sparkContext.accumulator(0)
     backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
     first = M.Agent(name="a", system_message="A.", model=M.ModelSpec("fake"), prompt=lambda: F.col("input_text"),
@@ -158,17 +156,67 @@ def test_run_agents_calls_once_per_record_and_fans_out(spark):
     out = run_agents([first, second], {"in_a": a, "in_b": b}, backend).collect()
     assert counter.value == 3
     got = sorted((r.agent, r.topic, r.message_id) for r in out)
-    assert got == [("a", "out_1", 1), ("a", "out_1", 2), ("a", "out_2", 1), ("a", "out_2", 2), ("b", "out_3", 9)]
+    assert got == [("a", "a.dead_letters", 3), ("a", "out_1", 1), ("a", "out_1", 2), ("a", "out_2", 1), ("a", "out_2", 2), ("b", "out_3", 9)]
 
 
-def test_agent_as_sql_function(spark):
-    from parley.operators.runner import register_agent_function
+def test_agents_chain_through_topics_and_rerun_without_calls(spark, tmp_path):
+    counter = spark.sparkContext.accumulator(0)
+    backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
+    first, second = (M.Agent(name=n, system_message="A.", model=M.ModelSpec("fake"), prompt=lambda: F.col("input_text"),
+                             input_topic=source, handoff_topics=(sink,)) for n, source, sink in (("a", "start", "middle"), ("b", "middle", "end")))
+    start = spark.createDataFrame([(1, "ok", "x"), (2, "error", "lost")], "message_id bigint, status string, raw_data string")
+    for _ in range(2):
+        out = {(r.topic, r.message_id): r.value for r in run_agents([first, second], {"start": start}, backend, target=f"{tmp_path}/run").collect()}
+        assert set(out) == {("middle", 1), ("a.dead_letters", 2), ("end", 1)}
+        assert out["a.dead_letters", 2] == "lost"
+        assert json.loads(out["end", 1])["prompt"] == out["middle", 1]
+    assert counter.value == 2
+
+
+def test_calls_are_timed_from_their_own_start():
+    out = M._run_bounded(lambda s: time.sleep(s) or s, [0.5, 0.5, 0.5, 9.0, 0.5], 1, 1.0)
+    assert [r for r, _ in out] == [0.5, 0.5, 0.5, None, 0.5] and "timed out" in out[3][1]
+
+
+def test_busy_services_are_asked_again_and_refusals_are_not():
+    asked = []
 
+    def transport(url, body, headers, timeout_s):
+        asked.append(url)
+        if url == "refuses" or len(asked) < 2:
+            raise urllib.error.HTTPError(url, 400 if url == "refuses" else 429, "no", {}, None)
+        return b"{}"
+
+    assert M.ChatCompletionsBackend("busy", transport=transport).post("{}") == "{}" and len(asked) == 2
+    with pytest.raises(urllib.error.HTTPError):
+        M.ChatCompletionsBackend("refuses", transport=transport).post("{}")
+    assert len(asked) == 3
+
+
+def test_tool_round_always_sends_a_valid_assistant_message(spark):
+    calls = "array<struct<id:string,name:string,arguments:string>>"
+    df = spark.sql(f"SELECT cast(array() AS {calls}) AS calls, cast(null AS string) AS text UNION ALL SELECT cast(array() AS {calls}), 'hm'")
+    none = F.array().cast("array<struct<call_id:string,content:string>>")
+    talk = build_conversation(F.lit("s"), F.lit("p"), F.col("calls"), none, F.lit(False), F.col("text"))
+    assert sorted(r.said for r in df.select(talk[2].content.alias("said")).collect()) == ["", "hm"]
+
+
+def test_sql_function_tools_answer_from_the_row(spark):
+    backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(spark.sparkContext.accumulator(0)))
+    register_agent_function(spark, "tool_agent", AGENT, backend, render=lambda text: text)
+    asked = [(i, json.dumps([c])) for i, c in enumerate([["lookup", '{"key": "k1"}'], ["lookup", '{"key": "k2"}'], ["nope", "{}"], ["lookup", "[]"]])]
+    spark.createDataFrame(asked, "id int, t string").createOrReplaceTempView("tool_input")
+    out = [r.a for r in spark.sql("SELECT tool_agent(t, array(struct('lookup' AS tool, 'k1' AS key, 'one' AS result))) AS a FROM tool_input ORDER BY id").collect()]
+    assert [json.loads(a)["tools"] for a in out[:2]] == [["one"], ["{}"]]
+    assert "unknown tool" in out[2] and "bad arguments" in out[3]
+
+
+def test_agent_as_sql_function(spark):
     counter = spark.sparkContext.accumulator(0)
     backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
     register_agent_function(spark, "echo_agent", PLAIN, backend, render=lambda text: "Q: " + text)
     spark.createDataFrame([("héllo",), ("two",)], "raw_data string").createOrReplaceTempView("echo_input")
-    rows = spark.sql("SELECT raw_data, echo_agent(raw_data) AS answer FROM echo_input").collect()
+    rows = spark.sql("SELECT raw_data, echo_agent(raw_data, null) AS answer FROM echo_input").collect()
     answers = {r.raw_data: json.loads(r.answer)["prompt"] for r in rows}
     assert answers == {"héllo": "Q: hllo", "two": "Q: two"}
     assert counter.value == 2
