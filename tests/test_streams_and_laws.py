@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same, spark_rows
 from parley.operators import intake as I
+from parley.operators.activity import audience
 from parley.plans import agents, hotel, intake, lookups, streams
 from parley.sources import stage
+from parley.streaming.audience import audience_stream
 
 
 def test_lead_stream_equals_batch_intake_after_restart(spark, odd):
@@ -30,6 +32,30 @@ def test_audience_stream_emits_closed_windows_of_the_batch_audience(spark, odd):
     assert_same(spark_rows(got, want.columns), spark_rows(want, want.columns), "audience stream")
 
 
+def test_audience_stream_over_many_batches(spark, sf001, tmp_path):
+    activity = spark.read.parquet(f"{sf001}/hotel_activity.parquet")
+    bounds = activity.select(F.unix_micros(F.col("received_ts").cast("timestamp")).alias("t")).approxQuantile("t", [i / 8 for i in range(1, 8)], 0.001)
+    received = F.unix_micros(F.col("received_ts").cast("timestamp"))
+    for i, (a, b) in enumerate(zip([-1.0, *bounds], [*bounds, float("inf")], strict=True)):
+        activity.where((received > a) & (received <= b)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    for _ in range(2):
+        source = spark.readStream.schema(activity.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+        query = audience_stream(source).writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state")
+        query.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/out")
+    closed = activity.agg(F.max("activity_ts")).first()[0] - dt.timedelta(hours=96)
+    want = hotel.hotel_audience_build(spark, sf001).where(F.col("activity_ts") + F.expr("INTERVAL 24 HOURS") < F.lit(closed))
+    assert_same(spark_rows(got, want.columns), spark_rows(want, want.columns), "audience stream in batches")
+
+
+def test_short_audience_windows(spark):
+    rows = [(1, "view", 1), (2, "book", 11), (3, "view", 6), (4, "view", 12)]
+    activity = spark.createDataFrame(rows, "activity_id long, activity_type string, hour int").selectExpr(
+        "activity_id", "activity_type", "'g@x.org' AS guest_email", "'H1' AS hotel_id", "make_timestamp_ntz(2025, 1, 2, hour, 0, 0) AS activity_ts")
+    assert {r.activity_id for r in audience(activity, 6).collect()} == {1, 4}
+    assert {r.activity_id for r in audience(activity, 24).collect()} == {4}
+
+
 def test_write_once_never_writes_twice(spark, tmp_path):
     df = spark.range(5)
     target = f"file://{tmp_path}/t/run=1"
