@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions import json as J
-from parley.functions.text import norm_email, sanitize
+from parley.functions.text import domain_key, email_domain, norm_email, sanitize
 from parley.operators import inference as M
 from parley.operators import lookups as L
 from parley.operators import prompts as P
@@ -28,7 +28,7 @@ from parley.plans import catalog, stages
 from parley.sources import stage
 from parley.sources.tables import read_table
 
-NO_REVIEWS = "No reviews found for this hotel."
+NO_REVIEWS = "No reviews found"
 
 
 # ----------------------------------------------------------------------------- tool answers
@@ -47,7 +47,11 @@ def hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: int = 5)
 
 
 def build_lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) -> DataFrame:
-    """Answers of the four lead tools, one JSON text per (tool, key)."""
+    """Answers of the four lead tools, one JSON text per (tool, key).
+
+    Profiles are kept per email of a lead or contact: the person by email, the company by the
+    domain of the lead's newest message (its website, else its email), like ``lookup_company_profile``.
+    """
     crm = L.crm_history_by_email(L.crm_current(read_table(spark, tables_dir, "crm_interactions")))
     crm = crm.select(
         F.lit("lookup_crm_history").alias("tool"),
@@ -56,16 +60,23 @@ def build_lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int =
     )
     person = L.contact_latest(read_table(spark, tables_dir, "contacts"))
     company = L.company_latest(read_table(spark, tables_dir, "companies"))
-    by_id = company.select(
-        "company_id", F.struct("name", "industry", "sector", "employee_count", "annual_revenue", "company_type",
+    by_domain = company.select(
+        F.col("domain_key").alias("domain"), F.struct("name", "industry", "sector", "employee_count", "annual_revenue", "company_type",
                                "headquarters", "technologies", "funding", "open_positions").alias("company")
-    ).dropDuplicates(["company_id"])
-    profile = person.join(by_id, "company_id", "left").select(
+    )
+    leads = stages.leads(spark, tables_dir).where(F.col("status") == OK)
+    asked = leads.select(norm_email("email").alias("email_norm"), domain_key("company_website", "email").alias("domain"),
+                         "message_id")
+    asked = asked.unionByName(person.select("email_norm", email_domain("email_norm").alias("domain")), allowMissingColumns=True)
+    asked = asked.where(F.col("email_norm").isNotNull()).groupBy("email_norm").agg(
+        F.max_by("domain", F.struct(F.col("domain").isNotNull(), "message_id")).alias("domain"))
+    found = asked.join(person, "email_norm", "left").join(by_domain, "domain", "left")
+    profile = found.where(F.col("contact_id").isNotNull() | F.col("company").isNotNull()).select(
         F.lit("lookup_company_profile").alias("tool"),
         F.col("email_norm").alias("key"),
         F.to_json(F.struct(
-            F.struct("full_name", "job_title", "linkedin_url", "twitter_handle", "location", "work_phone",
-                     "employment_history").alias("person"),
+            F.when(F.col("contact_id").isNotNull(), F.struct("full_name", "job_title", "linkedin_url", "twitter_handle", "location", "work_phone",
+                     "employment_history")).alias("person"),
             F.col("company"),
         )).alias("result"),
     )
@@ -90,12 +101,15 @@ def build_hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: in
             F.lit(NO_REVIEWS),
         ).alias("result"),
     )
-    amenities = L.hotel_amenities(read_table(spark, tables_dir, "hotels")).select(
+    hotels = read_table(spark, tables_dir, "hotels")
+    unreviewed = hotels.select(F.col("hotel_id").alias("key")).distinct().join(reviews, "key", "left_anti").select(
+        F.lit("getHotelReviews").alias("tool"), "key", F.lit(NO_REVIEWS).alias("result"))
+    amenities = L.hotel_amenities(hotels).select(
         F.lit("getHotelAmenities").alias("tool"),
         F.col("hotel_id").alias("key"),
         F.array_join("amenities", ", ").alias("result"),
     )
-    return reviews.unionByName(amenities)
+    return reviews.unionByName(unreviewed).unionByName(amenities)
 
 
 def recorded(spark: SparkSession, tables_dir: str, key: str = "lead_message_id") -> M.RecordedReplies:
@@ -155,6 +169,12 @@ def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, params
     return stage.once(spark, target, build, partition_by=["status"])
 
 
+def _caller(backend, *agents: M.Agent) -> str:
+    """What answers depend on besides the input: backend, its address, and each agent's model and wording."""
+    said = [(a.name, a.model, a.system_message, str(a.prompt())) for a in agents]
+    return f"{type(backend).__name__}:{getattr(backend, 'url', '')}:{said}"
+
+
 def _finish(df: DataFrame, value_ok: Column) -> DataFrame:
     """Topic value per row: the stage output when ok, the original message otherwise."""
     return df.withColumn("value", F.when(F.col("status") == OK, value_ok).otherwise(F.col("raw_data")))
@@ -182,7 +202,7 @@ def lead_research_job(spark: SparkSession, tables_dir: str, backend=None) -> Dat
     backend = backend or recorded(spark, tables_dir)
     cols = ["message_id", "value", "call_error", "status"]
     build = lambda: research(stages.leads(spark, tables_dir), backend, lead_tool_results(spark, tables_dir)).select(*cols)
-    return _publish_topic(spark, build, "lead_research_job", tables_dir, type(backend).__name__).select(*cols)
+    return _publish_topic(spark, build, "lead_research_job", tables_dir, _caller(backend, catalog.RESEARCH)).select(*cols)
 
 
 def _evaluation_json() -> Column:
@@ -200,11 +220,15 @@ def score(researched: DataFrame, backend, key: str = "message_id") -> DataFrame:
     strict JSON object is an error. The output document holds lead_data and
     lead_evaluation only.
     """
-    r = J.extract(researched, "doc", [("_lead", "$.lead_data", "variant")])
+    lacks = (F.col("status") == OK) & F.col("context").isNull()
+    r = researched.withColumn("status", F.when(lacks, F.lit(ERROR)).otherwise(F.col("status")))
+    r = J.extract(r, "doc", [("_lead", "$.lead_data", "variant")])
     r = r.withColumn("lead_json", P.lead_json(F.col("_lead"))).withColumn(
         "context_text", sanitize(F.col("context"))
     ).withColumn("prompt", catalog.SCORING.prompt())
     out = M.predict(r, catalog.SCORING, backend, key=key)
+    unread = (F.col("status") == ERROR) & F.col("context").isNull()
+    out = out.withColumn("call_error", F.when(unread, F.coalesce("call_error", F.lit("no context"))).otherwise(F.col("call_error")))
     out = J.parse_strict(out, "answer", "_eval", objects_only=True)
     out = add_evaluation(out, "_eval")
     out = out.withColumn(
@@ -215,9 +239,9 @@ def score(researched: DataFrame, backend, key: str = "message_id") -> DataFrame:
 
 
 def researched_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ok leads with their recorded research report as ``context`` (research replayed)."""
+    """Ok leads with their recorded research report as ``context`` (research replayed); null without one."""
     leads = stages.leads(spark, tables_dir).where(F.col("status") == OK)
-    return leads.join(research_reports(spark, tables_dir).drop("reply_id"), "message_id")
+    return leads.join(research_reports(spark, tables_dir).drop("reply_id"), "message_id", "left")
 
 
 SCORED_OUT = ["message_id", "score", "score_value", "next_step", "talking_points", "value", "call_error", "status"]
@@ -231,7 +255,7 @@ def lead_scoring_job(spark: SparkSession, tables_dir: str, backend=None) -> Data
         out = score(researched_leads(spark, tables_dir), backend)
         return out.withColumn("score_value", J.integer_text(F.col("score"))).select(*SCORED_OUT)
 
-    return _publish_topic(spark, build, "lead_scoring_job", tables_dir, type(backend).__name__).select(*SCORED_OUT)
+    return _publish_topic(spark, build, "lead_scoring_job", tables_dir, _caller(backend, catalog.SCORING)).select(*SCORED_OUT)
 
 
 CAMPAIGN_OUT = ["message_id", "campaign_type", "emails", "value", "call_error", "status"]
@@ -247,7 +271,7 @@ def _campaign_inputs(scored: DataFrame, labels: str | tuple[str, ...]) -> DataFr
     routed = scored.where((F.col("status") == OK) & F.col("next_step").isin(*labels))
     routed = J.extract(routed, "doc", [("_lead", "$.lead_data", "variant"), ("_ev", "$.lead_evaluation", "variant")])
     return routed.withColumn("lead_json", P.lead_json(F.col("_lead"))).withColumn(
-        "evaluation_json", sanitize(F.to_json(F.col("_ev")))
+        "evaluation_json", P.lead_json(F.col("_ev"))
     )
 
 
@@ -305,7 +329,7 @@ def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job:
         routed = _campaign_inputs(stages.scored(spark, tables_dir), label).withColumn("email_key", norm_email("email"))
         return campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "message_id").select(*CAMPAIGN_OUT)
 
-    return _publish_topic(spark, build, job, tables_dir, type(backend).__name__).select(*CAMPAIGN_OUT)
+    return _publish_topic(spark, build, job, tables_dir, _caller(backend, agent)).select(*CAMPAIGN_OUT)
 
 
 def active_outreach_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -338,7 +362,7 @@ def hotel_insights_job(spark: SparkSession, tables_dir: str, backend=None) -> Da
         requests = stages.hotel_requests(spark, tables_dir)
         return hotel_insights(requests, backend, hotel_tool_results(spark, tables_dir)).select(*HOTEL_OUT)
 
-    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, type(backend).__name__).select(*HOTEL_OUT)
+    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, _caller(backend, catalog.HOTEL)).select(*HOTEL_OUT)
 
 
 def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -352,7 +376,7 @@ def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> Data
     """
     backend = backend or recorded(spark, tables_dir)
     tools = lead_tool_results(spark, tables_dir)
-    run = type(backend).__name__
+    run = _caller(backend, catalog.RESEARCH, catalog.SCORING, catalog.OUTREACH, catalog.NURTURE)
     researched = _publish_topic(
         spark,
         lambda: research(stages.leads(spark, tables_dir), backend, tools).select(

@@ -35,7 +35,7 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/parley/{job}"
 
 
-FORMAT = 1
+FORMAT = 2
 """Version of what stage tables hold. Raise it when a change makes stored output wrong; other edits keep it."""
 
 
