@@ -413,7 +413,8 @@ def tool_lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     calls = resolve_tool_calls(read_table(spark, tables_dir, "model_replies").where(F.col("call_no") == 1))
     ok = calls.where(F.col("status") == "ok").select("agent", "tool", F.col("lookup_key").alias("key"))
-    keys = lead_tool_results(spark, tables_dir).unionByName(hotel_tool_results(spark, tables_dir)).select(
+    answers = lead_tool_results(spark, tables_dir).unionByName(hotel_tool_results(spark, tables_dir))
+    keys = answers.where(~F.col("result").eqNullSafe(NO_REVIEWS)).select(
         "tool", "key", F.lit(True).alias("hit"))
     j = ok.join(keys, ["tool", "key"], "left")
     return j.groupBy("agent", "tool").agg(
@@ -488,17 +489,21 @@ RECORDED_CHAIN_COVERAGE_SQL = _coverage_sql()
 
 
 def _hit_rate_sql() -> str:
-    from parley.plans.lookups import CRM_CURRENT_CTE, PAGE_TEXT_CTE
+    from parley.plans.lookups import COMPANY_LATEST_CTE, CRM_CURRENT_CTE, PAGE_TEXT_CTE, _ok_leads_sql, domain_key_sql
     from parley.plans.replies import TOOL_CALLS_CTE
 
-    return f"""WITH {TOOL_CALLS_CTE}, {CRM_CURRENT_CTE}, {PAGE_TEXT_CTE},
+    return f"""WITH {TOOL_CALLS_CTE}, {CRM_CURRENT_CTE}, {PAGE_TEXT_CTE}, {_ok_leads_sql()}, {COMPANY_LATEST_CTE},
+lead_domains AS (
+  SELECT lower(trim(email)) AS k, arg_max({domain_key_sql('company_website', 'email')}, message_id) AS domain
+  FROM ok_leads WHERE email IS NOT NULL GROUP BY 1),
 tool_keys AS (
   SELECT DISTINCT 'lookup_crm_history' AS tool, lower(trim(contact_email)) AS k FROM crm_current
   WHERE contact_email IS NOT NULL AND NOT contains(lower(trim(contact_email)), ' at ')
   UNION SELECT DISTINCT 'lookup_company_profile', lower(trim(work_email)) FROM contacts WHERE work_email IS NOT NULL
+  UNION SELECT 'lookup_company_profile', k FROM lead_domains JOIN company_latest ON domain_key = lead_domains.domain
   UNION SELECT DISTINCT 'lookup_website', host FROM page_text WHERE host IS NOT NULL
   UNION SELECT DISTINCT 'lookup_recent_posts', lower(trim(author_email)) FROM social_posts WHERE author_email IS NOT NULL
-  UNION SELECT DISTINCT 'getHotelReviews', hotel_id FROM hotel_reviews
+  UNION SELECT DISTINCT 'getHotelReviews', hotel_id FROM hotel_reviews WHERE review_text <> ''
   UNION SELECT DISTINCT 'getHotelAmenities', hotel_id FROM hotels)
 SELECT r.agent, r.tool, count(*) AS calls, count(k.k) AS hits, count(k.k) / count(*) AS hit_rate
 FROM resolved r LEFT JOIN tool_keys k ON k.tool = r.tool AND k.k = r.lookup_key
