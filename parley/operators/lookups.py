@@ -2,8 +2,8 @@
 
 Each lookup first reduces its table to **one row per key**, then left-joins it
 to the requests, so a lookup never multiplies or loses input rows and a miss
-is a null (or empty) result. Reductions use hash aggregation with map-side
-partial aggregation (``max_by`` over an ordering struct), which stays
+is a null (or empty) result. Reductions use map-side partial
+aggregation (``max_by`` over an ordering struct), which stays
 balanced when one key holds a large share of the rows. Top-k lists use a
 two-stage ranking over salted sub-groups, so a hot key is ranked by many
 tasks before its few survivors meet.
