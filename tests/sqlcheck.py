@@ -52,7 +52,7 @@ def assert_same(got, want, label=""):
     raise AssertionError(f"{label}: {len(g)} rows vs {len(w)} expected\nonly spark: {only_g}\nonly duckdb: {only_w}")
 
 
-TABLES = ["lead_inbox", "lead_scores", "hotel_requests", "model_replies", "companies", "contacts",
+TABLES = ["lead_inbox", "lead_scores", "hotel_requests", "audience_requests", "model_replies", "companies", "contacts",
           "crm_interactions", "crawled_pages", "social_posts", "hotels", "hotel_reviews", "hotel_activity"]
 
 
