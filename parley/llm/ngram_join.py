@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.llm.components import components
+from parley.llm.rows import numbered, unused_name
 from parley.llm.scratch import save
 from parley.llm.words import mix, portions, shingle_sets
 from parley.sessions import ship_modules
@@ -188,12 +189,15 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Two documents link when their sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` hundredths. A text with fewer words is one shingle; one without words (or
     null) links with nothing and is its own component. Repeated rows link like any equal texts;
-    null ids never name a component unless all its ids are null. ``docs`` needs ``doc_id`` and
-    ``text`` and must give the same rows in the same order each time it is read, as files do.
+    null ids never name a component unless all its ids are null. ``docs`` needs ``doc_id`` and ``text``.
     """
-    spark = docs.sparkSession
+    return _components_of(numbered(docs.select("doc_id", F.col("text").cast("string").alias("text")), "row_id"), words, percent)
+
+
+def _components_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``similarity_components`` of numbered texts: ``row_id``, ``doc_id``, ``text``."""
+    spark = texts.sparkSession
     ship_modules(spark)
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.col("text").cast("string").alias("text"))
     told = save(texts.select("row_id", "text").mapInArrow(lambda b: _describe(b, words), "row_id long, n_shingles long, node long, token long, seen long"), "sets")
     rows = told.where("row_id is not null").select("row_id", "n_shingles", "node")
     top = told.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "token").limit(MOST_FREQUENT).toPandas()
@@ -242,9 +246,10 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Documents without words are no copies of each other and all stay.
     """
-    groups = similarity_components(docs, words, percent)
+    row = unused_name(docs, "row_id")
+    rows = numbered(docs, row)
+    groups = _components_of(rows.select(F.col(row).alias("row_id"), "doc_id", F.col("text").cast("string").alias("text")), words, percent)
     keep = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     alone = groups.where("n_shingles = 0").select("row_id")
     chosen = groups.where("n_shingles > 0").groupBy("component_id").agg(keep.alias("k")).select("k.row_id")
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    return rows.join(alone.unionByName(chosen).withColumnRenamed("row_id", "_row"), "_row", "left_semi").drop("_row")
+    return rows.join(alone.unionByName(chosen).withColumnRenamed("row_id", row), row, "left_semi").select(*docs.columns)

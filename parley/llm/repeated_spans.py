@@ -104,17 +104,18 @@ def remove_repeated_spans(docs: DataFrame, removed: str | None = None, sentences
     ``removed`` names an additional column for the number of bytes taken out. Texts that repeat
     nothing stay as they are, as do null, empty and very short ones; a text that is a whole copy
     becomes empty. Of rows with the same id the first in the table comes first; null ids come last.
-    ``docs`` needs ``doc_id`` and ``text`` and must be a table or files (see ``numbered``).
+    ``docs`` needs ``doc_id`` and ``text``.
     """
     ship_modules(docs.sparkSession)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    row, cuts = unused_name(docs, "row"), unused_name(docs, "cuts")
+    rows = numbered(docs, row)
+    texts = rows.select(F.col(row).alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = texts.mapInArrow(lambda b: _runs(b, sentences, words), "row long, doc_id long, run long, start int, stop int")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "start")
     same = Window.partitionBy("run", F.when(F.col("run").isNull(), F.col("row")))
     spans = runs.withColumn("first", F.min(place).over(same)).where(F.col("run").isNull() | (place != F.col("first")))
-    row, cuts = unused_name(docs, "row"), unused_name(docs, "cuts")
     spans = spans.groupBy(F.col("row").alias(row)).agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias(cuts))
-    both = numbered(docs, row).join(spans, row, "left")
+    both = rows.join(spans, row, "left")
     changed = F.col(cuts).isNotNull()
     text = F.when(changed, _without(F.when(changed, F.col("text")), F.when(changed, F.col(cuts)))).otherwise(F.col("text"))
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]

@@ -106,15 +106,17 @@ def reshard(docs: DataFrame, old_shards: int, shards: int, path: str, old: Colum
     Added columns: ``shard`` and ``slot``, the place in the shard (from 0, without gaps). ``old`` says in which
     of ``old_shards`` a row lies now; by default they divide the hash range of the texts. A null text has no
     bytes. Equal texts share a shard unless they alone have over a quarter of a shard's bytes or rows.
-    ``docs`` needs ``text`` and must be a table or files.
+    ``docs`` needs ``text``.
     """
     spark = docs.sparkSession
+    row, key = unused_name(docs, "row"), unused_name(docs, "block")
+    docs = numbered(docs, row)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = F.octet_length(text) + ROW_BYTES
     hashed = F.xxhash64(text)
     bucket = F.pmod(hashed, F.lit(BLOCKS))
     old = (F.floor(bucket * old_shards / BLOCKS) if old is None else old).cast("int")
-    rows = save(docs.select(F.monotonically_increasing_id().alias("row"), hashed.alias("hash"), size.cast("long").alias("size"), old.alias("old")), "sizes")
+    rows = save(docs.select(F.col(row).alias("row"), hashed.alias("hash"), size.cast("long").alias("size"), old.alias("old")), "sizes")
     total = rows.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).first()
     most_bytes, most_rows = (max(1, (total[c] or 0) // (4 * shards)) for c in ("bytes", "rows"))
     copies = rows.groupBy("hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).where((F.col("rows") > 1) & ((F.col("bytes") > most_bytes) | (F.col("rows") > most_rows)))
@@ -135,9 +137,8 @@ def reshard(docs: DataFrame, old_shards: int, shards: int, path: str, old: Colum
         j = placed[r["block"]]
         plan.append((r["block"], j, upto[j]))
         upto[j] += r["rows"]
-    row, key = unused_name(docs, "row"), unused_name(docs, "block")
     where = spark.createDataFrame(plan, f"{key} long, shard int, before long")
-    moved = numbered(docs, row).withColumn(key, block(hashed, F.col(row), old)).join(where, key)
+    moved = docs.withColumn(key, block(hashed, F.col(row), old)).join(where, key)
     moved = moved.repartitionByRange("shard", key)
     order = Window.partitionBy("shard", key).orderBy(row)
     moved = moved.withColumn("slot", F.col("before") + F.row_number().over(order) - 1).drop(row, key, "before")

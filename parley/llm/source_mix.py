@@ -43,13 +43,17 @@ def mix_plan(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFram
     and ``copies``. The mix holds ``share`` times the words of ``docs``; sources, in code point order
     with null last, weigh 3, 1, 2, repeating; none gives more than ``most`` times its words, so no
     document is taken more than ``ceil(most)`` times. A null text has no words. ``docs`` needs ``doc_id``,
-    ``text`` and ``source`` and must be a table or files (see ``rows.numbered``). One row per source
-    passes through the driver.
+    ``text`` and ``source``. One row per source passes through the driver.
     """
+    return _plan(numbered(docs.select("doc_id", "text", "source"), "row"), share, most)
+
+
+def _plan(docs: DataFrame, share: float, most: float = 2.0) -> DataFrame:
+    """``mix_plan`` of numbered documents: ``row``, ``doc_id``, ``text``, ``source``."""
     spark = docs.sparkSession
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / F.lit(float(1 << 53))
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = save(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string"), size.alias("size"), chance.alias("u")), "sizes")
+    rows = save(docs.select("row", "doc_id", F.col("source").cast("string"), size.alias("size"), chance.alias("u")), "sizes")
 
     found = rows.groupBy("source").agg(F.sum("size")).collect()
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
@@ -97,6 +101,7 @@ def mixture_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed(docs: DataFrame, share: float = 1.5) -> DataFrame:
     """The mix itself: each row of ``docs`` as many times as ``mix_plan`` takes it."""
     row, copies = unused_name(docs, "row"), unused_name(docs, "copies")
-    plan = mix_plan(docs, share).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
-    taken = numbered(docs, row).join(plan, row)
+    rows = numbered(docs, row)
+    plan = _plan(rows.select(F.col(row).alias("row"), "doc_id", "text", "source"), share).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
+    taken = rows.join(plan, row)
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(row, copies)

@@ -40,10 +40,10 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
-def _first_captures(pages: DataFrame) -> DataFrame:
+def _first_captures(pages: DataFrame, row: str) -> DataFrame:
     """``row``, ``refers_to``, ``refers_row`` of every capture that repeats an earlier payload."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes"))
+    rows = pages.select(F.col(row).alias("row"), "page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes"))
     rows = save(rows.where(F.col("bytes") >= REVISIT_FROM), "digests")
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "row"))
     again = rows.groupBy("digest").agg(first.alias("f"), F.count("*").alias("n")).where("n > 1")
@@ -84,8 +84,9 @@ def write_archives(pages: DataFrame, captured: Column, path: str) -> None:
     an empty payload; a null URL or id leaves its field out. Spaces and control characters leave URLs.
     """
     row = unused_name(pages, "row")
-    repeats = _first_captures(pages).withColumnRenamed("row", row)
-    whole = numbered(pages.select("page_id", "url", "html", captured.alias("captured")), row).join(repeats, row, "left")
+    pages = numbered(pages, row)
+    repeats = _first_captures(pages, row).withColumnRenamed("row", row)
+    whole = pages.select(row, "page_id", "url", "html", captured.alias("captured")).join(repeats, row, "left")
     size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     records = whole.sortWithinPartitions(F.coalesce(url_key(F.regexp_replace("url", r"[\x00-\x20\x7F]", "")), F.lit("")), F.date_trunc("second", "captured"), "page_id", row)
     per_file = max(1, int(ARCHIVE_BYTES / (size + 800)))

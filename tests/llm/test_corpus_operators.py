@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -15,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parley.llm import attention_net, byte_tokens, edit_fingerprint, exact_search, ngram_join, quality, repeated_spans, resharding, source_mix, toxicity, warc
-from parley.llm.scratch import new_folder
+from parley.llm.rows import numbered
+from parley.llm.scratch import new_folder, save
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row int, block string"
 
@@ -65,6 +67,44 @@ def test_one_document_of_each_group_stays(docs):
     assert ids.count(3) == 1 and None not in ids
 
 
+@pytest.fixture
+def dealt_anew(spark, monkeypatch):
+    """Files are divided among tasks in another way after each stored table, as when cores come or go."""
+    size, sizes = "spark.sql.files.maxPartitionBytes", itertools.cycle(["2k", "128m", "9k"])
+
+    def stored(df, name):
+        out = save(df, name)
+        spark.conf.set(size, next(sizes))
+        return out
+
+    for module in (ngram_join, resharding, source_mix, warc):
+        monkeypatch.setattr(module, "save", stored)
+    yield
+    spark.conf.unset(size)
+
+
+def test_rows_keep_their_numbers_when_files_are_dealt_anew(spark, docs, dealt_anew):
+    files = save(docs.repartition(7, "doc_id"), "docs")
+    for table in (files, docs, files.select("doc_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("text"))):
+        rows = numbered(table, "n").select("n", "doc_id", "text")
+        told = []
+        for size in ("2k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            told.append(sorted(rows.select("*").collect(), key=lambda r: r["n"]))
+        assert told[0] == told[1] and len({r["n"] for r in told[0]}) == table.count()
+
+
+def test_results_hold_when_files_are_dealt_anew(spark, docs, dealt_anew):
+    files = save(docs.repartition(7, "doc_id"), "docs")
+    kept = [r["doc_id"] for r in ngram_join.one_of_each_group(files).collect()]
+    assert sorted(kept) == sorted(r["doc_id"] for r in ngram_join.one_of_each_group(docs).collect())
+    assert {0, 1, 2, 15, 16, 17, 18} <= set(kept) and not {12, 13, 14, 19, 20} & set(kept)
+    pages = files.select(F.col("doc_id").alias("page_id"), F.lit("http://a.b/").alias("url"), F.col("text").alias("html")).where("page_id != 3")
+    path = new_folder(spark, "archives")
+    warc.write_archives(pages, F.timestamp_seconds("page_id"), path)
+    assert {r["page_id"]: r["refers_to"] for r in warc.capture_index(spark, path).collect() if r["refers_to"] is not None} == {12: 0, 13: 0}
+
+
 def test_repeated_passage_stays_once(docs):
     cut = repeated_spans.remove_repeated_spans(docs, removed="gone").toPandas()
     middle = " ".join(words(1000, 60).split()[15:45])
