@@ -8,8 +8,9 @@ deletions or changes soon fall in step again, so their edit distance becomes a H
 between what they wrote. A key made of a random sample of the steps is then often equal for similar
 blocks. A block gives four such keys; the smallest hashes in 64 classes form the fingerprint.
 
-The likeness of two fingerprints is the share of classes in which they agree. Copies are found by
-bands of four classes and checked by their likeness.
+The likeness of two fingerprints is the share of classes in which they agree. Fingerprints that are
+alike agree in so many classes that, with the classes dealt to one group fewer, two of them lie in one
+group. So they meet on pairs of classes, and none is missed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from parley.llm.components import components
 from parley.llm.scratch import save
 from parley.llm.words import mix, portions
 from parley.sessions import ship_modules
@@ -33,7 +35,8 @@ KEYS = 4
 BLOCK = 48
 LONGEST = 128
 WALKED_AT_ONCE = 1 << 15
-BAND = 4
+LEVELS = (1, 3, 5, 9, 17, 33, 49, 61, CLASSES + 1)
+"""Fingerprints meet on keys made for the larger number of classes with a key; each level begins at one of these."""
 
 _rng = np.random.default_rng(20)
 MOVES = _rng.integers(0, 1 << 32, 3 * LONGEST, dtype=np.uint32) | np.uint32(1)
@@ -168,28 +171,74 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([h for p in parts for h in p], pa.string())
 
 
+def _meeting_keys(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Keys of which any two fingerprints that are at least ``least`` alike share one."""
+    levels = []
+    for lo, end in zip(LEVELS[:-1], LEVELS[1:], strict=True):
+        agree = max(1, int(np.ceil(least * lo - 1e-9)))
+        i, j = np.triu_indices(CLASSES, 1)
+        same = i % max(1, agree - 1) == j % max(1, agree - 1)
+        i, j = (i[same], j[same]) if agree > 1 else (np.arange(CLASSES),) * 2
+        levels.append((lo, end, i, j, mix((np.uint64(lo) << np.uint64(16)) + (i * CLASSES + j).astype(np.uint64))))
+    for batch in (b.slice(a, 500) for b in batches for a in range(0, len(b), 500)):
+        prints = np.frombuffer(bytes.fromhex("".join(batch["print"].to_pylist())), ">u2").reshape(-1, CLASSES).astype(np.uint64)
+        node, used = batch["node"].to_numpy(), (prints != 0).sum(1)
+        for lo, end, i, j, salt in levels:
+            own = np.flatnonzero((used < end) & (used >= least * lo - 1e-9))
+            a, b = prints[own][:, i], prints[own][:, j]
+            row, col = np.nonzero((a != 0) & (b != 0))
+            key = mix(salt[col] + (a[row, col] << np.uint64(16)) + b[row, col])
+            yield pa.record_batch([key.view(np.int64), node[own[row]]], ["key", "node"])
+
+
+def _likeness(a: str, b: str):
+    """``likeness`` of two columns of fingerprints that have keys."""
+    classes = F.sequence(F.lit(0), F.lit(CLASSES - 1))
+    x, y = (lambda i, c=c: F.substring(c, i * 4 + 1, F.lit(4)) for c in (a, b))
+    used = F.size(F.filter(classes, lambda i: (x(i) != "0000") | (y(i) != "0000")))
+    return F.size(F.filter(classes, lambda i: (x(i) == y(i)) & (x(i) != "0000"))) / used
+
+
 def near_copies(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``doc_id``, ``copy_of``, ``likeness``: documents whose fingerprint is at least ``least`` like that of an earlier one.
+    """``doc_id``, ``copy_of``, ``likeness``: every document of a class but the first, which it is a copy of.
+
+    Documents link when their fingerprints are at least ``least`` (over 0) alike; a class is what links
+    connect, so a copy of a copy can be less like the first. The first has the smallest id. Null ids are
+    copies like others, but never the first unless all ids of a class are null; such a class has no rows.
+    Empty texts are no copies.
 
-    Documents that agree in a band of classes are compared with the smallest id of the band, never
-    with each other, so a group of copies gives as many comparisons as it has members and bands.
+    Equal fingerprints count as one. Those that share a key are compared with the smallest of them, then
+    with each other as far as they aren't connected by then.
     """
     ship_modules(docs.sparkSession)
-    prints = save(docs.where("doc_id is not null").select("doc_id", _fingerprint(F.col("text").cast("string")).alias("print")), "prints")
-    width = 4 * BAND
-    bands = F.transform(F.sequence(F.lit(0), F.lit(CLASSES // BAND - 1)), lambda i: F.struct(i.alias("i"), F.substring("print", i * width + 1, F.lit(width)).alias("key")))
-    keys = prints.select("doc_id", F.explode(bands).alias("band")).where(F.col("band.key") != "0" * width)
-    heads = keys.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(heads, "band").where("doc_id > copy_of").select("doc_id", "copy_of").distinct()
-    both = pairs.join(prints, "doc_id").join(prints.toDF("copy_of", "other"), "copy_of")
-    classes = F.sequence(F.lit(0), F.lit(CLASSES - 1))
-
-    def value(prints: str, i):
-        return F.substring(prints, i * 4 + 1, F.lit(4))
-
-    used = F.size(F.filter(classes, lambda i: (value("print", i) != "0000") | (value("other", i) != "0000")))
-    same = F.size(F.filter(classes, lambda i: (value("print", i) == value("other", i)) & (value("print", i) != "0000")))
-    return both.select("doc_id", "copy_of", (same / used).alias("likeness")).where(F.col("likeness") >= least)
+    prints = docs.select("doc_id", _fingerprint(F.col("text").cast("string")).alias("print")).where(F.col("print") != "0000" * CLASSES)
+    prints = save(prints.withColumn("node", F.xxhash64("print")), "prints")
+    nodes = prints.select("node", "print").distinct()
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b")
+        return both.where(_likeness("x", "y") >= least).select("a", "b")
+
+    pair = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
+    keys = save(nodes.mapInArrow(lambda b: _meeting_keys(b, least), "key long, node long"), "keys")
+    heads = keys.groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = save(keys.alias("l").join(heads.alias("r"), "key").where("l.node != r.node").select(*pair).distinct(), "pairs")
+    links = save(alike(first), "links")
+    roots = save(components(links), "roots")
+
+    lists = keys.join(heads.select("key"), "key", "left_semi").join(roots, "node", "left")
+    placed = save(lists.withColumn("root", F.coalesce("root", "node")), "lists")
+    main = placed.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root")).alias("m"), F.count("*").alias("roots"))
+    others = placed.join(main.where("roots > 1").select("key", F.col("m.root").alias("main")), "key").where("root != main").drop("main")
+    rest = others.alias("l").join(placed.alias("r"), "key").where("l.root != r.root").select(*pair).distinct()
+    rest = save(rest.join(first, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        roots = save(components(save(links.unionByName(alike(rest)), "links")), "roots")
+
+    named = prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    head = named.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print")).alias("h"))
+    copies = named.join(head.select("root", F.col("h.doc_id").alias("copy_of"), F.col("h.print").alias("first")), "root")
+    return copies.where("not (doc_id <=> copy_of)").select("doc_id", "copy_of", _likeness("print", "first").alias("likeness"))
 
 
 def fingerprint_stability(spark: SparkSession, tables_dir: str) -> DataFrame:

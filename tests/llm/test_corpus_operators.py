@@ -215,6 +215,24 @@ def test_fingerprints(docs):
     assert {(12, 0), (13, 0)} <= pairs
 
 
+def test_near_copies_equal_brute_force(spark):
+    texts = []
+    for k in range(12):
+        w = words(k, 40 + 40 * k).split()
+        texts += [" ".join(words(500 + 9 * k + i, len(w)).split()[: len(w) * i // 12] + w[len(w) * i // 12 :]) for i in range(5)]
+    texts += ["a", "a b", "b", "", None, texts[7]]
+    ids = [*range(len(texts) - 1), None]
+    prints = edit_fingerprint.fingerprints([t or "" for t in texts])
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if prints[i].any() and prints[j].any() and edit_fingerprint.likeness(prints[i], prints[j]) >= 0.5:
+                group = [group[j] if g == group[i] else g for g in group]
+    want = {(ids[i], group.index(g)) for i, g in enumerate(group) if group.index(g) != i}
+    got = edit_fingerprint.near_copies(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(want) > 20 and {(r["doc_id"], r["copy_of"]) for r in got} == want
+
+
 def test_empty_tables(spark, empty):
     assert ngram_join.similarity_components(empty).count() == 0
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
