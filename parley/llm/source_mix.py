@@ -4,7 +4,7 @@ Every source has a target number of words. Each of its documents is first taken
 whole times as all of them fit in the target; these copies are certain. The rest is a
 sample of fixed size, in words: documents are ranked by the odds of a random number
 divided by the odds of their inclusion, and taken from the lowest rank on until the
-target is met. Chances differ between sources, and the random number depends on the
+target is met; a document that doesn't fit is passed over. Chances differ between sources, and the random number depends on the
 document id only, so reruns agree.
 
 No source is ever sorted in one place: words are added up by 4,096 rank intervals per
@@ -36,6 +36,33 @@ def fill_targets(sizes: list[int], weights: list[int], total: float, most: float
     return targets
 
 
+def _go_on(chosen: DataFrame) -> DataFrame:
+    """``chosen`` with the documents further down the ranking that still fit when larger ones are passed over.
+
+    Each step goes down to the first document that no longer fits. A few rows per source pass through the driver.
+    """
+    spark, steps = chosen.sparkSession, []
+    got = F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))
+    gaps = [(r[0], r[1], -1.0, 0) for r in chosen.groupBy("name", "part").agg(got.alias("got")).selectExpr("name", "part - got").collect() if r[1] >= 1]
+    rest = chosen.where("not chosen and size > 0").withColumn("interval", F.floor(F.col("rank") / (1 + F.col("rank")) * INTERVALS))
+    while gaps:
+        now = spark.createDataFrame(gaps, "of string, gap double, rank0 double, row0 long")
+        fits = rest.join(F.broadcast(now), F.col("name").eqNullSafe(F.col("of"))).where("size <= gap and (rank > rank0 or rank = rank0 and row > row0)")
+        sums = fits.groupBy("of", "gap", "interval").agg(F.sum("size").alias("words"))
+        sums = sums.withColumn("upto", F.sum("words").over(Window.partitionBy("of").orderBy("interval")))
+        edges = sums.where("upto > gap and upto - words <= gap").selectExpr("of as at", "interval as edge", "gap - upto + words as left")
+        inside = fits.join(F.broadcast(edges), F.col("of").eqNullSafe(F.col("at")) & (F.col("interval") == F.col("edge")))
+        inside = inside.withColumn("upto", F.sum("size").over(Window.partitionBy("of").orderBy("rank", "row")))
+        stops = inside.where("upto > left").groupBy("of").agg(F.min(F.struct("rank", "row")).alias("stop"), F.max(F.col("left")).alias("left"), F.min(F.col("upto") - F.col("size")).alias("before"))
+        found = {r["of"]: (r["left"] - r["before"], *r["stop"]) for r in stops.collect()}
+        steps += [(*g, *found.get(g[0], (0.0, float("inf"), 0))[1:]) for g in gaps]
+        gaps = [(of, *f) for of, f in found.items() if f[0] >= 1]
+    taken = spark.createDataFrame(steps, "of string, gap double, rank0 double, row0 long, rank1 double, row1 long").withColumn("more", F.lit(True))
+    here = F.expr("size between 1 and gap and not chosen and (rank > rank0 or rank = rank0 and row > row0) and (rank < rank1 or rank = rank1 and row < row1)")
+    both = chosen.join(F.broadcast(taken), F.col("name").eqNullSafe(F.col("of")) & here, "left")
+    return both.withColumn("chosen", F.col("chosen") | F.coalesce("more", F.lit(False))).select(*chosen.columns)
+
+
 def mix_plan(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often each document goes into the mix.
 
@@ -83,6 +110,7 @@ def _plan(docs: DataFrame, share: float, most: float = 2.0) -> DataFrame:
     clear = placed.where("not (interval <=> edge) or interval is null").withColumn("chosen", F.coalesce(F.col("interval") < F.col("edge"), F.lit(False)))
     chosen = save(clear.unionByName(at_edge).select("row", "doc_id", "name", "size", "source_size", "target", "whole", "part", "rank", "chosen"), "chosen")
 
+    chosen = save(_go_on(chosen), "chosen")
     gaps = chosen.groupBy("name", "part").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("got"))
     gaps = gaps.select(F.col("name").alias("of"), (F.col("part") - F.col("got")).alias("gap")).where("gap > 0")
     off = F.abs(F.col("size") - F.col("gap"))

@@ -136,6 +136,12 @@ def test_mix_meets_its_targets(docs):
     assert source_mix.fill_targets([10, 100], [3, 1], 60, 2) == [20, 40]
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    rows = [(i, "w " * (900 if i % 40 == 0 else 10), "a") for i in range(200)]
+    plan = source_mix.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).toPandas()
+    assert abs((plan["copies"] * plan["size"]).sum() - plan["target"][0]) <= 10
+
+
 def test_gradients_of_the_network():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) + rng.normal(size=v.shape) * 0.1 for k, v in attention_net.new_weights(3, 4, 5).items()}
