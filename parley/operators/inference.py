@@ -200,27 +200,32 @@ class ChatCompletionsBackend:
     partitions: int | None = None
     retries: int = 3
     transport: Callable[[str, bytes, dict, float], bytes] = field(default=urllib_transport)
-    deterministic = False
+    deterministic = True
 
     def _call(self, row: dict) -> list[dict]:
         return parse_choices(json.loads(self.post(json.dumps(request_body(row)))))
 
     def post(self, body: str) -> str:
-        """Send one request body (JSON text) and return the response body."""
+        """Send one request body (JSON text) and return the response body; all tries together keep to the time limit."""
+        end = time.monotonic() + self.timeout_s
         headers = {"Content-Type": "application/json"}
         if self.api_key_env:
             headers["Authorization"] = f"Bearer {os.environ[self.api_key_env]}"
-        for attempt in range(self.retries):
+        for attempt in range(self.retries + 1):
             try:
-                return self.transport(self.url, body.encode(), headers, self.timeout_s).decode()
+                return self.transport(self.url, body.encode(), headers, end - time.monotonic()).decode()
             except urllib.error.HTTPError as e:
-                if e.code != 429 and e.code < 500:
+                refused = e.code != 429 and e.code < 500
+                if refused or attempt == self.retries or time.monotonic() + 2**attempt >= end:
                     raise
                 time.sleep(2**attempt)
-        return self.transport(self.url, body.encode(), headers, self.timeout_s).decode()
+        raise AssertionError("unreachable")
 
     def complete(self, requests: DataFrame, call_no: int) -> DataFrame:
-        """Requests are written as JSON and responses parsed in the JVM; Python only moves text."""
+        """Requests are written as JSON and responses parsed in the JVM; Python gets only the key and the request.
+
+        Answers are stored before they are joined to the rows, so reading the result again calls nothing.
+        """
         send = self.post
 
         def timed(row: dict):
@@ -229,17 +234,18 @@ class ChatCompletionsBackend:
             return {"text": text, "latency_ms": int((time.monotonic() - t0) * 1000)}
 
         n = self.partitions or requests.sparkSession.sparkContext.defaultParallelism
-        req = requests.repartition(n, "record_key").withColumn("_body", request_json())
+        req = requests.select("record_key", request_json().alias("_body")).repartition(n, "record_key")
         out = enrich_async(
             req, timed, "struct<text:string,latency_ms:int>", input_cols=["_body"],
             max_in_flight=self.max_in_flight, timeout_s=self.timeout_s,
         )
-        return out.select(
-            *requests.columns,
+        answers = out.select(
+            F.col("record_key").alias("_key"),
             response_choices(F.col("result.text")).alias("choices"),
             F.col("call_error"),
             F.col("result.latency_ms").alias("latency_ms"),
-        )
+        ).checkpoint()
+        return requests.join(answers, requests["record_key"].eqNullSafe(answers["_key"]), "left").drop("_key")
 
 
 def request_json() -> Column:

@@ -22,6 +22,7 @@ from parley.operators import inference as M
 from parley.operators import lookups as L
 from parley.operators import prompts as P
 from parley.operators.intake import ERROR, OK, add_evaluation
+from parley.operators.ledger import RememberedAnswers
 from parley.operators.replies import EMAIL_STRUCT, elem_string
 from parley.operators.tools import resolve_tool_calls
 from parley.plans import catalog, stages
@@ -29,6 +30,8 @@ from parley.sources import stage
 from parley.sources.tables import read_table
 
 NO_REVIEWS = "No reviews found"
+LEAD_TOOL_TABLES = ("lead_inbox", "crm_interactions", "contacts", "companies", "crawled_pages", "social_posts")
+HOTEL_TOOL_TABLES = ("hotel_reviews", "hotels")
 
 
 # ----------------------------------------------------------------------------- tool answers
@@ -37,13 +40,13 @@ NO_REVIEWS = "No reviews found"
 def lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) -> DataFrame:
     """Answers of the four lead tools, one JSON text per (tool, key), written once per tables folder."""
     return stages.stage_table(spark, tables_dir, f"lead_tools_k{k_posts}",
-                              lambda: build_lead_tool_results(spark, tables_dir, k_posts), ["tool"])
+                              lambda: build_lead_tool_results(spark, tables_dir, k_posts), ["tool"], LEAD_TOOL_TABLES)
 
 
 def hotel_tool_results(spark: SparkSession, tables_dir: str, k_reviews: int = 5) -> DataFrame:
     """Answers of the two hotel tools, one text per (tool, hotel id), written once per tables folder."""
     return stages.stage_table(spark, tables_dir, f"hotel_tools_k{k_reviews}",
-                              lambda: build_hotel_tool_results(spark, tables_dir, k_reviews), ["tool"])
+                              lambda: build_hotel_tool_results(spark, tables_dir, k_reviews), ["tool"], HOTEL_TOOL_TABLES)
 
 
 def build_lead_tool_results(spark: SparkSession, tables_dir: str, k_posts: int = 3) -> DataFrame:
@@ -158,15 +161,19 @@ def attach_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("message_id", "reply_id", "context", keys.alias("top_keys"))
 
 
-def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, params: str = "") -> DataFrame:
+def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, reads: tuple[str, ...], params: str, backend) -> DataFrame:
     """A stage's output, written once and partitioned by status (ok, skipped, error).
 
-    The target is checked *before* ``build()`` runs: building a stage runs
-    its model passes (their results are checkpointed eagerly), so a re-run
-    whose output is committed must not build at all.
+    ``build(backend)`` runs the stage's model passes, so it is called only when one of the tables
+    that the stage ``reads`` has changed, or when the last run left calls without an answer. Even then,
+    a live model gets only requests that it hasn't answered yet.
     """
-    target = f"{stage.job_dir(spark, job)}/output/run={stage.run_key(job, stage.inputs(spark, tables_dir), params)}"
-    return stage.once(spark, target, build, partition_by=["status"])
+    live = isinstance(backend, M.ChatCompletionsBackend)
+    memory = RememberedAnswers(backend, f"{stage.job_dir(spark, job)}/answers/{stage.run_key(params)}") if live else backend
+    target = f"{stage.job_dir(spark, job)}/output/run={stage.run_key(job, stage.inputs(spark, tables_dir, *reads), params)}"
+    tries = stage.committed_tries(spark, target)
+    again = tries and live and memory.unanswered(spark)
+    return stage.once(spark, f"{target}/try={tries + 1 if again or not tries else tries}", lambda: build(memory), partition_by=["status"])
 
 
 def _caller(backend, *agents: M.Agent) -> str:
@@ -199,10 +206,14 @@ def lead_research_job(spark: SparkSession, tables_dir: str, backend=None) -> Dat
     their error and land in the ``status=error`` partition. Without a
     ``backend`` the recorded calls are replayed.
     """
-    backend = backend or recorded(spark, tables_dir)
+    live, backend = backend, backend or recorded(spark, tables_dir)
     cols = ["message_id", "value", "call_error", "status"]
-    build = lambda: research(stages.leads(spark, tables_dir), backend, lead_tool_results(spark, tables_dir)).select(*cols)
-    return _publish_topic(spark, build, "lead_research_job", tables_dir, _caller(backend, catalog.RESEARCH)).select(*cols)
+
+    def build(model) -> DataFrame:
+        return research(stages.leads(spark, tables_dir), model, lead_tool_results(spark, tables_dir)).select(*cols)
+
+    reads = LEAD_TOOL_TABLES if live else (*LEAD_TOOL_TABLES, "model_replies")
+    return _publish_topic(spark, build, "lead_research_job", tables_dir, reads, _caller(backend, catalog.RESEARCH), backend).select(*cols)
 
 
 def _evaluation_json() -> Column:
@@ -251,11 +262,11 @@ def lead_scoring_job(spark: SparkSession, tables_dir: str, backend=None) -> Data
     """Whole scoring stage over researched leads (recorded research reports); writes the scored-lead topic."""
     backend = backend or recorded(spark, tables_dir)
 
-    def build() -> DataFrame:
-        out = score(researched_leads(spark, tables_dir), backend)
+    def build(model) -> DataFrame:
+        out = score(researched_leads(spark, tables_dir), model)
         return out.withColumn("score_value", J.integer_text(F.col("score"))).select(*SCORED_OUT)
 
-    return _publish_topic(spark, build, "lead_scoring_job", tables_dir, _caller(backend, catalog.SCORING)).select(*SCORED_OUT)
+    return _publish_topic(spark, build, "lead_scoring_job", tables_dir, ("lead_inbox", "model_replies"), _caller(backend, catalog.SCORING), backend).select(*SCORED_OUT)
 
 
 CAMPAIGN_OUT = ["message_id", "campaign_type", "emails", "value", "call_error", "status"]
@@ -323,13 +334,14 @@ def recorded_by_email(spark: SparkSession, tables_dir: str) -> M.RecordedReplies
 
 
 def _campaign_job(spark: SparkSession, tables_dir: str, agent, label: str, job: str, backend=None) -> DataFrame:
-    backend = backend or recorded_by_email(spark, tables_dir)
+    live, backend = backend, backend or recorded_by_email(spark, tables_dir)
 
-    def build() -> DataFrame:
+    def build(model) -> DataFrame:
         routed = _campaign_inputs(stages.scored(spark, tables_dir), label).withColumn("email_key", norm_email("email"))
-        return campaign(routed, agent, backend, lead_tool_results(spark, tables_dir), "message_id").select(*CAMPAIGN_OUT)
+        return campaign(routed, agent, model, lead_tool_results(spark, tables_dir), "message_id").select(*CAMPAIGN_OUT)
 
-    return _publish_topic(spark, build, job, tables_dir, _caller(backend, agent)).select(*CAMPAIGN_OUT)
+    reads = ("lead_scores", *LEAD_TOOL_TABLES) if live else ("lead_scores", *LEAD_TOOL_TABLES, "model_replies")
+    return _publish_topic(spark, build, job, tables_dir, reads, _caller(backend, agent), backend).select(*CAMPAIGN_OUT)
 
 
 def active_outreach_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -356,13 +368,14 @@ HOTEL_OUT = ["message_id", "hotel_id", "value", "call_error", "status"]
 
 def hotel_insights_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Whole hotel stage over the request topic; writes the report topic."""
-    backend = backend or recorded(spark, tables_dir, "request_message_id")
+    live, backend = backend, backend or recorded(spark, tables_dir, "request_message_id")
 
-    def build() -> DataFrame:
+    def build(model) -> DataFrame:
         requests = stages.hotel_requests(spark, tables_dir)
-        return hotel_insights(requests, backend, hotel_tool_results(spark, tables_dir)).select(*HOTEL_OUT)
+        return hotel_insights(requests, model, hotel_tool_results(spark, tables_dir)).select(*HOTEL_OUT)
 
-    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, _caller(backend, catalog.HOTEL)).select(*HOTEL_OUT)
+    reads = ("hotel_requests", *HOTEL_TOOL_TABLES) if live else ("hotel_requests", *HOTEL_TOOL_TABLES, "model_replies")
+    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, reads, _caller(backend, catalog.HOTEL), backend).select(*HOTEL_OUT)
 
 
 def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
@@ -374,27 +387,28 @@ def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> Data
     executor or a re-run never calls the model again for a finished stage.
     Without a ``backend`` the recorded calls are replayed.
     """
-    backend = backend or recorded(spark, tables_dir)
+    live, backend = backend, backend or recorded(spark, tables_dir)
+    reads = LEAD_TOOL_TABLES if live else (*LEAD_TOOL_TABLES, "model_replies")
     tools = lead_tool_results(spark, tables_dir)
     run = _caller(backend, catalog.RESEARCH, catalog.SCORING, catalog.OUTREACH, catalog.NURTURE)
     researched = _publish_topic(
         spark,
-        lambda: research(stages.leads(spark, tables_dir), backend, tools).select(
+        lambda model: research(stages.leads(spark, tables_dir), model, tools).select(
             "message_id", "raw_data", "doc", F.col("answer").alias("context"), "status"),
-        "lead_to_campaign/researched", tables_dir, run,
+        "lead_to_campaign/researched", tables_dir, reads, run, backend,
     )
     scored = _publish_topic(
         spark,
-        lambda: score(researched.where(F.col("status") == OK), backend).select(
+        lambda model: score(researched.where(F.col("status") == OK), model).select(
             "message_id", "raw_data", F.when(F.col("status") == OK, F.try_parse_json("value")).alias("doc"),
             "score", "next_step", "talking_points", "status"),
-        "lead_to_campaign/scored", tables_dir, run,
+        "lead_to_campaign/scored", tables_dir, reads, run, backend,
     )
     campaigns = _publish_topic(
         spark,
-        lambda: campaign(_campaign_inputs(scored, tuple(CAMPAIGN_LABELS.values())), [catalog.OUTREACH, catalog.NURTURE],
-                         backend, tools, "message_id").select(*CAMPAIGN_OUT),
-        "lead_to_campaign/campaigns", tables_dir, run,
+        lambda model: campaign(_campaign_inputs(scored, tuple(CAMPAIGN_LABELS.values())), [catalog.OUTREACH, catalog.NURTURE],
+                         model, tools, "message_id").select(*CAMPAIGN_OUT),
+        "lead_to_campaign/campaigns", tables_dir, reads, run, backend,
     )
     emails = campaigns.where(F.col("status") == OK).select(
         "message_id", "campaign_type", F.posexplode("emails").alias("pos", "email")

@@ -158,7 +158,7 @@ def limit_records(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFr
 def tap_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the incoming lead topic unchanged to a debug sink; the intake reads the same source."""
     topic = read_table(spark, tables_dir, "lead_inbox")
-    target = f"{stage.job_dir(spark, 'tap_raw_messages')}/debug/run={stage.run_key('tap', stage.inputs(spark, tables_dir))}"
+    target = f"{stage.job_dir(spark, 'tap_raw_messages')}/debug/run={stage.run_key('tap', stage.inputs(spark, tables_dir, 'lead_inbox'))}"
     return tap(topic, target)
 
 
@@ -178,7 +178,7 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         return fresh if state is None else state.unionByName(fresh)
 
     table = f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{stage.run_key('target', tables_dir)}"
-    key = stage.run_key("scored_lead_status", stage.inputs(spark, tables_dir))
+    key = stage.run_key("scored_lead_status", stage.inputs(spark, tables_dir, "lead_scores"))
     log = stage.merge_into(f"{table}/applied", updates.dropDuplicates(["message_id"]), key, merge)
     current = log.groupBy("email_norm").agg(
         F.max_by(F.struct("message_id", "score_value", "next_step"), "message_id").alias("_c"),

@@ -56,7 +56,7 @@ CAMPAIGN_COLUMNS = ["reply_id", "lead_message_id", "campaign_type", "emails"]
 def merge_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write outreach and nurture campaigns into one campaign table; unparsed answers to dead letters."""
     rep = _replies(spark, tables_dir)
-    key = stage.run_key("merge_campaigns", stage.inputs(spark, tables_dir))
+    key = stage.run_key("merge_campaigns", stage.inputs(spark, tables_dir, "model_replies"))
     job = stage.job_dir(spark, "merge_campaigns")
     stage.write_once(R.campaign_dead_letters(rep), f"{job}/dead_letter/run={key}")
     path = stage.write_once(R.merge_campaigns(rep).select(*CAMPAIGN_COLUMNS, "requested_ts"), f"{job}/campaigns/run={key}")
@@ -239,7 +239,7 @@ def fan_out_handoffs(spark: SparkSession, tables_dir: str, handoffs: dict[str, l
         )
     )
     out = r.select("reply_id", F.explode(routes[F.col("agent")]).alias("topic"), F.col("text").alias("value"))
-    key = stage.run_key("fan_out", stage.inputs(spark, tables_dir), sorted(pairs))
+    key = stage.run_key("fan_out", stage.inputs(spark, tables_dir, "model_replies"), sorted(pairs))
     path = stage.write_once(out, f"{stage.job_dir(spark, 'fan_out_handoffs')}/topics/run={key}", partition_by=["topic"])
     return spark.read.parquet(path).select("reply_id", "topic", "value")
 

@@ -22,9 +22,9 @@ from parley.sources.tables import read_table
 
 
 def stage_table(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame],
-                partition_by: list[str]) -> DataFrame:
-    """The stage table ``name`` for ``tables_dir``, built and written on first use."""
-    target = f"{stage.job_dir(spark, 'stages')}/{name}/run={stage.run_key(name, stage.inputs(spark, tables_dir))}"
+                partition_by: list[str], reads: tuple[str, ...]) -> DataFrame:
+    """The stage table ``name``, built on first use and again when one of the tables that it ``reads`` has changed."""
+    target = f"{stage.job_dir(spark, 'stages')}/{name}/run={stage.run_key(name, stage.inputs(spark, tables_dir, *reads))}"
     df = build()
     path = stage.committed_attempt(spark, target) or stage.write_once(df, target, partition_by=partition_by)
     return stage.read_written(df, path)
@@ -34,7 +34,7 @@ def leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified incoming leads, one row per message id (see ``intake.parse_leads``)."""
     return stage_table(
         spark, tables_dir, "lead_inbox",
-        lambda: intake.parse_leads(read_table(spark, tables_dir, "lead_inbox")), ["status"],
+        lambda: intake.parse_leads(read_table(spark, tables_dir, "lead_inbox")), ["status"], ("lead_inbox",),
     )
 
 
@@ -42,15 +42,15 @@ def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified scored leads, one row per message id (see ``intake.parse_scored_leads``)."""
     return stage_table(
         spark, tables_dir, "lead_scores",
-        lambda: intake.parse_scored_leads(read_table(spark, tables_dir, "lead_scores")), ["status"],
+        lambda: intake.parse_scored_leads(read_table(spark, tables_dir, "lead_scores")), ["status"], ("lead_scores",),
     )
 
 
-def hotel_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classified hotel requests, one row per message id (see ``intake.parse_hotel_requests``)."""
+def hotel_requests(spark: SparkSession, tables_dir: str, topic: str = "hotel_requests") -> DataFrame:
+    """Classified hotel requests of a topic, one row per message id (see ``intake.parse_hotel_requests``)."""
     return stage_table(
-        spark, tables_dir, "hotel_requests",
-        lambda: intake.parse_hotel_requests(read_table(spark, tables_dir, "hotel_requests")), ["status"],
+        spark, tables_dir, topic,
+        lambda: intake.parse_hotel_requests(read_table(spark, tables_dir, topic)), ["status"], (topic,),
     )
 
 
@@ -58,5 +58,5 @@ def answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model replies with their answer ``text``, ``n_choices`` and strict JSON object ``obj``."""
     return stage_table(
         spark, tables_dir, "model_answers",
-        lambda: R.parsed_answers(read_table(spark, tables_dir, "model_replies")), ["agent"],
+        lambda: R.parsed_answers(read_table(spark, tables_dir, "model_replies")), ["agent"], ("model_replies",),
     )

@@ -19,7 +19,8 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from parley.sources.tables import table_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,14 +45,19 @@ def run_key(*parts: object) -> str:
     return hashlib.sha1("\x1f".join(map(str, (FORMAT, *parts))).encode()).hexdigest()[:16]
 
 
-def inputs(spark: SparkSession, tables_dir: str) -> str:
-    """What the files under ``tables_dir`` are now: changes when one is added, replaced or removed.
+def inputs(spark: SparkSession, tables_dir: str, *tables: str) -> str:
+    """What the files of ``tables`` are now: changes when one is added, replaced or removed.
 
-    Only their paths, sizes and times are read, by the cluster.
+    Only the file system's listing is read. Other tables in the folder don't matter.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
-    seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{tables_dir}:{seen[0]}:{seen[1]}"
+    seen = []
+    for name in tables:
+        p, fs = _fs(spark, table_path(tables_dir, name))
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return f"{tables_dir}:{hashlib.sha1(chr(10).join(sorted(seen)).encode()).hexdigest()}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,6 +85,12 @@ def committed_attempt(spark: SparkSession, target: str) -> str | None:
     return None
 
 
+def committed_tries(spark: SparkSession, target: str) -> int:
+    """The number of the last ``try=<n>`` folder under ``target`` with committed output, 0 if there is none."""
+    p, fs = _fs(spark, f"{target}/try=*/attempt=*/_SUCCESS")
+    return max((int(s.getPath().getParent().getParent().getName()[4:]) for s in fs.globStatus(p) or []), default=0)
+
+
 def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` under ``target`` unless a committed attempt exists; return its folder."""
     spark = df.sparkSession
@@ -101,6 +113,13 @@ def read_once(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
+def read_all(spark: SparkSession, targets: str, schema: str) -> DataFrame:
+    """The committed rows of all targets that the pattern ``targets`` names; none gives an empty table."""
+    p, fs = _fs(spark, f"{targets}/attempt=*/_SUCCESS")
+    paths = [s.getPath().getParent().toString() for s in fs.globStatus(p) or []]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_written(df: DataFrame, path: str) -> DataFrame:
     """Read back what ``df`` wrote to ``path``, with its schema (an empty write has no files)."""
     return df.sparkSession.read.schema(df.schema).parquet(path)

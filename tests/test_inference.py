@@ -6,6 +6,7 @@ chat-completions format from the request alone, so results are exact.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import sys
 import threading
@@ -222,13 +223,41 @@ def test_agent_as_sql_function(spark):
     assert counter.value == 2
 
 
-def test_rerunning_a_stage_job_calls_no_model(spark, odd):
+def flaky_transport(counter, broken):
+    """Answers every request without asking for tools; fails for one request in eight while ``broken``."""
+
+    def transport(url, body, headers, timeout_s):
+        counter.add(1)
+        if broken and hashlib.sha1(body).digest()[0] < 32:
+            raise ConnectionError("made-up failure")
+        return json.dumps({"choices": [{"index": 0, "message": {"role": "assistant", "content": "{}"}}]}).encode()
+
+    return transport
+
+
+def test_rerunning_a_stage_job_asks_only_for_missing_answers(spark, odd, tmp_path):
     from parley.plans import agents
 
+    for name in ("hotel_requests", "hotels", "hotel_reviews", "social_posts"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
     counter = spark.sparkContext.accumulator(0)
-    backend = M.ChatCompletionsBackend("inprocess://fake-rerun", transport=fake_transport(counter))
-    first = agents.hotel_insights_job(spark, odd, backend).count()
-    calls = counter.value
-    assert calls > 0
-    second = agents.hotel_insights_job(spark, odd, backend).count()
-    assert second == first and counter.value == calls
+
+    def run(broken: bool) -> tuple[int, int, int]:
+        before = counter.value
+        backend = M.ChatCompletionsBackend("inprocess://flaky", transport=flaky_transport(counter, broken))
+        out = agents.hotel_insights_job(spark, str(tmp_path), backend).groupBy("status").count().collect()
+        n = {r["status"]: r["count"] for r in out}
+        return n["ok"], n.get("error", 0), counter.value - before
+
+    ok, failed, calls = run(True)
+    again_ok, unreadable, again_calls = run(False)  # only messages that are no requests still fail
+    failed -= unreadable
+    assert failed > 0 and ok + failed <= calls <= 2 * (ok + failed)
+    assert again_ok == ok + failed
+    assert failed <= again_calls <= 2 * failed  # the failed call of each failed record, and its second one
+    assert run(False) == (again_ok, unreadable, 0)
+    spark.read.parquet(f"{odd}/social_posts.parquet").write.mode("append").parquet(str(tmp_path / "social_posts.parquet"))
+    assert run(False) == (again_ok, unreadable, 0)  # a table that the stage doesn't read
+    more = spark.read.parquet(f"{odd}/hotel_requests.parquet").where("raw_data like '%context%'").limit(1)
+    more.withColumn("message_id", F.lit(-5).cast("long")).write.mode("append").parquet(str(tmp_path / "hotel_requests.parquet"))
+    assert run(False) == (again_ok + 1, unreadable, 2)
