@@ -53,7 +53,7 @@ def assert_same(got, want, label=""):
 
 
 TABLES = ["lead_inbox", "lead_scores", "hotel_requests", "audience_requests", "model_replies", "companies", "contacts",
-          "crm_interactions", "crawled_pages", "social_posts", "hotels", "hotel_reviews", "hotel_activity"]
+          "crm_interactions", "crawled_pages", "social_posts", "hotels", "hotel_reviews", "hotel_activity", "run_replies"]
 
 
 def duck(tables_dir: str):
