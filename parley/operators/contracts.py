@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions import json as J
 from parley.functions.text import EMAIL_PATTERN, URI_PATTERN, strip_ws
 
 NEXT_STEPS = ("Actively Engage", "Nurture", "Disqualify")
@@ -28,10 +29,9 @@ def _finish(df: DataFrame, keys: list[str], violations: Column) -> DataFrame:
     return df.select(*keys, violations.alias("violations")).withColumn("valid", F.size("violations") == 0)
 
 
-def validate_leads(leads: DataFrame) -> DataFrame:
-    """Required lead fields, email and URI formats of parsed leads."""
+def _lead_rules() -> list[tuple[Column, str]]:
     email, site = F.col("email"), F.col("company_website")
-    v = _codes(
+    return [
         (_blank(F.col("name")), "missing_name"),
         (_blank(email), "missing_email"),
         (_blank(F.col("company_name")), "missing_company_name"),
@@ -39,8 +39,19 @@ def validate_leads(leads: DataFrame) -> DataFrame:
         (_blank(F.col("job_title")), "missing_job_title"),
         (~_blank(email) & ~email.rlike(EMAIL_PATTERN), "bad_email"),
         (~_blank(site) & ~site.rlike(URI_PATTERN), "bad_website"),
-    )
-    return _finish(leads, ["message_id"], v)
+    ]
+
+
+def validate_leads(leads: DataFrame) -> DataFrame:
+    """Required lead fields, email and URI formats of parsed leads."""
+    return _finish(leads, ["message_id"], _codes(*_lead_rules()))
+
+
+def validate_research(researched: DataFrame) -> DataFrame:
+    """The rules of leads, and a top-level ``context`` in ``doc`` that is text or null. A null counts as a context, a missing key doesn't."""
+    leads = J.extract(researched, "doc", [("_context", "$.context", "kind")])
+    kind = F.col("_context")
+    return _finish(leads, ["message_id"], _codes(*_lead_rules(), (kind.isNull(), "missing_context"), (~kind.isin("string", "null"), "bad_context")))
 
 
 def validate_scoring(scored: DataFrame) -> DataFrame:

@@ -31,14 +31,14 @@ def identity_hubs(leads: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name)
 
 
-def connected_components(nodes: DataFrame, hubs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node id of the node's component.
 
     ``nodes`` has column ``node``; ``hubs`` has ``(node, hub)``. Requires a
     checkpoint folder (``spark.checkpoint.dir``) for lineage cuts.
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_min = hubs.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = hubs.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
         new = (
@@ -50,7 +50,6 @@ def connected_components(nodes: DataFrame, hubs: DataFrame, max_rounds: int = 10
         labels = new.drop("_moved")
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def lead_clusters(leads: DataFrame) -> DataFrame:

@@ -378,20 +378,23 @@ def predict(df: DataFrame, agent: Agent, backend, *, key: str = "message_id", pr
     return done.unionByName(rest, allowMissingColumns=True)
 
 
-def tool_round(first: DataFrame, agent: Agent | dict[str, Agent], tool_results: DataFrame) -> DataFrame:
+def tool_round(first: DataFrame, agent: Agent | dict[str, Agent], tool_results: DataFrame, misses: dict[str, str] | None = None) -> DataFrame:
     """Answer the tool calls of each first reply by joining ``(tool, lookup_key, result)``.
 
     Returns one row per record (``record_key``) with ``results`` (call id and
     content, in call order) and ``row_failed``. A lookup miss answers with an
-    empty JSON object; a bad call fails the record.
+    empty JSON object, or the tool's text in ``misses``; a bad call fails the record.
     """
+    missed = F.lit("{}")
+    for tool, text in (misses or {}).items():
+        missed = F.when(F.col("tool") == tool, text).otherwise(missed)
     agents = agent if isinstance(agent, dict) else {agent.name: agent}
     calls = resolve_tool_calls(
         first.withColumn("reply_id", F.col("record_key")), {n: a.tools for n, a in agents.items()}
     )
     answered = calls.join(
         tool_results.withColumnRenamed("key", "lookup_key"), ["tool", "lookup_key"], "left"
-    ).withColumn("content", F.coalesce(F.col("result"), F.lit("{}")))
+    ).withColumn("content", F.coalesce(F.col("result"), missed))
     return answered.groupBy(F.col("reply_id").alias("record_key")).agg(
         F.array_sort(F.collect_list(F.struct("position", "call_id", "content"))).alias("_r"),
         F.max(F.col("row_failed").cast("int")).alias("_failed"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import json as J
 from parley.functions.text import domain_key, email_domain, norm_email, sanitize
+from parley.operators import contracts
 from parley.operators import inference as M
 from parley.operators import lookups as L
 from parley.operators import prompts as P
@@ -161,6 +162,14 @@ def attach_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("message_id", "reply_id", "context", keys.alias("top_keys"))
 
 
+def validate_research_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract violations of every researched lead: its document with the recorded report, if there is one, as context."""
+    leads = stages.leads(spark, tables_dir).where(F.col("status") == OK)
+    told = leads.join(research_reports(spark, tables_dir).drop("reply_id"), "message_id", "left")
+    doc = F.when(F.col("context").isNotNull(), F.try_parse_json(set_context(F.col("doc"), F.col("context")))).otherwise(F.col("doc"))
+    return contracts.validate_research(told.withColumn("doc", doc))
+
+
 def _publish_topic(spark: SparkSession, build, job: str, tables_dir: str, reads: tuple[str, ...], params: str, backend) -> DataFrame:
     """A stage's output, written once and partitioned by status (ok, skipped, error).
 
@@ -484,6 +493,23 @@ FROM leads l JOIN reports r ON r.lead_message_id = l.message_id WHERE l.status =
 ATTACH_CONTEXT_SQL = _attach_context_sql()
 
 
+def _research_contract_sql() -> str:
+    from parley.plans.intake import SANITIZED_LEADS_CTE, VALIDATE_LEAD_CONTRACT_SQL
+
+    return f"""WITH lead_checks AS ({VALIDATE_LEAD_CONTRACT_SQL}), {SANITIZED_LEADS_CTE},
+contexts AS (
+  SELECT l.message_id, CASE WHEN r.lead_message_id IS NOT NULL THEN 'VARCHAR' ELSE json_type(l.doc, '$.context') END AS kind
+  FROM leads l LEFT JOIN (
+    SELECT DISTINCT lead_message_id FROM model_replies WHERE agent = 'lead_research' AND call_no = 2 AND choices IS NOT NULL) r
+  ON r.lead_message_id = l.message_id)
+SELECT message_id, v AS violations, len(v) = 0 AS valid FROM (
+  SELECT message_id, violations || CASE WHEN kind IS NULL THEN ['missing_context'] WHEN kind IN ('VARCHAR', 'NULL') THEN [] ELSE ['bad_context'] END AS v
+  FROM lead_checks JOIN contexts USING (message_id))"""
+
+
+VALIDATE_RESEARCH_CONTRACT_SQL = _research_contract_sql()
+
+
 def _coverage_sql() -> str:
     from parley.plans.intake import SANITIZED_LEADS_CTE
 
