@@ -166,6 +166,13 @@ REPORT_SPEC = [
 ]
 
 
+def report_fields(reports: DataFrame, obj: str, *keep: str) -> DataFrame:
+    """The flat typed columns of the hotel reports in the variant column ``obj``, after the columns ``keep``."""
+    fields = [f for f in REPORT_SPEC if not f[0].startswith("_")]
+    read = J.extract(reports.select(*keep, F.col(obj).alias("_obj")), "_obj", fields)
+    return read.drop("_obj")
+
+
 def parse_hotel_report(replies: DataFrame) -> DataFrame:
     """Hotel report answers (call 2) as typed columns.
 
