@@ -109,6 +109,12 @@ def run_agents(agents: list[M.Agent], inputs: dict[str, DataFrame], backend,
     return result
 
 
+def _host(url: str) -> str | None:
+    """The host of a URL, by the rule of ``functions.text.url_host``."""
+    host = re.sub(r"[/?#:].*$", "", re.sub(r"^www\.", "", re.sub(r"^.*?://", "", url.lower())))
+    return host if "." in host else None
+
+
 def tool_answer(agent: M.Agent, call: dict, answers: list[dict]) -> str:
     """The answer to one requested tool call from a row's ``answers``; '{}' when nothing is on file.
 
@@ -121,8 +127,10 @@ def tool_answer(agent: M.Agent, call: dict, answers: list[dict]) -> str:
     if not isinstance(args, dict) or set(args) != set(spec.parameters) or not all(isinstance(v, str) for v in args.values()):
         raise ValueError(f"bad arguments for tool {spec.name!r}")
     wanted = args[spec.key_param]
-    if spec.key_kind != "as_is":
+    if spec.key_kind == "email":
         wanted = wanted.strip().lower()
+    elif spec.key_kind == "host":
+        wanted = _host(wanted)
     return next((a["result"] for a in answers if a["tool"] == spec.name and a["key"] == wanted), "{}")
 
 

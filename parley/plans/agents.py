@@ -24,7 +24,7 @@ from parley.operators import lookups as L
 from parley.operators import prompts as P
 from parley.operators.intake import ERROR, OK, add_evaluation
 from parley.operators.ledger import RememberedAnswers
-from parley.operators.replies import EMAIL_STRUCT, elem_string
+from parley.operators.replies import EMAIL_STRUCT, elem_string, report_fields
 from parley.operators.tools import resolve_tool_calls
 from parley.plans import catalog, stages
 from parley.sources import stage
@@ -376,15 +376,25 @@ HOTEL_OUT = ["message_id", "hotel_id", "value", "call_error", "status"]
 
 
 def hotel_insights_job(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
-    """Whole hotel stage over the request topic; writes the report topic."""
+    """Whole hotel stage over the request topic; writes the report topic and a table of parsed reports.
+
+    An answer that isn't a JSON object is an error.
+    """
     live, backend = backend, backend or recorded(spark, tables_dir, "request_message_id")
 
     def build(model) -> DataFrame:
         requests = stages.hotel_requests(spark, tables_dir)
-        return hotel_insights(requests, model, hotel_tool_results(spark, tables_dir)).select(*HOTEL_OUT)
+        out = hotel_insights(requests, model, hotel_tool_results(spark, tables_dir))
+        out = J.parse_strict(out, "answer", "_report", objects_only=True)
+        unread = (F.col("status") == OK) & F.col("_report").isNull()
+        out = out.withColumn("call_error", F.when(unread, "unreadable report").otherwise(F.col("call_error")))
+        return out.withColumn("status", F.when(unread, ERROR).otherwise(F.col("status"))).select(*HOTEL_OUT)
 
     reads = ("hotel_requests", *HOTEL_TOOL_TABLES) if live else ("hotel_requests", *HOTEL_TOOL_TABLES, "model_replies")
-    return _publish_topic(spark, build, "hotel_insights_job", tables_dir, reads, _caller(backend, catalog.HOTEL), backend).select(*HOTEL_OUT)
+    out = _publish_topic(spark, build, "hotel_insights_job", tables_dir, reads, _caller(backend, catalog.HOTEL), backend).select(*HOTEL_OUT)
+    reports = report_fields(out.where(F.col("status") == OK).withColumn("report", F.try_parse_json("value")), "report", "message_id")
+    stage.write_once(reports, f"{stage.job_dir(spark, 'hotel_insights_job')}/reports/run={stage.run_key(sorted(out.inputFiles()))}")
+    return out
 
 
 def lead_to_campaign(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:

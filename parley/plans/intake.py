@@ -151,8 +151,9 @@ def dead_letter_policy(spark: SparkSession, tables_dir: str, policy: str = DEAD_
 
 def limit_records(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The n smallest distinct lead message ids with their text, for trial runs of a costly stage."""
-    topic = intake.distinct_messages(read_table(spark, tables_dir, "lead_inbox"))
-    return topic.select("message_id", "raw_data").orderBy("message_id").limit(n)
+    topic = read_table(spark, tables_dir, "lead_inbox").select("message_id", "raw_data")
+    first = topic.select("message_id").distinct().orderBy("message_id").limit(n)
+    return intake.distinct_messages(topic.join(F.broadcast(first), "message_id", "left_semi"))
 
 
 def tap_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,13 +163,14 @@ def tap_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tap(topic, target)
 
 
-def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_lead_status_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge scored messages into a lead status table keyed by normalised email.
 
     An applied-messages table keeps every applied ok message once (by
     message id); the status table written next to it holds one row per email:
     its greatest message id and ``updates``, the number of its distinct
-    messages. Merging the same messages twice changes nothing.
+    messages. Merging the same messages twice changes nothing. ``target`` names the table, so that feeds from
+    several folders can meet in one; by default each folder has its own.
     """
     s = scored(spark, tables_dir).where((F.col("status") == OK) & F.col("email").isNotNull())
     updates = s.select(norm_email("email").alias("email_norm"), "message_id", "score_value", "next_step")
@@ -177,7 +179,7 @@ def scored_lead_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         fresh = new if state is None else new.join(state.select("message_id"), "message_id", "left_anti")
         return fresh if state is None else state.unionByName(fresh)
 
-    table = f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{stage.run_key('target', tables_dir)}"
+    table = f"{stage.job_dir(spark, 'scored_lead_status_upsert')}/{target or stage.run_key('target', tables_dir)}"
     key = stage.run_key("scored_lead_status", stage.inputs(spark, tables_dir, "lead_scores"))
     log = stage.merge_into(f"{table}/applied", updates.dropDuplicates(["message_id"]), key, merge)
     current = log.groupBy("email_norm").agg(

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from parley.operators import inference as M
-from parley.operators.runner import apply_failure_policy, register_agent_function, run_agents
+from parley.operators.runner import apply_failure_policy, register_agent_function, run_agents, tool_answer
 from parley.operators.tools import ToolSpec, build_conversation
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -212,6 +212,27 @@ def test_sql_function_tools_answer_from_the_row(spark):
     assert "unknown tool" in out[2] and "bad arguments" in out[3]
 
 
+def test_website_answers_are_found_by_host():
+    site = ToolSpec("site", "Text of a site.", ("url",), "url", "host")
+    agent = M.Agent(name="a", system_message="", model=M.ModelSpec("fake"), prompt=lambda: F.col("prompt"), tools=(site,))
+    known = [{"tool": "site", "key": "acme.com", "result": "We make everything."}]
+    for url in ("https://www.acme.com/", "ACME.com", "http://acme.com:80/about?x=1"):
+        assert tool_answer(agent, {"name": "site", "arguments": json.dumps({"url": url})}, known) == "We make everything."
+    assert tool_answer(agent, {"name": "site", "arguments": '{"url": "not a url"}'}, known) == "{}"
+
+
+def test_retries_end_with_the_time_limit():
+    sent = []
+
+    def busy(url, body, headers, timeout_s):
+        sent.append(timeout_s)
+        raise urllib.error.HTTPError(url, 503, "busy", {}, None)
+
+    with pytest.raises(urllib.error.HTTPError):
+        M.ChatCompletionsBackend("inprocess://busy", transport=busy, timeout_s=2.5, retries=9).post("{}")
+    assert len(sent) == 2 and sent[1] < 1.6  # after one second; two more would be too late
+
+
 def test_agent_as_sql_function(spark):
     counter = spark.sparkContext.accumulator(0)
     backend = M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter))
