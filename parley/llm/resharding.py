@@ -103,13 +103,14 @@ def place_blocks(blocks: list[tuple[int, int, int]], shards: int) -> dict[int, i
 def reshard(docs: DataFrame, old_shards: int, shards: int, path: str, old: Column | None = None) -> DataFrame:
     """Rewrite ``docs`` into ``shards`` shards of near equal size under ``path``; return the rows of the new files.
 
-    Added columns: ``shard`` and ``slot``, the place in the shard (from 0, without gaps). ``old`` says in which
+    Added columns: ``shard`` and ``slot``, the place in the shard (from 0, without gaps); a name that ``docs`` has gets an underscore. ``old`` says in which
     of ``old_shards`` a row lies now; by default they divide the hash range of the texts. A null text has no
     bytes. Equal texts share a shard unless they alone have over a quarter of a shard's bytes or rows.
     ``docs`` needs ``text``.
     """
     spark = docs.sparkSession
-    row, key = unused_name(docs, "row"), unused_name(docs, "block")
+    row, key, before = (unused_name(docs, c) for c in ("row", "block", "before"))
+    shard, slot = unused_name(docs, "shard"), unused_name(docs, "slot")
     docs = numbered(docs, row)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = F.octet_length(text) + ROW_BYTES
@@ -137,12 +138,12 @@ def reshard(docs: DataFrame, old_shards: int, shards: int, path: str, old: Colum
         j = placed[r["block"]]
         plan.append((r["block"], j, upto[j]))
         upto[j] += r["rows"]
-    where = spark.createDataFrame(plan, f"{key} long, shard int, before long")
-    moved = docs.withColumn(key, block(hashed, F.col(row), old)).join(where, key)
-    moved = moved.repartitionByRange("shard", key)
-    order = Window.partitionBy("shard", key).orderBy(row)
-    moved = moved.withColumn("slot", F.col("before") + F.row_number().over(order) - 1).drop(row, key, "before")
-    moved.write.partitionBy("shard").parquet(path)
+    where = spark.createDataFrame(plan, f"{key} long, {shard} int, {before} long")
+    moved = docs.withColumn(key, block(hashed, F.col(row), old)).join(F.broadcast(where), key)  # as many rows as there are blocks
+    moved = moved.repartitionByRange(shard, key)
+    order = Window.partitionBy(shard, key).orderBy(row)
+    moved = moved.withColumn(slot, F.col(before) + F.row_number().over(order) - 1).drop(row, key, before)
+    moved.write.partitionBy(shard).parquet(path)
     return spark.read.schema(moved.schema).parquet(path)
 
 
