@@ -48,6 +48,8 @@ LIGHT_AT_MOST = 64
 FILTER_SIZE = 60_000_011
 """Bits of the map that tells which texts to read again (8 MB). Far from powers of two, as the row numbers of partitions lie 2 ** 33 apart."""
 SALTS = 64
+MAP = [f"map{i}" for i in range(8)]
+"""The columns of a set's map of parities, 64 bits each."""
 
 
 def _overlap(n, percent: int):
@@ -61,6 +63,14 @@ def _node(s: np.ndarray) -> int:
         return int(mix(np.array([s.sum() ^ np.uint64(len(s))]) + np.bitwise_xor.reduce(mix(s))).view(np.int64)[0])
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    """A map of 512 bits in which every shingle of a set flips one.
+
+    Two maps differ in no more bits than their sets differ in shingles.
+    """
+    return np.packbits(np.bincount((s >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that is frequent among the sets of this task."""
     held, size, seen = [], 0, set()
@@ -69,13 +79,14 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         tokens, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
         often = counts > 1
         k = int(often.sum())
-        return pa.record_batch([pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), tokens[often].view(np.int64), counts[often]], ["row_id", "n_shingles", "node", "token", "seen"])
+        return pa.record_batch([*(pa.nulls(k, pa.int64()) for _ in range(3 + len(MAP))), tokens[often].view(np.int64), counts[often]], ["row_id", "n_shingles", "node", *MAP, "token", "seen"])
 
     for batch in batches:
-        n, node = [], []
+        n, node, maps = [], [], []
         for s in shingle_sets(batch["text"], words):
             n.append(len(s))
             node.append(_node(s) if len(s) else None)
+            maps.append(_parities(s))
             if len(s) and node[-1] not in seen:
                 seen.add(node[-1])
                 held.append(s)
@@ -84,7 +95,8 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 yield frequent()
                 held, size = [], 0
         k = len(n)
-        yield pa.record_batch([batch["row_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64())], ["row_id", "n_shingles", "node", "token", "seen"])
+        bits = np.array(maps, np.int64).reshape(k, len(MAP)).T
+        yield pa.record_batch([batch["row_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), *bits, pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64())], ["row_id", "n_shingles", "node", *MAP, "token", "seen"])
     yield frequent()
 
 
@@ -152,15 +164,22 @@ def _sets_of(batches: Iterator[pa.RecordBatch], words: int, packed: bytes) -> It
             yield pa.record_batch([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _similar(texts: DataFrame, rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar, by their exact intersection.
+def _possible(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose maps of parities differ in more bits than similar sets differ in shingles."""
+    a, b = (nodes.select(F.col("node").alias(e), F.col("n").alias(f"n_{e}"), *(F.col(m).alias(f"{m}_{e}") for m in MAP)) for e in "ab")
+    unlike = sum((F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(f"{m}_b"))) for m in MAP), F.lit(0))
+    return pairs.join(a, "a").join(b, "b").where((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _similar(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar, by their exact intersection. ``nodes``: a row for each set.
 
     Only one text of each set in a pair is read again: a bit map of fixed size, built by the cluster,
     tells the tasks which.
     """
+    pairs = save(_possible(nodes, pairs, percent), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    bit = F.min("row_id") % FILTER_SIZE
-    chosen = rows.join(ends, "node", "left_semi").groupBy("node").agg(bit.alias("bit"))
+    chosen = nodes.join(ends, "node", "left_semi").select((F.col("row_id") % FILTER_SIZE).alias("bit"))
     maps = chosen.groupBy(F.shiftright("bit", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).collect()
     wanted = np.zeros((FILTER_SIZE // 32768 + 1) * 4096, np.uint8)
     for m in maps:
@@ -198,8 +217,11 @@ def _components_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``similarity_components`` of numbered texts: ``row_id``, ``doc_id``, ``text``."""
     spark = texts.sparkSession
     ship_modules(spark)
-    told = save(texts.select("row_id", "text").mapInArrow(lambda b: _describe(b, words), "row_id long, n_shingles long, node long, token long, seen long"), "sets")
+    told = save(texts.select("row_id", "text").mapInArrow(lambda b: _describe(b, words), f"row_id long, n_shingles long, node long, {' long, '.join(MAP)} long, token long, seen long"), "sets")
     rows = told.where("row_id is not null").select("row_id", "n_shingles", "node")
+    same = (F.first(c).alias(c) for c in MAP)
+    nodes = told.where("node is not null").groupBy("node").agg(F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n"), *same)
+    nodes = save(nodes, "nodes")
     top = told.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "token").limit(MOST_FREQUENT).toPandas()
     tokens = top["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
@@ -214,7 +236,7 @@ def _components_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     heads = lists.groupBy("key").agg(F.min(F.struct("skipped", "n", "node")).alias("h")).select("key", "h.*")
     first = save(lists.alias("l").join(heads.alias("r"), "key").where(_may_link(percent)).select(*_pair()).distinct(), "pairs")
-    links = save(_similar(texts, rows, first, words, percent), "links")
+    links = save(_similar(texts, nodes, first, words, percent), "links")
     roots = save(components(links), "roots")
 
     placed = save(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "lists")
@@ -223,7 +245,7 @@ def _components_of(texts: DataFrame, words: int, percent: int) -> DataFrame:
     rest = others.alias("l").join(placed.alias("r"), "key").where(_may_link(percent) & (F.col("l.root") != F.col("r.root")))
     rest = save(rest.select(*_pair()).distinct().join(first, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = save(links.unionByName(_similar(texts, rows, rest, words, percent)), "links")
+        links = save(links.unionByName(_similar(texts, nodes, rest, words, percent)), "links")
         roots = save(components(links), "roots")
 
     ids = texts.select("row_id", "doc_id").join(rows, "row_id")
