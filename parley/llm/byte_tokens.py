@@ -1,10 +1,10 @@
 """Byte-level BPE tokens of whole texts, and their way back to bytes.
 
-A text is first split into pieces by a pattern, then each piece is encoded alone. Long
-texts are split in overlapping chunks, side by side: a chunk may begin inside a piece, but
+A text is first split into pieces by a pattern, then each piece is encoded alone. The text is
+split in overlapping chunks of about a thousand characters: a chunk may begin inside a piece, but
 the pattern only looks ahead, so from the first place where the pieces of two chunks begin
-together they agree for good. There the chunks are stitched. Memory for matches stays
-bounded and the result equals that of splitting the text in one go.
+together they agree for good. There the chunks are stitched, and the result equals that of
+splitting the text in one go. Chunks of very long texts are split side by side.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,46 +22,73 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.llm.words import portions
 from parley.sessions import ship_modules
 
 # The split pattern that belongs to the rank files of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOKS_AHEAD = 3
 """Characters beyond a piece that can still change where it ends."""
-CHUNK = 1 << 16
-OVERLAP = 1 << 10
+CHUNK = 1 << 10
+OVERLAP = 1 << 6
+AT_ONCE = 1 << 10
+"""Chunks of one text that are split side by side."""
 KNOWN_PIECES = 200_000
 
 _split = regex.compile(PATTERN)
 
 
+def _meet(left: list[str], right: list[str], end: int, begin: int, sure: int) -> tuple[int, int] | None:
+    """The first place where pieces of both chunks begin, as the number of pieces of ``left`` before it and of ``right`` to skip.
+
+    ``left`` ends at ``end``, ``right`` begins at ``begin``; only places up to ``sure`` count.
+    """
+    begins, at = {}, end
+    for i in range(len(left) - 1, -1, -1):
+        at -= len(left[i])
+        if at < begin:
+            break
+        if at <= sure:
+            begins[at] = i
+    at = begin
+    for j, piece in enumerate(right):
+        if at in begins:
+            return begins[at], j
+        at += len(piece)
+        if at > sure:
+            return None
+    return None
+
+
 def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
     """The pieces of ``text``, in order; joined they give the text."""
-    if len(text) <= chunk + overlap:
+    n = len(text)
+    if n <= chunk + overlap:
         return _split.findall(text)
-    starts = range(0, len(text), chunk)
-    with ThreadPoolExecutor(2) as pool:
-        parts = pool.map(lambda s: [m.start() for m in _split.finditer(text, s, min(len(text), s + chunk + overlap))], starts)
-        bounds: list[int] = []
-        for s, right in zip(starts, parts, strict=True):
-            if not bounds:
-                bounds = right
-                continue
-            sure = min(len(text), s + overlap) - LOOKS_AHEAD
-            begins = set(right)
-            while len(bounds) > 1 and bounds[-1] > sure:
-                bounds.pop()
-            meet = next((b for b in bounds[int(np.searchsorted(bounds, s)) :] if b in begins), None)
-            if meet is None:  # a piece longer than the overlap: go on from the last sure place until the chunks meet
-                for m in _split.finditer(text, bounds.pop()):
-                    bounds.append(m.start())
-                    if m.start() in begins:
-                        meet = m.start()
-                    if meet is not None or m.start() > s + chunk:
-                        break
-            if meet is not None:
-                bounds[int(np.searchsorted(bounds, meet)) :] = [b for b in right if b >= meet]
-    return [text[a:b] for a, b in zip(bounds, [*bounds[1:], len(text)], strict=True)]
+
+    def part(s: int) -> list[str]:
+        return _split.findall(text, s, min(n, s + chunk + overlap), concurrent=n > AT_ONCE * chunk)
+
+    starts = range(chunk, n, chunk)
+    with ThreadPoolExecutor(2) if n > AT_ONCE * chunk else nullcontext() as pool:
+        out, end = part(0), chunk + overlap
+        for a in range(0, len(starts), AT_ONCE):
+            some = starts[a : a + AT_ONCE]
+            for s, right in zip(some, pool.map(part, some) if pool else map(part, some), strict=True):
+                upto = min(n, s + chunk + overlap)
+                if upto <= end:
+                    continue
+                sure = end - LOOKS_AHEAD
+                if met := _meet(out, right, end, s, sure):
+                    out[met[0] :] = right[met[1] :]
+                    end = upto
+                    continue
+                while end > sure:  # a piece longer than the overlap: split on from the last sure place, twice as far
+                    end -= len(out.pop())
+                upto = min(n, 2 * upto - end)
+                out += _split.findall(text, end, upto)
+                end = upto
+    return out
 
 
 class Vocabulary:
@@ -76,19 +105,25 @@ class Vocabulary:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of ``text``. One that fits in a chunk needs no stitching: the vocabulary splits it itself."""
-        if len(text) <= CHUNK:
-            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        known, out = self.known, []
-        for p in pieces(text):
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all ``texts``, one after the other, and where those of each text end. Each different piece is looked up once."""
+        split = [pieces(t or "") for t in texts.to_pylist()]
+        found = pa.array([p for some in split for p in some], pa.string()).dictionary_encode()
+        parts, known = [], self.known
+        for p in found.dictionary.to_pylist():
             ids = known.get(p)
             if ids is None:
                 if len(known) >= KNOWN_PIECES:
                     known.clear()
                 ids = known[p] = self.encoding.encode_ordinary(p)
-            out += ids
-        return np.array(out, np.int32)
+            parts.append(ids)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        table = np.fromiter(chain.from_iterable(parts), np.int32, lengths.sum())
+        which = found.indices.to_numpy()
+        n, begins = lengths[which], (np.cumsum(lengths) - lengths)[which]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        ids = table[np.arange(upto[-1]) + np.repeat(begins - upto[:-1], n)]
+        return ids, upto[np.cumsum([len(some) for some in split], dtype=np.int64)]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens, one after the other."""
@@ -118,12 +153,12 @@ def token_functions(spark: SparkSession, rank_file: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, ids, ends = _vocabulary(lines.value), [], [0]
-        for t in texts:
-            part = vocabulary.encode(t.as_py() or "")
-            ids.append(part)
-            ends.append(ends[-1] + len(part))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
+        ids, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for part in portions(texts, texts):
+            some, upto = _vocabulary(lines.value).encode(part)
+            ids.append(some)
+            ends.append(upto + ends[-1][-1])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), np.concatenate(ids))
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
