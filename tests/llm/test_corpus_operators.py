@@ -170,6 +170,34 @@ def test_models_on_held_out_labels():
     assert ((ranking.score(style.slice(200)) >= 0.5) == np.arange(200, 300) % 2).mean() > 0.95
 
 
+def test_nothing_is_filtered_without_labels_of_both_kinds(spark, docs):
+    for known in ([], [(i, 1) for i in range(9)], [(i, 0) for i in range(9)], [(0, None), (1, 5)]):
+        labels = spark.createDataFrame(known, "doc_id long, toxic int")
+        assert toxicity.without_toxic(docs, labels).count() == docs.count()
+
+
+def test_toxic_documents_go(spark):
+    rows = [(i, words(i, 90) + (" vileword " if i % 2 else " ") + words(i + 999, 60)) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, None), (301, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.without_toxic(docs, labels).collect()}
+    assert len(kept ^ {i for i in range(300) if i % 2 == 0} - {300, 301}) < 20
+
+
+def test_token_ids_equal_those_of_the_library(docs, spark):
+    vocabulary = byte_tokens.Vocabulary(open(byte_tokens.rank_file(), "rb").read())
+    long = spark.createDataFrame([(900, "x" * 5000 + "  y's 12\n" * 900 + " " * 3000), (901, "é" * 9000)], "doc_id long, text string")
+    texts = docs.select("doc_id", "text").unionByName(long)
+    want = sorted((str(r.doc_id), vocabulary.encoding.encode_ordinary(r.text or "")) for r in texts.collect())
+    assert sorted((str(r.doc_id), r.tokens) for r in byte_tokens.encoded(texts).collect()) == want
+
+
+def test_shards_keep_columns_with_their_names(spark, docs):
+    named = docs.withColumnsRenamed({"lang": "shard", "source": "before"})
+    new = resharding.reshard(named, 4, 3, new_folder(spark, "shards"))
+    assert {*named.columns, "shard_", "slot"} == set(new.columns) and new.count() == docs.count()
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(120)] + [(500, None), (550, [1.0, None, 0.0, 0.0]), (600, [float("nan")] * 4)]
