@@ -33,7 +33,7 @@ CHUNK = 1 << 10
 OVERLAP = 1 << 6
 AT_ONCE = 1 << 10
 """Chunks of one text that are split side by side."""
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 50_000
 
 _split = regex.compile(PATTERN)
 

@@ -5,13 +5,14 @@ texts, and how strongly its character sequences do, at most and on average. A te
 windows of 64 words, each overlapping half of the next; all windows are scored and the worst
 decides. A final step turns that into a probability that allows for the length of the text.
 
-The model is learned on the driver from at most ``SAMPLE`` labelled documents and is well under
+The model is learned in one task from at most ``SAMPLE`` labelled documents and is well under
 ten megabytes. Strengths are counted on one half of them while the network learns on the other,
 so it sees words as new texts show them.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.attention_net import forward, sigmoid, train
-from parley.llm.labelled import held_out_part, labelled_sample
+from parley.llm.attention_net import forward, new_weights, sigmoid, train
+from parley.llm.labelled import held_out_part, learned_from_sample
 from parley.llm.words import BYTE_CODES, SPACE, portions, text_bytes, word_bounds, word_hashes
 from parley.sessions import ship_modules
 
@@ -78,13 +79,6 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray, tables: Tables) -> tuple[
     return out, first
 
 
-def all_word_inputs(texts: pa.Array, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
-    """``word_inputs`` of a whole sample, made portion by portion."""
-    parts = [word_inputs(*text_bytes(p), tables) for p in portions(texts, texts)]
-    words = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
-    return np.concatenate([np.zeros((3, 0), np.float32), *(inputs for inputs, _ in parts)], 1), np.cumsum(words).astype(np.int64)
-
-
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text and first word of every window, and the word after the text's last. An empty text has one empty window."""
     n = np.diff(first)
@@ -139,9 +133,29 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
     return w
 
 
+def telling_windows(texts: pa.Array, labels: np.ndarray, tables: Tables) -> list[np.ndarray]:
+    """Windows to learn from, as ``window_values`` gives them, with their labels: the strongest of each text and every seventh of the others."""
+    found, seen, done = [], 0, 0
+    for part in portions(texts, texts):
+        y = labels[done : done + len(part)]
+        inputs, first = word_inputs(*text_bytes(part), tables)
+        text, begin, end = windows(first)
+        sums = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(0))])
+        weight = sums[np.minimum(begin + WINDOW, end)] - sums[np.minimum(begin, end)]
+        order = np.lexsort((-weight, text))
+        top = np.ones(len(order), bool)
+        top[1:] = text[order[1:]] != text[order[:-1]]
+        pick = np.concatenate([order[top], np.flatnonzero((y[text] == 0) & ((seen + np.arange(len(text))) % 7 == 0))])
+        found.append((*window_values(inputs, begin[pick], end[pick]), y[text[pick]]))
+        done, seen = done + len(part), seen + len(text)
+    return [np.concatenate(c, -1) for c in zip(*found, strict=True)]
+
+
 def learn(texts: pa.Array, labels: np.ndarray) -> Model:
-    """A model from labelled texts (1: toxic). With one label only, or none, it gives every text the same score."""
+    """A model from labelled texts (1: toxic). With one label only, or none, it gives every text the same score, below one half."""
     labels = np.asarray(labels, np.int64)
+    if len(np.unique(labels)) < 2:
+        return Model((np.zeros(TABLE, np.float32),) * 2, new_weights(3), np.array([0.0, 0.0, -1.0]))
     half = np.arange(len(labels)) % 2
     for v in (0, 1):  # each half gets its part of either label
         half[labels == v] = np.arange((labels == v).sum()) % 2
@@ -149,15 +163,7 @@ def learn(texts: pa.Array, labels: np.ndarray) -> Model:
     for side in (0, 1):
         tables = strengths(texts.filter(pa.array(half != side)), labels[half != side])
         own, y = texts.filter(pa.array(half == side)), labels[half == side]
-        inputs, first = all_word_inputs(own, tables)
-        text, begin, end = windows(first)
-        sums = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(0))])
-        weight = sums[np.minimum(begin + WINDOW, end)] - sums[np.minimum(begin, end)]
-        order = np.lexsort((-weight, text))
-        top = np.ones(len(order), bool)
-        top[1:] = text[order[1:]] != text[order[:-1]]
-        pick = np.concatenate([order[top], np.flatnonzero((y[text] == 0) & (np.arange(len(text)) % 7 == 0))])
-        folds.append((*window_values(inputs, begin[pick], end[pick]), y[text[pick]], tables, own, y))
+        folds.append((*telling_windows(own, y, tables), tables, own, y))
     x, there, y = (np.concatenate([f[i] for f in folds], -1) for i in range(3))
     weights = train(x, there, y)
     tried = [Model(f[3], weights, np.zeros(3)).worst(f[4]) for f in folds]
@@ -165,22 +171,24 @@ def learn(texts: pa.Array, labels: np.ndarray) -> Model:
     return Model(strengths(texts, labels), weights, final)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = SAMPLE) -> Model:
-    """Learn from ``labels`` (``doc_id``, ``toxic``; other values than 0 and 1 are left out) outside ``held_out``."""
-    return learn(*labelled_sample(docs, labels, "toxic", held_out, sample))
+def _pack(model: Model) -> bytes:
+    return zlib.compress(pickle.dumps((model.tables, model.weights, model.final)), 1)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = SAMPLE) -> bytes:
+    """A packed model. Learns from ``labels`` (``doc_id``, ``toxic``; other values than 0 and 1 are left out) outside ``held_out``."""
+    ship_modules(docs.sparkSession)
+    return learned_from_sample(docs, labels, "toxic", held_out, sample, lambda texts, y: _pack(learn(texts, y)))
 
 
-def toxicity_function(spark: SparkSession, model: Model):
-    """A column function from text to its toxicity (0 to 1); null and empty texts get the score of no words."""
+def toxicity_function(spark: SparkSession, model: bytes):
+    """A column function from text to its toxicity (0 to 1) by a packed model; null and empty texts get the score of no words."""
     ship_modules(spark)
-    packed = [zlib.compress(t.tobytes(), 1) for t in model.tables]
-    sent = spark.sparkContext.broadcast((packed, model.weights, model.final))
+    sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        packed, *rest = sent.value
-        tables = tuple(np.frombuffer(zlib.decompress(t), np.float32) for t in packed)
-        return pa.array(Model(tables, *rest).score(texts), pa.float64())
+        return pa.array(Model(*pickle.loads(zlib.decompress(sent.value))).score(texts), pa.float64())
 
     return toxicity
 
@@ -195,6 +203,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is more likely toxic than not."""
+    """``docs`` without the rows whose text is more likely toxic than not. Without labels of both kinds all rows stay."""
     toxicity = toxicity_function(docs.sparkSession, toxicity_model(docs, labels, held_out_part(5, 0)))
     return docs.where(toxicity(F.col("text").cast("string")) < 0.5)
