@@ -4,8 +4,8 @@ Every source has a target number of words. Each of its documents is first taken
 whole times as all of them fit in the target; these copies are certain. The rest is a
 sample of fixed size, in words: documents are ranked by the odds of a random number
 divided by the odds of their inclusion, and taken from the lowest rank on until the
-target is met; a document that doesn't fit is passed over. Chances differ between sources, and the random number depends on the
-document id only, so reruns agree.
+target is met; a document that doesn't fit is passed over. The odds of a document grow with its words: one of average length has
+the share of words that its source still has to give as its chance. The random number depends on the document id only, so reruns agree.
 
 No source is ever sorted in one place: words are added up by 4,096 rank intervals per
 source, and only the documents of the interval where the target lies are put in order.
@@ -82,18 +82,19 @@ def _plan(docs: DataFrame, share: float, most: float = 2.0) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = save(docs.select("row", "doc_id", F.col("source").cast("string"), size.alias("size"), chance.alias("u")), "sizes")
 
-    found = rows.groupBy("source").agg(F.sum("size")).collect()
+    found = rows.groupBy("source").agg(F.sum("size"), F.avg("size")).collect()
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in found]
     targets = fill_targets(sizes, [WEIGHTS[i % 3] for i in range(len(found))], share * sum(sizes), most)
     plan = []
     for r, target in zip(found, targets, strict=True):
         whole = int(target // r[1]) if r[1] else 0
-        plan.append((r[0], r[1], float(target), whole, float(target - whole * r[1])))
-    sources = spark.createDataFrame(plan, "name string, source_size long, target double, whole int, part double")
+        plan.append((r[0], r[1], float(target), whole, float(target - whole * r[1]), r[2]))
+    sources = spark.createDataFrame(plan, "name string, source_size long, target double, whole int, part double, average double")
 
     included = F.col("part") / F.col("source_size")
-    rank = F.col("u") / (1 - F.col("u")) * (1 - included) / included
+    odds = included / (1 - included) * F.greatest("size", F.lit(1)) / F.col("average")
+    rank = F.col("u") / (1 - F.col("u")) / odds
     ranked = (
         rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("rank", F.when(F.col("part") > 0, rank))

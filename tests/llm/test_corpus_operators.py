@@ -136,6 +136,26 @@ def test_mix_meets_its_targets(docs):
     assert source_mix.fill_targets([10, 100], [3, 1], 60, 2) == [20, 40]
 
 
+def test_mix_equals_pareto_sampling_in_one_list(spark):
+    rng = random.Random(3)
+    rows = [(i, "w " * rng.randint(1, 40), "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    u = {r[0]: ((r[1] % 2**64 >> 11) + 0.5) / 2**53 for r in docs.select("doc_id", F.xxhash64("doc_id")).collect()}
+    plan = source_mix.mix_plan(docs, share=0.7).toPandas()
+    for source in "abc":
+        own = {i: len(t.split()) for i, t, s in rows if s == source}
+        total, target = sum(own.values()), plan[plan["doc_id"].isin(own)]["target"].iloc[0]
+        whole, share = int(target // total), target % total / total
+        odds = {i: share / (1 - share) * n * len(own) / total for i, n in own.items()}
+        left, taken = target % total, set()
+        for i in sorted(own, key=lambda i: u[i] / (1 - u[i]) / odds[i]):
+            if own[i] <= left:
+                left -= own[i]
+                taken.add(i)
+        got = {r.doc_id for r in plan.itertuples() if r.doc_id in own and r.copies > whole}
+        assert taken <= got and len(got - taken) <= 1  # one more may come closer to the target
+
+
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     rows = [(i, "w " * (900 if i % 40 == 0 else 10), "a") for i in range(200)]
     plan = source_mix.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).toPandas()
