@@ -23,6 +23,12 @@ def test_lead_stream_equals_batch_intake_after_restart(spark, odd):
     assert again.count() == got.count() == got.select("message_id").distinct().count()
 
 
+def test_lead_stream_over_a_topic_of_several_files(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/lead_inbox.parquet").repartition(3).write.parquet(f"{tmp_path}/lead_inbox.parquet")
+    got, want = streams.lead_inbox_stream_ingest(spark, str(tmp_path)), intake.lead_inbox_ingest(spark, odd)
+    assert_same(spark_rows(got, want.columns), spark_rows(want, want.columns), "stream of several files vs batch")
+
+
 def test_audience_stream_emits_closed_windows_of_the_batch_audience(spark, odd):
     got = streams.hotel_audience_stream(spark, odd)
     latest = spark.read.parquet(f"{odd}/hotel_activity.parquet").agg(F.max("activity_ts")).first()[0]
