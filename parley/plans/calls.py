@@ -43,7 +43,8 @@ def _prompts(spark: SparkSession, tables_dir: str, first: DataFrame) -> DataFram
     scores = stages.answers(spark, tables_dir).where((F.col("agent") == catalog.SCORING.name) & F.col("obj").isNotNull())
     scores = scores.groupBy("lead_message_id").agg(F.max_by(F.to_json("obj"), "reply_id").alias("evaluation_json"))
     hotels = stages.hotel_requests(spark, tables_dir).where("status = 'ok'").select(F.col("message_id").alias("request_message_id"), "request_text")
-    told = first.join(leads, "lead_message_id", "left").join(scores, "lead_message_id", "left").join(hotels, "request_message_id", "left")
+    told = first.join(leads.hint("merge"), "lead_message_id", "left").join(scores.hint("merge"), "lead_message_id", "left")
+    told = told.join(hotels.hint("merge"), "request_message_id", "left")
     prompt = F.lit(None).cast("string")
     for agent in (catalog.RESEARCH, catalog.OUTREACH, catalog.NURTURE, catalog.HOTEL):
         prompt = F.when(F.col("agent") == agent.name, agent.prompt()).otherwise(prompt)
@@ -57,10 +58,10 @@ def tool_round_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     offering = {a.name: a for a in catalog.AGENTS.values() if a.tools}
     first = read_table(spark, tables_dir, "model_replies").where((F.col("call_no") == 1) & F.col("choices").isNotNull() & F.col("agent").isin(*offering))
-    first = _prompts(spark, tables_dir, first.select("reply_id", "agent", "model", "choices", "lead_message_id", "request_message_id"))
+    first = first.select("reply_id", "agent", "model", "choices", "lead_message_id", "request_message_id")
     found = agents.lead_tool_results(spark, tables_dir).unionByName(agents.hotel_tool_results(spark, tables_dir))
     rounds = M.tool_round(first.select(F.col("reply_id").alias("record_key"), "agent", "choices"), offering, found, {HOTEL_REVIEWS.name: agents.NO_REVIEWS})
-    asked = first.join(rounds.withColumnRenamed("record_key", "reply_id"), "reply_id", "left").where("row_failed is null or not row_failed")
+    asked = _prompts(spark, tables_dir, first).join(rounds.withColumnRenamed("record_key", "reply_id").hint("merge"), "reply_id", "left").where("row_failed is null or not row_failed")
 
     def of_agent(attr) -> Column:
         return F.create_map(*(F.lit(x) for a in offering.values() for x in (a.name, attr(a))))[F.col("agent")]
