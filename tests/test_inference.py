@@ -282,3 +282,21 @@ def test_rerunning_a_stage_job_asks_only_for_missing_answers(spark, odd, tmp_pat
     more = spark.read.parquet(f"{odd}/hotel_requests.parquet").where("raw_data like '%context%'").limit(1)
     more.withColumn("message_id", F.lit(-5).cast("long")).write.mode("append").parquet(str(tmp_path / "hotel_requests.parquet"))
     assert run(False) == (again_ok + 1, unreadable, 2)
+
+
+def test_tool_answers_are_joined_without_broadcast(spark, capsys):
+    first = spark.createDataFrame(
+        [(1, "tester", [(0, None, [("c1", "lookup", '{"key": "H1"}')])])],  # a tool call made up for the test
+        f"record_key long, agent string, choices {M.CHOICES_TYPE}")
+    found = spark.createDataFrame([("lookup", "H1", "pool")], "tool string, key string, result string")
+    rounds = M.tool_round(first, AGENT, found.limit(1))
+    assert [r.content for r in rounds.first().results] == ["pool"]
+    capsys.readouterr()
+    rounds.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
+def test_answers_are_handed_on_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(M, "_run_bounded", lambda fn, items, most, seconds: [(len(items), None) for _ in items])
+    sizes = M.enrich_async(spark.range(0, 600, 1, 1), lambda row: 0, "int", input_cols=["id"]).collect()
+    assert [r.id for r in sizes] == list(range(600)) and {r.result for r in sizes} == {256, 88}
