@@ -38,6 +38,13 @@ def test_audience_stream_emits_closed_windows_of_the_batch_audience(spark, odd):
     assert_same(spark_rows(got, want.columns), spark_rows(want, want.columns), "audience stream")
 
 
+def test_audience_stream_over_files_in_any_order(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/hotel_activity.parquet").repartition(3).write.parquet(f"{tmp_path}/hotel_activity.parquet")
+    got, want = streams.hotel_audience_stream(spark, str(tmp_path)), streams.hotel_audience_stream(spark, sf001)
+    assert got.count() > 0
+    assert_same(spark_rows(got, want.columns), spark_rows(want, want.columns), "audience stream over mixed files")
+
+
 def test_audience_stream_over_many_batches(spark, sf001, tmp_path):
     activity = spark.read.parquet(f"{sf001}/hotel_activity.parquet")
     bounds = activity.select(F.unix_micros(F.col("received_ts").cast("timestamp")).alias("t")).approxQuantile("t", [i / 8 for i in range(1, 8)], 0.001)
