@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from parley.operators import inference as M
+from parley.operators.ledger import RememberedAnswers
 from parley.operators.runner import apply_failure_policy, register_agent_function, run_agents, tool_answer
 from parley.operators.tools import ToolSpec, build_conversation
 
@@ -300,3 +301,20 @@ def test_answers_are_handed_on_in_portions(spark, monkeypatch):
     monkeypatch.setattr(M, "_run_bounded", lambda fn, items, most, seconds: [(len(items), None) for _ in items])
     sizes = M.enrich_async(spark.range(0, 600, 1, 1), lambda row: 0, "int", input_cols=["id"]).collect()
     assert [r.id for r in sizes] == list(range(600)) and {r.result for r in sizes} == {256, 88}
+
+
+def test_remembered_answers_are_stored_once(spark, tmp_path, monkeypatch):
+    counter = spark.sparkContext.accumulator(0)
+    memory = RememberedAnswers(M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter)), f"{tmp_path}/answers")
+    df = rows(spark, ['[["lookup", "{\\"key\\": \\"k1\\"}"]]', '[["nope", "{}"]]'])  # tool calls made up for the test
+    found = spark.createDataFrame([("lookup", "k1", "one")], "tool string, key string, result string")
+
+    def no_copy(*_):
+        raise AssertionError("rows are stored besides the answers")
+
+    monkeypatch.setattr(type(df), "checkpoint", no_copy)
+    for _ in range(2):
+        out = {r.message_id: r for r in M.predict_with_tools(df, AGENT, memory, found).collect()}
+        assert json.loads(out[0].answer)["tools"] == ["one"]
+        assert (out[1].status, out[1].call_error) == ("error", "bad tool call")
+        assert counter.value == 3
