@@ -318,3 +318,8 @@ def test_remembered_answers_are_stored_once(spark, tmp_path, monkeypatch):
         assert json.loads(out[0].answer)["tools"] == ["one"]
         assert (out[1].status, out[1].call_error) == ("error", "bad tool call")
         assert counter.value == 3
+
+
+def test_call_threads_serve_many_items():
+    names = M._run_bounded(lambda _: time.sleep(0.001) or threading.current_thread().name, list(range(200)), 5, 10.0)
+    assert all(e is None for _, e in names) and len({n for n, _ in names}) <= 5
