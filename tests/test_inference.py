@@ -303,6 +303,11 @@ def test_answers_are_handed_on_in_portions(spark, monkeypatch):
     assert [r.id for r in sizes] == list(range(600)) and {r.result for r in sizes} == {256, 88}
 
 
+def test_call_threads_serve_many_items():
+    names = M._run_bounded(lambda _: time.sleep(0.001) or threading.current_thread().name, list(range(200)), 5, 10.0)
+    assert all(e is None for _, e in names) and len({n for n, _ in names}) <= 5
+
+
 def test_remembered_answers_are_stored_once(spark, tmp_path, monkeypatch):
     counter = spark.sparkContext.accumulator(0)
     memory = RememberedAnswers(M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter)), f"{tmp_path}/answers")
@@ -320,6 +325,7 @@ def test_remembered_answers_are_stored_once(spark, tmp_path, monkeypatch):
         assert counter.value == 3
 
 
-def test_call_threads_serve_many_items():
-    names = M._run_bounded(lambda _: time.sleep(0.001) or threading.current_thread().name, list(range(200)), 5, 10.0)
-    assert all(e is None for _, e in names) and len({n for n, _ in names}) <= 5
+def test_enrich_async_leaves_numbers_as_they_are(spark):
+    df = spark.createDataFrame([(2**53 + 1, None), (None, "x")], "n long, s string").coalesce(1)
+    out = M.enrich_async(df, lambda row: str(row["n"]), "string", input_cols=["n"]).collect()
+    assert [(r.n, r.s, r.result) for r in out] == [(2**53 + 1, None, str(2**53 + 1)), (None, "x", "None")]
