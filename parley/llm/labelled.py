@@ -16,14 +16,11 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, sa
     return drawn.join(docs.select("doc_id", F.col("text").cast("string")), "doc_id").select("text", "y", F.xxhash64("doc_id").alias("place"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, sample: int) -> tuple[pa.Array, np.ndarray]:
-    """At most ``sample`` labelled texts outside ``held_out``, drawn by a hash of the document id."""
-    rows = _sample(docs, labels, label, held_out, sample).orderBy("place", "text").toArrow()
-    return rows["text"].combine_chunks(), rows["y"].to_numpy()
-
-
 def learned_from_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, sample: int, learn: Callable[[pa.Array, np.ndarray], bytes]) -> bytes:
-    """What ``learn`` makes of the texts and labels of ``labelled_sample``. It runs in a task; only its result comes to the driver."""
+    """What ``learn`` makes of at most ``sample`` labelled texts outside ``held_out``, drawn by a hash of the document id.
+
+    It runs in a task; only its result comes to the driver.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)

@@ -2,8 +2,10 @@
 
 A Bradley-Terry model gives every text a strength, a weighted sum of its features, such that
 the chance of a good text to win against a bad one is the logistic function of the difference
-of their strengths. The weights are learned from pairs. The strength below which the share of
-bad texts lies (a quantile of the sample) becomes the threshold, where the score is 0.5.
+of their strengths. The weights are learned from all pairs of a good and a bad text, in time
+that grows with the texts alone: what a text adds depends only on how the strengths of the other
+label are spread, and that is counted first, in ``STEPS`` steps. The strength below which the
+share of bad texts lies becomes the threshold, where the score is 0.5.
 
 Features describe how a text is written, not what it says: shares of letters, capitals, digits
 and every ASCII sign, word lengths, line lengths and how often words repeat.
@@ -11,6 +13,7 @@ and every ASCII sign, word lengths, line lengths and how often words repeat.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.attention_net import sigmoid
-from parley.llm.labelled import held_out_part, labelled_sample
+from parley.llm.labelled import held_out_part
+from parley.llm.scratch import save
 from parley.llm.words import portions, text_bytes, word_bounds, word_hashes
 from parley.sessions import ship_modules
 
-SAMPLE = 8_000
-"""Most labelled documents that the model learns from."""
 PAIRS = 60_000
+"""The weight of all pairs together, against the penalty for large weights."""
+STEPS, FINE_STEPS = 128, 20_000
+"""Steps between the strengths -WIDEST and WIDEST: for the weights, and for the threshold."""
+WIDEST = 16.0
 
 CLASSES = np.zeros(256, np.int64)
 CLASSES[ord("a") : ord("z") + 1] = 1
@@ -70,34 +76,106 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
+    def inputs(self, f: np.ndarray) -> np.ndarray:
+        return np.clip((f - self.center) / self.scale, -8, 8)
+
     def strength(self, f: np.ndarray) -> np.ndarray:
-        return np.clip((f - self.center) / self.scale, -8, 8) @ self.weights
+        return self.inputs(f) @ self.weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.strength(features(texts)) - self.threshold)
 
 
-def learn(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Ranking:
-    """A ranking from labelled texts (1: good). Without texts of both labels all strengths are equal."""
-    f = features(texts)
-    center, scale = (f.mean(0), f.std(0) + 1e-3) if len(f) else (np.zeros(f.shape[1]), np.ones(f.shape[1]))
-    ranking = Ranking(center, scale, np.zeros(f.shape[1]), 0.0)
-    good, bad = (np.flatnonzero(labels == v) for v in (1, 0))
-    if len(good) and len(bad):
-        rng = np.random.default_rng(seed)
-        z = np.clip((f - center) / scale, -8, 8)
-        d = z[rng.choice(good, PAIRS)] - z[rng.choice(bad, PAIRS)]
-        w = np.zeros(d.shape[1])
-        for _ in range(12):  # Newton's method; the penalty keeps separable samples finite
-            p = sigmoid(d @ w)
-            w += np.linalg.solve((d * (p * (1 - p))[:, None]).T @ d + 20 * np.eye(len(w)), d.T @ (1 - p) - 20 * w)
-        ranking.weights = w
-        ranking.threshold = float(np.quantile(ranking.strength(f), len(bad) / (len(good) + len(bad))))
-    elif len(good) or len(bad):
-        ranking.threshold = -1.0 if len(good) else 1.0
+Part = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""Numbers from the features and labels of some texts, to be added up over all texts."""
+
+
+def _steps(strength: np.ndarray, steps: int) -> np.ndarray:
+    return np.clip((strength + WIDEST) * (steps / (2 * WIDEST)), 0, steps - 1).astype(np.int64)
+
+
+def fit(total: Callable[[Part], np.ndarray]) -> Ranking:
+    """A ranking from labelled texts (1: good); ``total`` adds up a part over all of them.
+
+    Without texts of both labels all strengths are equal.
+    """
+    width = 2 * (N_CLASSES + 4)
+    sums = total(lambda f, y: np.concatenate([[np.sum(y == 0), np.sum(y == 1)], f.sum(0), (f * f).sum(0)]))
+    bad, good = sums[:2]
+    n = max(bad + good, 1)
+    center = sums[2 : 2 + width] / n
+    scale = np.sqrt(np.maximum(sums[2 + width :] / n - center**2, 0)) + 1e-3
+    ranking = Ranking(center, scale, np.zeros(width), 0.0)
+    if not (good and bad):
+        ranking.threshold = float(bad > 0) - float(good > 0)
+        return ranking
+
+    def spread(f: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """By label and step: number of texts, sum of their strengths and of their features."""
+        z = ranking.inputs(f)
+        strength = z @ ranking.weights
+        rows = np.concatenate([np.ones((len(z), 1)), strength[:, None], z], 1)
+        out = np.zeros((2 * STEPS, width + 2))
+        np.add.at(out, y * STEPS + _steps(strength, STEPS), rows)
+        return out
+
+    for _ in range(12):  # Newton's method; the penalty keeps separable texts finite
+        both = total(spread).reshape(2, STEPS, width + 2)
+        count, strength, z = both[..., 0], both[..., 1] / np.maximum(both[..., 0], 1), both[..., 2:]
+        wins = sigmoid(strength[1][:, None] - strength[0])
+        unsure = wins * (1 - wins)
+        by_step = np.concatenate([unsure.T @ count[1], unsure @ count[0]])
+
+        def squares(f: np.ndarray, y: np.ndarray) -> np.ndarray:
+            z = ranking.inputs(f)
+            return (z * by_step[y * STEPS + _steps(z @ ranking.weights, STEPS)][:, None]).T @ z
+
+        across = z[1].T @ unsure @ z[0]
+        curve = (total(squares) - across - across.T) * (PAIRS / (good * bad))
+        slope = (z[1].T @ ((1 - wins) @ count[0]) - z[0].T @ ((1 - wins).T @ count[1])) * (PAIRS / (good * bad))
+        step = np.linalg.solve(curve + 20 * np.eye(width), slope - 20 * ranking.weights)
+        ranking.weights = ranking.weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+    below = np.cumsum(total(lambda f, y: np.bincount(_steps(ranking.strength(f), FINE_STEPS), minlength=FINE_STEPS).astype(float)))
+    last_bad, first_good = np.searchsorted(below, [bad, bad + 1])
+    ranking.threshold = float((last_bad + first_good + 1) * (WIDEST / FINE_STEPS) - WIDEST)
     return ranking
 
 
+def learn(texts: pa.Array, labels: np.ndarray) -> Ranking:
+    """A ranking from labelled texts (1: good) that fit in memory."""
+    f, y = features(texts), np.asarray(labels, np.int64)
+    return fit(lambda part: part(f, y))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The stored features of some texts, with their squares."""
+    f = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), N_CLASSES + 4)
+    return np.concatenate([f, f * f], 1)
+
+
+def learn_from(rows: DataFrame) -> Ranking:
+    """A ranking from all ``rows`` (``features``, ``y``). Tasks add up their rows; only sums come to the driver."""
+    ship_modules(rows.sparkSession)
+
+    def total(part: Part) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = None
+            for b in batches:
+                more = part(_matrix(b["features"]), b["y"].to_numpy().astype(np.int64))
+                found = more if found is None else found + more
+            if found is not None:
+                yield pa.record_batch([pa.array([found.tobytes()], pa.binary())], ["sums"])
+
+        none = part(np.zeros((0, 2 * (N_CLASSES + 4))), np.zeros(0, np.int64))
+        for r in rows.mapInArrow(run, "sums binary").collect():
+            none = none + np.frombuffer(r.sums).reshape(none.shape)
+        return none
+
+    return fit(total)
+
+
 def quality_function(spark: SparkSession, ranking: Ranking):
     """A column function from text to its quality (0 to 1)."""
     ship_modules(spark)
@@ -110,10 +188,24 @@ def quality_function(spark: SparkSession, ranking: Ranking):
     return quality
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``features`` and label ``y`` of every labelled document, stored, as learning reads them many times."""
+    ship_modules(docs.sparkSession)
+
+    @F.arrow_udf("array<float>")
+    def described(texts: pa.Array) -> pa.Array:
+        f = features(texts)[:, : N_CLASSES + 4].astype(np.float32)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(f) + 1) * f.shape[1], pa.int32()), pa.array(f.ravel()))
+
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("y")).dropDuplicates(["doc_id"])
+    found = docs.select("doc_id", described(F.col("text").cast("string")).alias("features"))
+    return save(found.join(known, "doc_id").select("features", "y"), "quality")
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document by a ranking that has not seen the labels of a third of them."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = held_out_part(3, 1)
-    quality = quality_function(spark, learn(*labelled_sample(docs, labels, "quality", held_out, SAMPLE)))
+    quality = quality_function(spark, learn_from(labelled_features(docs.where(~held_out), labels)))
     scores = docs.select("doc_id", held_out.alias("held_out"), quality(F.col("text").cast("string")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

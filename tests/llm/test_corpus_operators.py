@@ -190,6 +190,16 @@ def test_models_on_held_out_labels():
     assert ((ranking.score(style.slice(200)) >= 0.5) == np.arange(200, 300) % 2).mean() > 0.95
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    texts = [words(i, 30) if i % 3 else words(i, 30).upper() for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    found = quality.labelled_features(docs, labels)
+    assert found.count() == 300
+    whole, parts = quality.learn(pa.array(texts), np.arange(300) % 3 > 0), quality.learn_from(found)
+    assert np.allclose(whole.weights, parts.weights, atol=1e-3) and abs(whole.threshold - parts.threshold) < 0.01
+
+
 def test_nothing_is_filtered_without_labels_of_both_kinds(spark, docs):
     for known in ([], [(i, 1) for i in range(9)], [(i, 0) for i in range(9)], [(0, None), (1, 5)]):
         labels = spark.createDataFrame(known, "doc_id long, toxic int")
