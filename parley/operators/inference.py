@@ -134,17 +134,20 @@ def _run_bounded(fn: Callable, items: list, max_in_flight: int, timeout_s: float
 
 
 def enrich_async(df: DataFrame, call: Callable[[dict], object], result_type: str, *, input_cols: list[str],
-                 max_in_flight: int = 10, timeout_s: float = 90.0) -> DataFrame:
+                 max_in_flight: int = 10, timeout_s: float = 90.0, keep: list[str] | None = None) -> DataFrame:
     """Call an external service for every row, one output per input.
 
     ``call(row_dict)`` runs in executor threads, at most ``max_in_flight`` at
     a time per task, each limited to ``timeout_s`` seconds. Adds ``result``
     (of ``result_type``) and ``call_error`` (null on success). ``call`` must
-    be picklable; build clients lazily inside it (one per task).
+    be picklable; build clients lazily inside it (one per task). ``keep``
+    names the input columns to hand on, by default all: leave out long texts
+    that only the call needs.
     """
     ship_modules(df.sparkSession)
     added = StructType.fromDDL(f"result {result_type}, call_error string")
-    out_schema, kind = StructType(df.schema.fields + added.fields), to_arrow_type(added["result"].dataType)
+    kept = [f for f in df.schema.fields if keep is None or f.name in keep]
+    out_schema, kind = StructType(kept + added.fields), to_arrow_type(added["result"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,6 +155,8 @@ def enrich_async(df: DataFrame, call: Callable[[dict], object], result_type: str
                 part = batch.slice(start, ROWS_AT_ONCE)
                 res = _run_bounded(call, part.select(input_cols).to_pylist(), max_in_flight, timeout_s)
                 new = [pa.array([r for r, _ in res], kind), pa.array([e for _, e in res], pa.string())]
+                if keep is not None:
+                    part = part.select([f.name for f in kept])
                 yield pa.record_batch([*part.columns, *new], [*part.schema.names, "result", "call_error"])
 
     return df.mapInArrow(run, out_schema)
@@ -258,7 +263,7 @@ class ChatCompletionsBackend:
         req = requests.select("record_key", *keep, request_json().alias("_body")).repartition(n, "record_key")
         out = enrich_async(
             req, timed, "struct<text:string,latency_ms:int>", input_cols=["_body"],
-            max_in_flight=self.max_in_flight, timeout_s=self.timeout_s,
+            max_in_flight=self.max_in_flight, timeout_s=self.timeout_s, keep=["record_key", *keep],
         )
         return out.select("record_key", *keep, response_choices(F.col("result.text")).alias("choices"), "call_error",
                           F.col("result.latency_ms").alias("latency_ms"))

@@ -329,3 +329,9 @@ def test_enrich_async_leaves_numbers_as_they_are(spark):
     df = spark.createDataFrame([(2**53 + 1, None), (None, "x")], "n long, s string").coalesce(1)
     out = M.enrich_async(df, lambda row: str(row["n"]), "string", input_cols=["n"]).collect()
     assert [(r.n, r.s, r.result) for r in out] == [(2**53 + 1, None, str(2**53 + 1)), (None, "x", "None")]
+
+
+def test_texts_that_only_the_call_needs_are_not_handed_on(spark):
+    asked = spark.createDataFrame([(1, "long text")], "id long, body string")
+    out = M.enrich_async(asked, lambda row: len(row["body"]), "int", input_cols=["body"], keep=["id"])
+    assert [r.asDict() for r in out.collect()] == [{"id": 1, "result": 9, "call_error": None}]
