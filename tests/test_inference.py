@@ -331,6 +331,18 @@ def test_enrich_async_leaves_numbers_as_they_are(spark):
     assert [(r.n, r.s, r.result) for r in out] == [(2**53 + 1, None, str(2**53 + 1)), (None, "x", "None")]
 
 
+def test_results_of_a_tool_round_do_not_repeat_its_checks(spark, tmp_path, capsys):
+    counter = spark.sparkContext.accumulator(0)
+    memory = RememberedAnswers(M.ChatCompletionsBackend("inprocess://fake", transport=fake_transport(counter)), f"{tmp_path}/answers")
+    df = rows(spark, ['[["lookup", "{\\"key\\": \\"k1\\"}"]]'])  # a tool call made up for the test
+    found = spark.createDataFrame([("lookup", "k1", "one")], "tool string, key string, result string")
+    out = M.predict_with_tools(df, AGENT, memory, found)
+    assert json.loads(out.first().answer)["tools"] == ["one"]
+    capsys.readouterr()
+    out.explain()
+    assert "posexplode" not in capsys.readouterr().out  # the requested calls, one by one
+
+
 def test_texts_that_only_the_call_needs_are_not_handed_on(spark):
     asked = spark.createDataFrame([(1, "long text")], "id long, body string")
     out = M.enrich_async(asked, lambda row: len(row["body"]), "int", input_cols=["body"], keep=["id"])
