@@ -88,13 +88,11 @@ def lead_json(lead: Column) -> Column:
     """A lead object (variant or struct) as compact JSON in printable ASCII; other characters become JSON escapes.
 
     Spark escapes such characters in strings only, not inside a variant. So the JSON text is written
-    as a JSON string, and the second layer of quotes and backslashes is taken off again.
+    as a JSON string ``{"v":"..."}``, and that frame and the second layer of quotes and backslashes are taken off again.
     """
-    text = F.to_json(lead)
-    quoted = F.to_json(F.struct(text.alias("v")), {"writeNonAsciiCharacterAsCodePoint": "true"})
-    inner = F.substr(quoted, F.lit(len('{"v":"') + 1), F.length(quoted) - len('{"v":""}'))
-    plain = F.regexp_replace(inner, r'\\(["\\])', "$1")
-    return F.when(text.isNotNull(), F.replace(plain, F.lit("\x7f"), F.lit("\\u007f")))
+    quoted = F.to_json(F.struct(F.to_json(lead).alias("v")), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    plain = F.regexp_replace(quoted, r'\\(["\\])|^\{"v":"|"\}\z', "$1")
+    return F.when(lead.isNotNull(), F.replace(plain, F.lit("\x7f"), F.lit("\\u007f")))
 
 
 def research_prompt(lead: Column, product: str = DEFAULT_PRODUCT, template: str = RESEARCH_TEMPLATE) -> Column:

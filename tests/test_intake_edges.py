@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from parley.functions import json as J
 from parley.functions.text import domain_key, sanitize, url_host
 from parley.operators import intake
+from parley.operators.prompts import lead_json
 
 TOPIC = "message_id bigint, topic_partition int, partition_offset bigint, produced_ts timestamp_ntz, raw_data string"
 
@@ -43,6 +44,23 @@ def test_strict_json_rejects_what_a_strict_parser_rejects(spark):
     assert got == cases
 
 
+def test_strict_json_is_one_value_of_any_kind(spark):
+    cases = {'"a"': True, "1 ": True, "[1]": True, "1 2": False, '"a" b': False, '"a", "b": 1': False, "[1]]": False, "[1]} ]": False,
+             "null,": False, '{"a": 1}\f': False}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.v is not None for r in J.parse_strict(df, "t", "v").select("t", F.to_json("v").alias("v")).collect()} == cases
+
+
+def test_lead_json_is_written_once(spark, capsys):
+    text = '{"a":"q\\"}","b":"{\\"v\\":\\"","c":"\\\\"}'
+    df = spark.createDataFrame([(text,)], "t string").select(F.parse_json("t").alias("lead"))
+    out = df.select(lead_json(F.col("lead")).alias("v"))
+    assert out.first().v == text
+    capsys.readouterr()
+    out.explain()
+    assert capsys.readouterr().out.count("StructsToJsonEvaluator") == 2  # as JSON, and that as a JSON string
+
+
 def test_sanitize_deletes_non_printable_and_keeps_escapes(spark):
     raw = '\x00\x1f{"n": "José \\u00e9", "e": "a\tb’c\U0001F600"}'
     r = spark.createDataFrame([(raw,)], "t string").select(sanitize("t").alias("c")).first()
